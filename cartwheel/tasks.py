@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import config
-from cartwheel.functions.timecols import feature_window, history
+from cartwheel.functions.timecols import history
 from cartwheel.operators import cadence, dimensions, events, pairwise, profile, quality, scaling, volume
 from cartwheel.plans import candidates, ranking
 from cartwheel.session import storage_path
@@ -361,7 +361,8 @@ def min_max_scale(spark, data_dir):
 
 def rank_normalise(spark, data_dir):
     block = volume.type_counts(_actions(spark, data_dir), "user", E, 7)
-    return scaling.rank_normalise(block, ["user_id"])
+    renamed = block.select("user_id", *[F.col(f"n_{n}").alias(n) for n in config.ACTION_TYPES.values()])
+    return scaling.rank_normalise(renamed, ["user_id"])
 
 
 def fill_missing(spark, data_dir):
@@ -486,5 +487,3 @@ def rebalance(spark, data_dir):
     rows = candidates.labelled(candidates.user_candidates(actions, E), candidates.user_labels(actions, E), ["user_id"])
     return learning.rebalance(rows, ["user_id"], seed=config.DEFAULT_SEED).select("user_id", "label")
 
-
-__all__ = ["output_path", "feature_window", "F"]

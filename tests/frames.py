@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -28,14 +29,28 @@ def _norm(value):
         return _norm(value.item())
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     return value
 
 
+def _sort_key(row):
+    key = []
+    for x in row:
+        if x is None:
+            key.append((1, 0, 0.0, ""))
+        elif isinstance(x, (int, float)) and not isinstance(x, bool):
+            key.append((0, 0, float(x), ""))
+        else:
+            key.append((0, 1, 0.0, str(x)))
+    return key
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, check_columns: bool = True) -> None:
