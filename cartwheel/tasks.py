@@ -487,3 +487,209 @@ def rebalance(spark, data_dir):
     rows = candidates.labelled(candidates.user_candidates(actions, E), candidates.user_labels(actions, E), ["user_id"])
     return learning.rebalance(rows, ["user_id"], seed=config.DEFAULT_SEED).select("user_id", "label")
 
+
+
+# Deliveries -------------------------------------------------------------------------------
+
+def ingest_action_files(spark, data_dir):
+    """Load the delivered action files into a date-partitioned log with a quarantine, and
+    return the loaded rows. Re-running replaces each file's rows instead of adding them."""
+    from cartwheel.sources import ingest
+    root = output_path(spark, data_dir, "action_deliveries")
+    ingest.load_action_files(tables.action_csv_lines(spark, data_dir), f"{root}/log", f"{root}/quarantine")
+    log = spark.read.parquet(f"{root}/log")
+    return log.select("file_name", "line_no", "user_id", "sku_id", "time", "model_id", "type", "cate", "brand",
+                      F.col("date").cast("date").alias("date"))
+
+
+def ingest_shopper_file(spark, data_dir):
+    """Decode and parse the delivered shopper file; rejects are written to a quarantine table."""
+    from cartwheel.sources import ingest
+    payloads = tables.shopper_csv_bytes(spark, data_dir)
+    root = output_path(spark, data_dir, "shopper_delivery")
+    ingest.quarantined_shopper_lines(payloads).write.mode("overwrite").parquet(f"{root}/quarantine")
+    ingest.valid_shopper_lines(payloads).write.mode("overwrite").parquet(f"{root}/valid")
+    return spark.read.parquet(f"{root}/valid")
+
+
+def upsert_shopper_profiles(spark, data_dir):
+    """The shopper table after merging the delivered shopper file by user."""
+    from cartwheel.sources import ingest
+    payloads = tables.shopper_csv_bytes(spark, data_dir)
+    root = output_path(spark, data_dir, "shopper_upsert")
+    ingest.quarantined_shopper_lines(payloads).write.mode("overwrite").parquet(f"{root}/quarantine")
+    merged = ingest.upsert_shoppers(tables.shoppers(spark, data_dir), ingest.valid_shopper_lines(payloads))
+    merged.write.mode("overwrite").parquet(f"{root}/shoppers")
+    return spark.read.parquet(f"{root}/shoppers")
+
+
+def consolidate_action_log(spark, data_dir):
+    """The event log plus the valid delivered lines, written partitioned by date and
+    sorted by time, one sub-partition per source so re-loading a file replaces it."""
+    from cartwheel.sources import ingest
+    from cartwheel.sources.tables import EVENT_COLUMNS
+    root = output_path(spark, data_dir, "consolidated_log")
+    base = _actions(spark, data_dir).select(*EVENT_COLUMNS).withColumn("source", F.lit("actions"))
+    delivered = (ingest.valid_action_lines(tables.action_csv_lines(spark, data_dir))
+                 .select(*EVENT_COLUMNS, F.col("file_name").alias("source")))
+    log = base.unionByName(delivered).withColumn("date", F.to_date("time"))
+    ordered = log.repartitionByRange("date", "time").sortWithinPartitions("date", "source", "time")
+    ingest.write_replacing(ordered, root, ["date", "source"])
+    return spark.read.parquet(root).select(*EVENT_COLUMNS, F.col("date").cast("date").alias("date"))
+
+
+# Streams ----------------------------------------------------------------------------------
+
+def _stream_paths(spark, data_dir, name):
+    from cartwheel.session import fresh_storage_path
+    root = fresh_storage_path(spark, "streams", name)
+    return f"{root}/sink", f"{root}/checkpoint"
+
+
+def streaming_user_day_counts(spark, data_dir):
+    """Per-user daily type counts maintained by a stateful stream over the log."""
+    from cartwheel.streaming import streams
+    sink, checkpoint = _stream_paths(spark, data_dir, "user_day_counts")
+    source = streams.read_action_stream(spark, data_dir, "actions.parquet")
+    streams.run_update_stream(streams.streaming_user_day_counts(source), sink, checkpoint, "cartwheel_" + sink.rsplit("/", 3)[-3])
+    values = [f"n_{n}" for n in config.ACTION_TYPES.values()]
+    return streams.current_values(spark, sink, ["user_id", "date"], values)
+
+
+def streaming_hourly_module_clicks(spark, data_dir):
+    """Hourly clicks per page module from the streamed log, rows over a day late dropped."""
+    from cartwheel.streaming import streams
+    sink, checkpoint = _stream_paths(spark, data_dir, "hourly_module_clicks")
+    source = streams.read_action_stream(spark, data_dir, "actions.parquet")
+    streams.run_update_stream(streams.streaming_hourly_module_clicks(source), sink, checkpoint, "cartwheel_" + sink.rsplit("/", 3)[-3])
+    return streams.current_values(spark, sink, ["window_start", "model_id"], ["clicks"])
+
+
+def streaming_dedup_events(spark, data_dir):
+    """The streamed log with double-logged copies removed."""
+    from cartwheel.streaming import streams
+    sink, checkpoint = _stream_paths(spark, data_dir, "dedup_events")
+    source = streams.read_action_stream(spark, data_dir, "actions.parquet")
+    streams.run_append_stream(streams.streaming_dedup_events(source), sink, checkpoint, "cartwheel_" + sink.rsplit("/", 3)[-3])
+    return spark.read.schema(tables.ACTIONS_SCHEMA).parquet(sink)
+
+
+# Models -----------------------------------------------------------------------------------
+
+def _model_inputs(spark, data_dir):
+    return {name: tables.read_table(spark, data_dir, name)
+            for name in ("actions", "shoppers", "products", "product_comments")}
+
+
+def _pair_run(spark, data_dir):
+    from cartwheel.plans import jobs
+    from cartwheel.session import fresh_storage_path
+    store = fresh_storage_path(spark, "models", "pair")
+    return jobs.PairModelRun(spark, _model_inputs(spark, data_dir), store), store
+
+
+def _user_run(spark, data_dir):
+    from cartwheel.plans import jobs
+    from cartwheel.session import fresh_storage_path
+    store = fresh_storage_path(spark, "models", "user")
+    return jobs.UserModelRun(spark, _model_inputs(spark, data_dir), store), store
+
+
+def pair_matrix(spark, data_dir):
+    """The labelled pair training matrix at the training cutoff."""
+    from cartwheel.plans import matrices
+    i = _model_inputs(spark, data_dir)
+    return matrices.pair_matrix(i["actions"], i["shoppers"], i["products"], i["product_comments"], E)
+
+
+def user_matrix(spark, data_dir):
+    """The labelled user training matrix (widest feature set) at the training cutoff."""
+    from cartwheel.plans import matrices
+    i = _model_inputs(spark, data_dir)
+    return matrices.user_matrix(i["actions"], i["shoppers"], i["products"], E)
+
+
+def train_pair_model(spark, data_dir):
+    """Train the pair model; holdout pairs with label and predicted probability."""
+    run, _ = _pair_run(spark, data_dir)
+    return run.holdout_scores()
+
+
+def logloss_curve(spark, data_dir):
+    """Log loss per boosting round on the pair model's training and holdout rows."""
+    run, _ = _pair_run(spark, data_dir)
+    return run.logloss()
+
+
+def feature_importance(spark, data_dir):
+    """The pair model's features by importance."""
+    run, _ = _pair_run(spark, data_dir)
+    return run.importance()
+
+
+def score_candidates(spark, data_dir):
+    """Pair candidates at the scoring cutoff scored by the pair model, also written as CSV."""
+    from cartwheel.plans import jobs
+    run, store = _pair_run(spark, data_dir)
+    scores = run.scoring_scores().checkpoint(eager=True)
+    jobs.write_scores_csv(scores, f"{store}/pair_scores_csv", [F.col("score").desc(), "user_id", "sku_id"])
+    return scores
+
+
+def pair_model_job(spark, data_dir):
+    """Train at 2016-04-11, score at 2016-04-16, keep each user's best catalogue item."""
+    from cartwheel.plans import jobs
+    run, store = _pair_run(spark, data_dir)
+    run.logloss().write.mode("overwrite").parquet(f"{store}/logloss")
+    return jobs.pair_job(run, store)
+
+
+def train_user_models(spark, data_dir):
+    """Train the three user models on one shared matrix; holdout scores of each."""
+    run, _ = _user_run(spark, data_dir)
+    return run.holdout_scores()
+
+
+def user_model_jobs(spark, data_dir):
+    """Train the three user models and score every user candidate at the scoring cutoff."""
+    from cartwheel.plans import jobs
+    run, store = _user_run(spark, data_dir)
+    return jobs.user_jobs(run, store)
+
+
+def purchase_intent_submission(spark, data_dir):
+    """Preparation, pair model, user models and merge, end to end at the scoring cutoff."""
+    from cartwheel.plans import jobs
+    from cartwheel.session import fresh_storage_path
+    store = fresh_storage_path(spark, "submission")
+    inputs = _model_inputs(spark, data_dir)
+    prepared = {
+        "clean_shoppers": dimensions.clean_shoppers(inputs["shoppers"]),
+        "catalogue_actions": dimensions.catalogue_actions(inputs["actions"], inputs["products"], inputs["shoppers"]),
+        "products": dimensions.dedup_products(inputs["products"]),
+    }
+    for name, frame in prepared.items():
+        writer = frame.write.mode("overwrite")
+        if name == "catalogue_actions":
+            writer = writer.partitionBy("date")
+        writer.parquet(f"{store}/prepared/{name}")
+    pair_run = jobs.PairModelRun(spark, inputs, f"{store}/pair")
+    best = jobs.pair_job(pair_run, f"{store}/pair")
+    user_run = jobs.UserModelRun(spark, inputs, f"{store}/user")
+    user_scores = jobs.user_jobs(user_run, f"{store}/user")
+    return jobs.submission(best, user_scores, store)
+
+
+def feature_snapshot_store(spark, data_dir):
+    """A per-cutoff store of the 7-day user type counts: written for 2016-04-11 and
+    2016-04-16, then 2016-04-11 again, which replaces only that cutoff."""
+    from cartwheel.session import fresh_storage_path
+    from cartwheel.sources.ingest import write_replacing
+    path = fresh_storage_path(spark, "snapshots", "type_counts_7d")
+    actions = _actions(spark, data_dir)
+    for cutoff in ("2016-04-11", "2016-04-16", "2016-04-11"):
+        block = volume.type_counts(actions, "user", cutoff, 7).withColumn("cutoff", F.lit(cutoff).cast("date"))
+        write_replacing(block, path, ["cutoff"])
+    stored = spark.read.parquet(path)
+    return stored.select(F.col("cutoff").cast("date").alias("cutoff"), "user_id",
+                         *[f"n_{n}" for n in config.ACTION_TYPES.values()])
