@@ -41,7 +41,7 @@ class PairModelRun:
         self.train_cutoff, self.scoring_cutoff = train_cutoff, scoring_cutoff
         self.params = params or config.PAIR_MODEL_PARAMS
         self.seed = seed
-        self._train = self._model = None
+        self._train = self._model = self._scores = None
 
     def _matrix(self, cutoff, with_labels: bool) -> DataFrame:
         i = self.inputs
@@ -79,11 +79,13 @@ class PairModelRun:
                                                    "holdout": rows.where(F.col("holdout"))})
 
     def scoring_scores(self) -> DataFrame:
-        matrix = self._matrix(self.scoring_cutoff, False)
-        for c in self.features:
-            if c not in matrix.columns:
-                matrix = matrix.withColumn(c, F.lit(0.0))
-        return learning.score(self.model, matrix, PAIR_KEYS)
+        if self._scores is None:
+            matrix = self._matrix(self.scoring_cutoff, False)
+            for c in self.features:
+                if c not in matrix.columns:
+                    matrix = matrix.withColumn(c, F.lit(0.0))
+            self._scores = learning.score(self.model, matrix, PAIR_KEYS).checkpoint(eager=True)
+        return self._scores
 
     def importance(self) -> DataFrame:
         return learning.feature_importance(self.model, self.spark)
@@ -99,7 +101,7 @@ class UserModelRun:
         self.train_cutoff, self.scoring_cutoff = train_cutoff, scoring_cutoff
         self.params = params or config.USER_MODEL_PARAMS
         self.seed = seed
-        self._train = None
+        self._train = self._scores = None
         self._models: dict[int, object] = {}
 
     def _matrix(self, cutoff, with_labels: bool) -> DataFrame:
@@ -134,14 +136,16 @@ class UserModelRun:
         return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
     def scoring_scores(self) -> DataFrame:
-        matrix = self._matrix(self.scoring_cutoff, False)
-        features = set(self.feature_sets()[2])
-        for c in features - set(matrix.columns):
-            matrix = matrix.withColumn(c, F.lit(0.0))
-        matrix = matrix.checkpoint(eager=True)
-        parts = [learning.score(self.model(k), matrix, USER_KEYS).select("user_id", F.lit(k).alias("model"), "score")
-                 for k in (0, 1, 2)]
-        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        if self._scores is None:
+            matrix = self._matrix(self.scoring_cutoff, False)
+            features = set(self.feature_sets()[2])
+            for c in sorted(features - set(matrix.columns)):
+                matrix = matrix.withColumn(c, F.lit(0.0))
+            matrix = matrix.checkpoint(eager=True)
+            parts = [learning.score(self.model(k), matrix, USER_KEYS).select("user_id", F.lit(k).alias("model"), "score")
+                     for k in (0, 1, 2)]
+            self._scores = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint(eager=True)
+        return self._scores
 
 
 def write_scores_csv(scores: DataFrame, path: str, order: list) -> None:
@@ -152,7 +156,7 @@ def write_scores_csv(scores: DataFrame, path: str, order: list) -> None:
 def pair_job(run: PairModelRun, store: str) -> DataFrame:
     """Score pair candidates at the scoring cutoff, write the scores, and keep each user's
     best catalogue item."""
-    scores = run.scoring_scores().checkpoint(eager=True)
+    scores = run.scoring_scores()
     write_scores_csv(scores, f"{store}/pair_scores_csv", [F.col("score").desc(), "user_id", "sku_id"])
     best = ranking.best_item_per_user(scores, run.inputs["products"]).checkpoint(eager=True)
     write_scores_csv(best, f"{store}/best_items_csv", [F.col("score").desc(), "user_id"])
@@ -161,7 +165,7 @@ def pair_job(run: PairModelRun, store: str) -> DataFrame:
 
 def user_jobs(run: UserModelRun, store: str) -> DataFrame:
     run.class_balance().write.mode("overwrite").json(f"{store}/class_balance")
-    scores = run.scoring_scores().checkpoint(eager=True)
+    scores = run.scoring_scores()
     write_scores_csv(scores, f"{store}/user_scores_csv", ["model", F.col("score").desc(), "user_id"])
     return scores
 

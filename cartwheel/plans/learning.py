@@ -8,6 +8,7 @@ pipelines; the feature order is recorded with the model so scoring uses the same
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -21,6 +22,8 @@ from cartwheel import config
 from cartwheel.functions.aggregates import count_where, safe_ratio
 
 HASH_BUCKETS = 1_000_000
+# Training rows per partition for the tree fits (about 160 MB of dense vectors at 1,000 features).
+ROWS_PER_PARTITION = 20_000
 
 
 def unit_hash(keys: list[str], seed: int, salt: str = "") -> Column:
@@ -61,11 +64,15 @@ def feature_columns(matrix: DataFrame, exclude=("user_id", "sku_id", "label", "h
 
 def fit_gbt(train: DataFrame, features: list[str], params: dict, seed: int = config.DEFAULT_SEED,
             label: str = "label") -> PipelineModel:
-    """Assemble the listed features and fit a boosted-tree classifier with logistic loss."""
+    """Assemble the listed features and fit a boosted-tree classifier with logistic loss.
+
+    Every boosting round runs a few jobs over all partitions, so the rows are spread over
+    as many partitions as their size needs (``ROWS_PER_PARTITION`` each) and no more."""
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol=label, lossType="logistic", seed=seed, **params)
     data = train.select(*features, F.col(label).cast("double").alias(label))
-    return Pipeline(stages=[assembler, gbt]).fit(data)
+    partitions = max(1, math.ceil(data.count() / ROWS_PER_PARTITION))
+    return Pipeline(stages=[assembler, gbt]).fit(data.repartition(partitions))
 
 
 def score(model: PipelineModel, matrix: DataFrame, keys: list[str], extra: list[str] = ()) -> DataFrame:
@@ -84,7 +91,7 @@ def logloss_curve(model: PipelineModel, sets: dict[str, DataFrame], label: str =
     rows = []
     for name, frame in sets.items():
         data = assembler.transform(frame.select(*assembler.getInputCols(), F.col(label).cast("double").alias("label")))
-        losses = gbt.evaluateEachIteration(data, "logistic")
+        losses = gbt.evaluateEachIteration(data)
         rows += [(i + 1, name, float(v) / 2.0) for i, v in enumerate(losses)]
     schema = T.StructType([T.StructField("round", T.IntegerType()), T.StructField("set", T.StringType()),
                            T.StructField("logloss", T.DoubleType())])

@@ -581,18 +581,29 @@ def _model_inputs(spark, data_dir):
             for name in ("actions", "shoppers", "products", "product_comments")}
 
 
-def _pair_run(spark, data_dir):
+# Model runs of this application, by input folder: the jobs that read the same trained
+# model (holdout scores, loss curve, importance, scoring, the end-to-end job) share one
+# training matrix and one fit instead of training again.
+_RUNS: dict[tuple[str, str, str], tuple[object, str]] = {}
+
+
+def _run(spark, data_dir, kind):
     from cartwheel.plans import jobs
     from cartwheel.session import fresh_storage_path
-    store = fresh_storage_path(spark, "models", "pair")
-    return jobs.PairModelRun(spark, _model_inputs(spark, data_dir), store), store
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind)
+    if key not in _RUNS:
+        store = fresh_storage_path(spark, "models", kind)
+        cls = jobs.PairModelRun if kind == "pair" else jobs.UserModelRun
+        _RUNS[key] = (cls(spark, _model_inputs(spark, data_dir), store), store)
+    return _RUNS[key]
+
+
+def _pair_run(spark, data_dir):
+    return _run(spark, data_dir, "pair")
 
 
 def _user_run(spark, data_dir):
-    from cartwheel.plans import jobs
-    from cartwheel.session import fresh_storage_path
-    store = fresh_storage_path(spark, "models", "user")
-    return jobs.UserModelRun(spark, _model_inputs(spark, data_dir), store), store
+    return _run(spark, data_dir, "user")
 
 
 def pair_matrix(spark, data_dir):
@@ -673,9 +684,9 @@ def purchase_intent_submission(spark, data_dir):
         if name == "catalogue_actions":
             writer = writer.partitionBy("date")
         writer.parquet(f"{store}/prepared/{name}")
-    pair_run = jobs.PairModelRun(spark, inputs, f"{store}/pair")
+    pair_run, _ = _pair_run(spark, data_dir)
     best = jobs.pair_job(pair_run, f"{store}/pair")
-    user_run = jobs.UserModelRun(spark, inputs, f"{store}/user")
+    user_run, _ = _user_run(spark, data_dir)
     user_scores = jobs.user_jobs(user_run, f"{store}/user")
     return jobs.submission(best, user_scores, store)
 
