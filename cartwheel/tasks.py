@@ -704,3 +704,69 @@ def feature_snapshot_store(spark, data_dir):
     stored = spark.read.parquet(path)
     return stored.select(F.col("cutoff").cast("date").alias("cutoff"), "user_id",
                          *[f"n_{n}" for n in config.ACTION_TYPES.values()])
+
+
+# The same features at the other grains they are defined for -------------------------------
+
+def days_per_conversion_item(spark, data_dir):
+    return volume.days_per_conversion(_actions(spark, data_dir), "item", E)
+
+
+def events_per_conversion_item(spark, data_dir):
+    return volume.events_per_conversion(_actions(spark, data_dir), "item", E)
+
+
+def type_mix_item(spark, data_dir):
+    return volume.type_mix(_actions(spark, data_dir), "item", E)
+
+
+def cart_follow_counts_item(spark, data_dir):
+    return volume.cart_follow_counts(_actions(spark, data_dir), "item", E, 7)
+
+
+def click_module_mix_item(spark, data_dir):
+    return volume.click_module_mix(_actions(spark, data_dir), "item", E, 3)
+
+
+def mean_visit_gap_by_type_item(spark, data_dir):
+    return cadence.mean_visit_gap_by_type(_actions(spark, data_dir), "item", E)
+
+
+def type_intensity_item(spark, data_dir):
+    return cadence.type_intensity(_actions(spark, data_dir), "item", *history(E))
+
+
+def latest_bucket_counts_item(spark, data_dir):
+    return cadence.latest_bucket_counts(_actions(spark, data_dir), "item", E, 1)
+
+
+def latest_bucket_counts_pair(spark, data_dir):
+    return cadence.latest_bucket_counts(_actions(spark, data_dir), "pair", E, 1)
+
+
+def active_buckets_item(spark, data_dir):
+    return cadence.active_buckets(_actions(spark, data_dir), "item", E, 3)
+
+
+def active_buckets_pair(spark, data_dir):
+    return cadence.active_buckets(_actions(spark, data_dir), "pair", E, 3)
+
+
+def purchase_histogram_item(spark, data_dir):
+    return cadence.purchase_histogram(_actions(spark, data_dir), "item", E)
+
+
+def purchase_histogram_pair(spark, data_dir):
+    return cadence.purchase_histogram(_actions(spark, data_dir), "pair", E)
+
+
+def bucket_decay_score_item(spark, data_dir):
+    return cadence.bucket_decay_score(_actions(spark, data_dir), "item", E, 3)
+
+
+def last_day_counts_item(spark, data_dir):
+    return pairwise.last_day_counts(_actions(spark, data_dir), "item", E)
+
+
+def lagged_bucket_counts_item(spark, data_dir):
+    return cadence.lagged_bucket_counts(_actions(spark, data_dir), "item", E, 3)
