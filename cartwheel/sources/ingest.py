@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from cartwheel.sources.tables import EVENT_COLUMNS
@@ -118,7 +119,7 @@ def load_action_files(lines: DataFrame, log_path: str, quarantine_path: str) ->
 
 # Shopper file -----------------------------------------------------------------------------
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def decode_gbk(payload: pd.Series) -> pd.Series:
     """Bytes decoded as GBK, NULL where they are not valid GBK (Arrow batches)."""
     def one(b):
