@@ -1,10 +1,13 @@
 """The user profile: counts, conversion, span, rates, item popularity and catalogue share.
 
 Catalogue events are the events of known shoppers on catalogue items; full events are all
-events of the same shoppers. One conditional aggregation per user produces every count
-and time extreme the profile needs (``profile_base``); the individual blocks are
-projections of it, so the profile costs one scan and one shuffle of the log plus the
-two pair-level aggregations of ``per_item_depth`` and ``touched_item_popularity``.
+events of the same shoppers. The log is first rolled up per (user, item, type, date) with
+the count and the first and last time: every window here starts at a midnight, so the date
+decides window membership exactly and the rollup loses nothing the profile needs. Only
+rolled-up rows meet the shopper and catalogue joins. One conditional aggregation per user
+then produces every count and time extreme (``profile_base``); the individual blocks are
+projections of it, plus the two pair-level aggregations of ``per_item_depth`` and
+``touched_item_popularity`` over the same rollup.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import config
-from cartwheel.functions.aggregates import count_where, is_type, smoothed_ratio
-from cartwheel.functions.timecols import days_before, fractional_hours, ts_lit
+from cartwheel.functions.aggregates import is_type, smoothed_ratio
+from cartwheel.functions.timecols import date_lit, days_before, fractional_hours, ts_lit
 from cartwheel.operators.dimensions import clean_shoppers
 
 TYPES = config.ACTION_TYPES
@@ -29,17 +32,32 @@ def _type_condition(name: str):
     return is_type(code)
 
 
+def daily_rollup(actions: DataFrame, cutoff) -> DataFrame:
+    """Events before the cutoff per (user, item, type, date): count, first and last time."""
+    return (actions.where(F.col("time") < ts_lit(cutoff))
+            .groupBy("user_id", "sku_id", "type", F.to_date("time").alias("date"))
+            .agg(F.count("*").alias("n"), F.min("time").alias("first"), F.max("time").alias("last")))
+
+
 def flag_catalogue_events(actions: DataFrame, products: DataFrame, shoppers: DataFrame, cutoff) -> DataFrame:
-    """Events before the cutoff of known shoppers, with ``is_cat`` marking catalogue items."""
+    """The daily rollup of known shoppers' events, with ``is_cat`` marking catalogue items."""
     items = products.select("sku_id").distinct().withColumn("is_cat", F.lit(True))
     users = shoppers.select("user_id").distinct()
-    return (actions.where(F.col("time") < ts_lit(cutoff))
-            .select("user_id", "sku_id", "time", "type")
+    return (daily_rollup(actions, cutoff)
             .join(users, "user_id", "left_semi")
             .join(items, "sku_id", "left")
             .withColumn("is_cat", F.coalesce(F.col("is_cat"), F.lit(False))))
 
 
+def _since(cutoff, days: int):
+    """Rollup rows inside [cutoff - days, cutoff): the cutoff is a midnight, so by date."""
+    return F.col("date") >= date_lit(days_before(cutoff, days))
+
+
+def _events_where(condition) -> F.Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(F.lit(0))).cast("bigint")
+
+
 def profile_base(actions: DataFrame, products: DataFrame, shoppers: DataFrame, cutoff) -> DataFrame:
     """Per shopper with a catalogue event before the cutoff: catalogue and full counts per
     type and window, catalogue active dates, and first/last catalogue event times."""
@@ -47,18 +65,18 @@ def profile_base(actions: DataFrame, products: DataFrame, shoppers: DataFrame, c
     is_cat = F.col("is_cat")
     exprs = []
     for window, days in WINDOWS.items():
-        in_window = F.lit(True) if days is None else (F.col("time") >= ts_lit(days_before(cutoff, days)))
+        in_window = F.lit(True) if days is None else _since(cutoff, days)
         for name in SEVEN:
             cond = in_window & _type_condition(name)
-            exprs.append(count_where(cond & is_cat).alias(f"cat_{name}_{window}"))
-            exprs.append(count_where(cond).alias(f"full_{name}_{window}"))
-    recent = F.col("time") >= ts_lit(days_before(cutoff, 5))
+            exprs.append(_events_where(cond & is_cat).alias(f"cat_{name}_{window}"))
+            exprs.append(_events_where(cond).alias(f"full_{name}_{window}"))
+    recent = _since(cutoff, 5)
     exprs += [
-        F.count_distinct(F.when(is_cat, F.to_date("time"))).alias("active_dates"),
-        F.min(F.when(is_cat, F.col("time"))).alias("first_all"),
-        F.max(F.when(is_cat, F.col("time"))).alias("last_all"),
-        F.min(F.when(is_cat & recent, F.col("time"))).alias("first_5d"),
-        F.max(F.when(is_cat & recent, F.col("time"))).alias("last_5d"),
+        F.count_distinct(F.when(is_cat, F.col("date"))).alias("active_dates"),
+        F.min(F.when(is_cat, F.col("first"))).alias("first_all"),
+        F.max(F.when(is_cat, F.col("last"))).alias("last_all"),
+        F.min(F.when(is_cat & recent, F.col("first"))).alias("first_5d"),
+        F.max(F.when(is_cat & recent, F.col("last"))).alias("last_5d"),
     ]
     return events.groupBy("user_id").agg(*exprs).where(F.col("cat_total_all") > 0)
 
@@ -151,11 +169,11 @@ def _catalogue_events(actions, products, shoppers, cutoff) -> DataFrame:
 def per_item_depth(actions: DataFrame, products: DataFrame, shoppers: DataFrame, cutoff) -> DataFrame:
     """Seven counts per pair, then their mean and max per user, for all time and 5 days.
     The all-time maximum omits buy and remove; a user without 5-day events gets 0.0 there."""
-    recent = F.col("time") >= ts_lit(days_before(cutoff, 5))
+    recent = _since(cutoff, 5)
     exprs = []
     for n in SEVEN:
-        exprs.append(count_where(_type_condition(n)).alias(f"all_{n}"))
-        exprs.append(count_where(recent & _type_condition(n)).alias(f"5d_{n}"))
+        exprs.append(_events_where(_type_condition(n)).alias(f"all_{n}"))
+        exprs.append(_events_where(recent & _type_condition(n)).alias(f"5d_{n}"))
     pairs = _catalogue_events(actions, products, shoppers, cutoff).groupBy("user_id", "sku_id").agg(*exprs)
     recent_pair = F.col("5d_total") > 0
     out = [F.avg(F.col(f"all_{n}").cast("double")).alias(f"all_mean_{n}") for n in SEVEN]
@@ -171,7 +189,7 @@ def touched_item_popularity(actions: DataFrame, products: DataFrame, shoppers: D
     """Per user, the mean and minimum over the distinct catalogue items they touched of each
     item's seven counts over all users."""
     events = _catalogue_events(actions, products, shoppers, cutoff)
-    pairs = events.groupBy("user_id", "sku_id").agg(*[count_where(_type_condition(n)).alias(f"p_{n}") for n in SEVEN])
+    pairs = events.groupBy("user_id", "sku_id").agg(*[_events_where(_type_condition(n)).alias(f"p_{n}") for n in SEVEN])
     items = pairs.groupBy("sku_id").agg(*[F.sum(f"p_{n}").alias(f"i_{n}") for n in SEVEN])
     joined = pairs.select("user_id", "sku_id").join(items, "sku_id")
     exprs = [F.avg(F.col(f"i_{n}").cast("double")).alias(f"mean_{n}") for n in SEVEN]
