@@ -204,15 +204,23 @@ def click_module_mix(actions: DataFrame, grain: str, cutoff, days: int = 3,
 def catalogue_share(actions: DataFrame, catalogue_items: DataFrame, cutoff, days: int = 14) -> DataFrame:
     """Per user over the last n days: events by type on all items and on catalogue items
     (NULL for every type when the user has no catalogue event), and for n > 7 the ratio
-    catalogue / all (NULL when all is 0 or catalogue is NULL)."""
+    catalogue / all (NULL when all is 0 or catalogue is NULL).
+
+    Events are counted per (user, item, type) before the catalogue join, so the join sees
+    one row per pair and type instead of every event."""
     start, end = last_days(cutoff, days)
     flagged = (events_in(actions, start, end, "user_id", "sku_id", "type")
+               .groupBy("user_id", "sku_id", "type").agg(F.count("*").alias("n"))
                .join(catalogue_items.select("sku_id").distinct().withColumn("_cat", F.lit(True)),
                      "sku_id", "left"))
     is_cat = F.col("_cat").isNotNull()
+
+    def events_where(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0))).cast("bigint")
+
     has_cat = count_where(is_cat) > 0
-    exprs = [count_where(is_type(code)).alias(f"all_{name}") for code, name in TYPES.items()]
-    exprs += [F.when(has_cat, count_where(is_cat & is_type(code))).alias(f"cat_{name}")
+    exprs = [events_where(is_type(code)).alias(f"all_{name}") for code, name in TYPES.items()]
+    exprs += [F.when(has_cat, events_where(is_cat & is_type(code))).alias(f"cat_{name}")
               for code, name in TYPES.items()]
     out = flagged.groupBy("user_id").agg(*exprs)
     if days > 7:
