@@ -101,3 +101,48 @@ def action_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shopper_csv_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shopper_csv_bytes")
+
+
+# Raw CSV deliveries -----------------------------------------------------------------------
+
+def _csv_text_schema(schema: T.StructType, wide_ids: tuple[str, ...]) -> T.StructType:
+    """The CSV read schema: ids that may be written as '123.0' are read as doubles first."""
+    return T.StructType([T.StructField(f.name, T.DoubleType() if f.name in wide_ids else f.dataType)
+                         for f in schema.fields])
+
+
+def read_action_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    """Monthly action CSV files with a header row, typed like the log.
+
+    Ids are read as doubles and cast, because an id written as ``1.0`` would otherwise read
+    as NULL under a bigint schema; times are parsed once, as wall-clock timestamps."""
+    schema = _csv_text_schema(T.StructType(ACTIONS_SCHEMA.fields[:7]), ("user_id", "sku_id"))
+    raw = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+           .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(paths))
+    return raw.select(*[raw[c].cast(f.dataType).alias(c) if c in ("user_id", "sku_id") else raw[c]
+                        for c, f in zip(EVENT_COLUMNS, ACTIONS_SCHEMA.fields)])
+
+
+def read_shopper_csv(spark: SparkSession, paths: list[str] | str, encoding: str = "GBK") -> DataFrame:
+    """The shopper CSV file (GBK text by default) with a header row.
+
+    Spark's CSV reader only accepts legacy Java charsets such as GBK when
+    ``spark.sql.legacy.javaCharsets`` is true; the reader raises a clear error otherwise."""
+    if encoding.upper() not in ("UTF-8", "UTF8") and spark.conf.get("spark.sql.legacy.javaCharsets", "false") != "true":
+        raise ValueError(f"reading {encoding} needs spark.sql.legacy.javaCharsets=true in the session")
+    schema = _csv_text_schema(SHOPPERS_SCHEMA, ("user_id",))
+    raw = (spark.read.schema(schema).option("header", True).option("encoding", encoding)
+           .option("dateFormat", "yyyy-MM-dd").csv(paths))
+    return raw.select(raw["user_id"].cast("bigint").alias("user_id"), "age", "sex", "user_lv_cd", "user_reg_tm")
+
+
+def read_product_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    raw = spark.read.schema(_csv_text_schema(PRODUCTS_SCHEMA, ("sku_id",))).option("header", True).csv(paths)
+    return raw.select(raw["sku_id"].cast("bigint").alias("sku_id"), "a1", "a2", "a3", "cate", "brand")
+
+
+def read_comment_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+    raw = (spark.read.schema(_csv_text_schema(COMMENTS_SCHEMA, ("sku_id",))).option("header", True)
+           .option("dateFormat", "yyyy-MM-dd").csv(paths))
+    return raw.select("dt", raw["sku_id"].cast("bigint").alias("sku_id"), "comment_num", "has_bad_comment",
+                      "bad_comment_rate")
