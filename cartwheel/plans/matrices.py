@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import config
 from cartwheel.functions.aggregates import count_where, is_type, ratio_or_zero, safe_ratio, type_counts_exprs
-from cartwheel.functions.timecols import age_days, days_before, feature_window, history, last_days, ts_lit
+from cartwheel.functions.timecols import age_days, date_lit, days_before, feature_window, history, last_days, ts_lit
 from cartwheel.operators import cadence, dimensions, pairwise, profile, volume
 from cartwheel.operators.events import events_in, grain_keys
 from cartwheel.plans import candidates as cand
@@ -132,17 +132,25 @@ def multi_active_ages(actions: DataFrame, grain: str, cutoff, lookbacks=N) -> Da
 
 
 def multi_catalogue_share(actions: DataFrame, catalogue: DataFrame, cutoff, lookbacks=N) -> DataFrame:
+    """catalogue_share for several look-backs. Events are rolled up per (user, item, type,
+    date) before the catalogue join; the look-backs start at midnights, so the date decides
+    membership exactly."""
     start, end = last_days(cutoff, max(lookbacks))
     flagged = (events_in(actions, start, end, "user_id", "sku_id", "type", "time")
+               .groupBy("user_id", "sku_id", "type", F.to_date("time").alias("date")).agg(F.count("*").alias("n"))
                .join(catalogue.select("sku_id").distinct().withColumn("_cat", F.lit(True)), "sku_id", "left"))
     is_cat = F.col("_cat").isNotNull()
+
+    def events_where(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0))).cast("bigint")
+
     aggs, ratios = [], []
     for n in lookbacks:
-        r = _recent(cutoff, n)
+        r = F.col("date") >= date_lit(days_before(cutoff, n))
         has_cat = count_where(r & is_cat) > 0
         for c, name in TYPES.items():
-            aggs.append(count_where(r & is_type(c)).alias(f"all_{name}_{n}d"))
-            aggs.append(F.when(has_cat, count_where(r & is_cat & is_type(c))).alias(f"cat_{name}_{n}d"))
+            aggs.append(events_where(r & is_type(c)).alias(f"all_{name}_{n}d"))
+            aggs.append(F.when(has_cat, events_where(r & is_cat & is_type(c))).alias(f"cat_{name}_{n}d"))
             if n > 7:
                 ratios.append(safe_ratio(F.col(f"cat_{name}_{n}d"), F.col(f"all_{name}_{n}d")).alias(f"ratio_{name}_{n}d"))
     return flagged.groupBy("user_id").agg(*aggs).select("*", *ratios)
