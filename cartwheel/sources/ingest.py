@@ -104,17 +104,17 @@ def write_replacing(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 def load_action_files(lines: DataFrame, log_path: str, quarantine_path: str) -> None:
     """Load delivered action lines into the event log (partitioned by date and delivered
-    file) and their rejects into the quarantine (partitioned by delivered file)."""
-    parsed = parse_action_lines(lines).persist()
-    try:
-        good = (parsed.where(F.col("reason").isNull())
-                .select("file_name", "line_no", *EVENT_COLUMNS, "date")
-                .repartition("date", "file_name"))
-        write_replacing(good, log_path, ["date", "file_name"])
-        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        write_replacing(bad, quarantine_path, ["file_name"])
-    finally:
-        parsed.unpersist()
+    file) and their rejects into the quarantine (partitioned by delivered file).
+
+    The log is range-partitioned on (file, date, line): a delivery or a day holding a large
+    share of all lines is cut into many even tasks, and each task still writes only the
+    few (date, file) folders its contiguous range covers. The parse is repeated for the
+    quarantine rather than cached, as the deliveries can far exceed executor memory."""
+    good = (valid_action_lines(lines)
+            .repartitionByRange("file_name", "date", "line_no")
+            .sortWithinPartitions("file_name", "date", "line_no"))
+    write_replacing(good, log_path, ["date", "file_name"])
+    write_replacing(quarantined_action_lines(lines), quarantine_path, ["file_name"])
 
 
 # Shopper file -----------------------------------------------------------------------------
