@@ -1,7 +1,8 @@
 """Reference SQL for the jobs whose result SQL can state.
 
 Each ``.sql`` file in ``cartwheel/sql`` is named after the job it checks and reads the
-tables as views under their own names (actions, shoppers, products, product_comments).
+tables as views under their own names (actions, shoppers, products, product_comments,
+action_csv_lines, shopper_csv_bytes).
 Tests run it with DuckDB and compare with the Spark job.
 """
 

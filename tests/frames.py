@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("actions", "shoppers", "products", "product_comments")
+TABLES = ("actions", "shoppers", "products", "product_comments", "action_csv_lines", "shopper_csv_bytes")
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
