@@ -19,6 +19,7 @@ from cartwheel import config
 from cartwheel.functions.aggregates import is_type, smoothed_ratio
 from cartwheel.functions.timecols import date_lit, days_before, fractional_hours, ts_lit
 from cartwheel.operators.dimensions import clean_shoppers
+from cartwheel.session import checkpoint_root
 
 TYPES = config.ACTION_TYPES
 SEVEN = [*TYPES.values(), "total"]
@@ -61,7 +62,11 @@ def _events_where(condition) -> F.Column:
 def profile_base(actions: DataFrame, products: DataFrame, shoppers: DataFrame, cutoff) -> DataFrame:
     """Per shopper with a catalogue event before the cutoff: catalogue and full counts per
     type and window, catalogue active dates, and first/last catalogue event times."""
-    events = flag_catalogue_events(actions, products, shoppers, cutoff)
+    return base_from_rollup(flag_catalogue_events(actions, products, shoppers, cutoff), cutoff)
+
+
+def base_from_rollup(events: DataFrame, cutoff) -> DataFrame:
+    """``profile_base`` over an already flagged rollup (see ``flag_catalogue_events``)."""
     is_cat = F.col("is_cat")
     exprs = []
     for window, days in WINDOWS.items():
@@ -81,27 +86,34 @@ def profile_base(actions: DataFrame, products: DataFrame, shoppers: DataFrame, c
     return events.groupBy("user_id").agg(*exprs).where(F.col("cat_total_all") > 0)
 
 
-def profile_counts(base: DataFrame) -> DataFrame:
-    """Catalogue counts for all, 30, 5 and 1 days and the 3-day total; full-log counts for 30
-    and 5 days where the user has catalogue events in that window, else 0."""
+def _counts_columns() -> list[F.Column]:
     cols = [F.col(f"cat_{n}_{w}") for w in ("all", "30d", "5d", "1d") for n in SEVEN]
     cols.append(F.col("cat_total_3d"))
     for w in ("30d", "5d"):
         active = F.col(f"cat_total_{w}") > 0
         cols += [F.when(active, F.col(f"full_{n}_{w}")).otherwise(F.lit(0)).alias(f"full_{n}_{w}") for n in SEVEN]
-    return base.select("user_id", *cols)
+    return cols
+
+
+def profile_counts(base: DataFrame) -> DataFrame:
+    """Catalogue counts for all, 30, 5 and 1 days and the 3-day total; full-log counts for 30
+    and 5 days where the user has catalogue events in that window, else 0."""
+    return base.select("user_id", *_counts_columns())
 
 
 def smoothed_conversion(base: DataFrame) -> DataFrame:
     """100 x purchases / (x + epsilon) for browse, cart, click, follow; 100 x removes / (carts + epsilon)."""
+    return base.select("user_id", *_conversion_columns())
+
+
+def _conversion_columns() -> list[F.Column]:
     c = {n: F.col(f"cat_{n}_all") for n in SEVEN}
-    return base.select(
-        "user_id",
+    return [
         smoothed_ratio(c["buy"], c["browse"], 100.0).alias("buy_browse"),
         smoothed_ratio(c["buy"], c["cart"], 100.0).alias("buy_cart"),
         smoothed_ratio(c["buy"], c["click"], 100.0).alias("buy_click"),
         smoothed_ratio(c["buy"], c["follow"], 100.0).alias("buy_follow"),
-        smoothed_ratio(c["remove"], c["cart"], 100.0).alias("remove_cart"))
+        smoothed_ratio(c["remove"], c["cart"], 100.0).alias("remove_cart")]
 
 
 def _span_all() -> F.Column:
@@ -111,11 +123,15 @@ def _span_all() -> F.Column:
 def activity_span(base: DataFrame, cutoff) -> DataFrame:
     """Distinct catalogue dates; unfloored hours first to last (all, 5 days); hours from the
     last 5-day event to the cutoff. 5-day values are 0.0 without an event there."""
-    return base.select(
-        "user_id", F.col("active_dates").cast("bigint").alias("active_dates"),
+    return base.select("user_id", *_span_columns(cutoff))
+
+
+def _span_columns(cutoff) -> list[F.Column]:
+    return [
+        F.col("active_dates").cast("bigint").alias("active_dates"),
         _span_all().alias("span_hours_all"),
         F.coalesce(fractional_hours(F.col("first_5d"), F.col("last_5d")), F.lit(0.0)).alias("span_hours_5d"),
-        F.coalesce(fractional_hours(F.col("last_5d"), ts_lit(cutoff)), F.lit(0.0)).alias("idle_hours_5d"))
+        F.coalesce(fractional_hours(F.col("last_5d"), ts_lit(cutoff)), F.lit(0.0)).alias("idle_hours_5d")]
 
 
 def _rates() -> list[F.Column]:
@@ -134,23 +150,29 @@ SHARE_5D = ("browse", "cart", "remove", "click")
 def smoothed_catalogue_share(base: DataFrame) -> DataFrame:
     """100 x catalogue count / (full count + epsilon) per type for all and 30 days, and for
     browse, cart, remove and click over 5 days; 0.0 for a window without catalogue events."""
+    return base.select("user_id", *_share_columns())
+
+
+def _share_columns() -> list[F.Column]:
     cols = []
     for w, names in (("all", SEVEN), ("30d", SEVEN), ("5d", SHARE_5D)):
         active = F.col(f"cat_total_{w}") > 0
         for n in names:
             share = smoothed_ratio(F.col(f"cat_{n}_{w}"), F.col(f"full_{n}_{w}"), 100.0)
             cols.append(F.when(active, share).otherwise(F.lit(0.0)).alias(f"share_{n}_{w}"))
-    return base.select("user_id", *cols)
+    return cols
 
 
 def activity_momentum(base: DataFrame) -> DataFrame:
     """5-day catalogue total / (all-time total + epsilon), and each 1-day count minus the
     hourly rate of the same type (the mixed units are part of the definition)."""
+    return base.select("user_id", *_momentum_columns())
+
+
+def _momentum_columns() -> list[F.Column]:
     rates = {n: (F.col(f"cat_{n}_all").cast("double") / (_span_all() + F.lit(config.EPSILON))) for n in SEVEN}
-    return base.select(
-        "user_id",
-        smoothed_ratio(F.col("cat_total_5d"), F.col("cat_total_all")).alias("momentum"),
-        *[(F.col(f"cat_{n}_1d").cast("double") - rates[n]).alias(f"diff_{n}") for n in SEVEN])
+    return [smoothed_ratio(F.col("cat_total_5d"), F.col("cat_total_all")).alias("momentum"),
+            *[(F.col(f"cat_{n}_1d").cast("double") - rates[n]).alias(f"diff_{n}") for n in SEVEN]]
 
 
 def level_tenure_ratio(shoppers: DataFrame, as_of=config.TENURE_AS_OF) -> DataFrame:
@@ -162,19 +184,19 @@ def level_tenure_ratio(shoppers: DataFrame, as_of=config.TENURE_AS_OF) -> DataFr
         smoothed_ratio(F.col("user_lv_cd"), F.col("reg_band")).alias("lv_per_band"))
 
 
-def _catalogue_events(actions, products, shoppers, cutoff) -> DataFrame:
-    return flag_catalogue_events(actions, products, shoppers, cutoff).where("is_cat")
-
-
-def per_item_depth(actions: DataFrame, products: DataFrame, shoppers: DataFrame, cutoff) -> DataFrame:
-    """Seven counts per pair, then their mean and max per user, for all time and 5 days.
-    The all-time maximum omits buy and remove; a user without 5-day events gets 0.0 there."""
+def catalogue_pairs(flagged: DataFrame, cutoff) -> DataFrame:
+    """Per (user, catalogue item): the seven counts over all time (``all_*``) and over the
+    last 5 days (``5d_*``), from a flagged rollup."""
     recent = _since(cutoff, 5)
     exprs = []
     for n in SEVEN:
         exprs.append(_events_where(_type_condition(n)).alias(f"all_{n}"))
         exprs.append(_events_where(recent & _type_condition(n)).alias(f"5d_{n}"))
-    pairs = _catalogue_events(actions, products, shoppers, cutoff).groupBy("user_id", "sku_id").agg(*exprs)
+    return flagged.where("is_cat").groupBy("user_id", "sku_id").agg(*exprs)
+
+
+def depth_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Mean and max per user of the pair counts of ``catalogue_pairs``."""
     recent_pair = F.col("5d_total") > 0
     out = [F.avg(F.col(f"all_{n}").cast("double")).alias(f"all_mean_{n}") for n in SEVEN]
     out += [F.max(F.col(f"all_{n}")).cast("double").alias(f"all_max_{n}") for n in SEVEN if n not in ("buy", "remove")]
@@ -185,36 +207,52 @@ def per_item_depth(actions: DataFrame, products: DataFrame, shoppers: DataFrame,
     return pairs.groupBy("user_id").agg(*out)
 
 
-def touched_item_popularity(actions: DataFrame, products: DataFrame, shoppers: DataFrame, cutoff) -> DataFrame:
-    """Per user, the mean and minimum over the distinct catalogue items they touched of each
-    item's seven counts over all users."""
-    events = _catalogue_events(actions, products, shoppers, cutoff)
-    pairs = events.groupBy("user_id", "sku_id").agg(*[_events_where(_type_condition(n)).alias(f"p_{n}") for n in SEVEN])
-    items = pairs.groupBy("sku_id").agg(*[F.sum(f"p_{n}").alias(f"i_{n}") for n in SEVEN])
+def popularity_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Per user, mean and minimum over touched items of each item's all-user counts. Item
+    totals are sums of pair counts, joined back on the item: one row per item meets each pair."""
+    items = pairs.groupBy("sku_id").agg(*[F.sum(f"all_{n}").alias(f"i_{n}") for n in SEVEN])
     joined = pairs.select("user_id", "sku_id").join(items, "sku_id")
     exprs = [F.avg(F.col(f"i_{n}").cast("double")).alias(f"mean_{n}") for n in SEVEN]
     exprs += [F.min(F.col(f"i_{n}")).cast("double").alias(f"min_{n}") for n in SEVEN]
     return joined.groupBy("user_id").agg(*exprs)
 
 
+def per_item_depth(actions: DataFrame, products: DataFrame, shoppers: DataFrame, cutoff) -> DataFrame:
+    """Seven counts per pair, then their mean and max per user, for all time and 5 days.
+    The all-time maximum omits buy and remove; a user without 5-day events gets 0.0 there."""
+    return depth_from_pairs(catalogue_pairs(flag_catalogue_events(actions, products, shoppers, cutoff), cutoff))
+
+
+def touched_item_popularity(actions: DataFrame, products: DataFrame, shoppers: DataFrame, cutoff) -> DataFrame:
+    """Per user, the mean and minimum over the distinct catalogue items they touched of each
+    item's seven counts over all users."""
+    return popularity_from_pairs(catalogue_pairs(flag_catalogue_events(actions, products, shoppers, cutoff), cutoff))
+
+
 def user_profile(actions: DataFrame, products: DataFrame, shoppers: DataFrame, cutoff,
                  as_of=config.TENURE_AS_OF) -> DataFrame:
-    """Every cleaned shopper with the profile blocks left-joined and missing values set to 0."""
-    base = profile_base(actions, products, shoppers, cutoff)
-    counts = profile_counts(base)
-    blocks = [
-        counts.select("user_id", *[c for c in counts.columns if c != "user_id"]),
-        smoothed_conversion(base),
-        per_item_depth(actions, products, shoppers, cutoff),
-        activity_span(base, cutoff),
-        hourly_rates(base),
-        touched_item_popularity(actions, products, shoppers, cutoff),
-        smoothed_catalogue_share(base),
-        activity_momentum(base).select("user_id", "momentum", *[f"diff_{n}" for n in SEVEN]),
-    ]
+    """Every cleaned shopper with the profile blocks left-joined and missing values set to 0.
+
+    The flagged rollup is checkpointed to the shared folder once and feeds every block, so
+    the log is scanned and rolled up a single time. The blocks derived from the per-user
+    base are one projection of it, and item depth and item popularity share one per-pair
+    aggregation: three user-keyed tables meet the shoppers instead of eight."""
+    checkpoint_root(actions.sparkSession)
+    flagged = flag_catalogue_events(actions, products, shoppers, cutoff).checkpoint(eager=True)
+    base = base_from_rollup(flagged, cutoff)
+    pairs = catalogue_pairs(flagged, cutoff)
+    groups = [_counts_columns(), _conversion_columns(), _span_columns(cutoff), _rates(), _share_columns(),
+              _momentum_columns()]
+    from_base = base.select("user_id", *[c for g in groups for c in g])
+    depth = depth_from_pairs(pairs)
+    popularity = popularity_from_pairs(pairs)
+
+    def names(frame: DataFrame) -> list[str]:
+        return [c for c in frame.columns if c != "user_id"]
+
+    counts, conversion, span, rates, share, momentum = (base.select(*g).columns for g in groups)
     users = level_tenure_ratio(shoppers, as_of)
-    out = users
-    for block in blocks:
-        renamed = block.select("user_id", *[F.col(c).alias(f"prof_{c}") for c in block.columns if c != "user_id"])
-        out = out.join(renamed, "user_id", "left")
-    return out.fillna(0)
+    out = (users.join(from_base, "user_id", "left").join(depth, "user_id", "left")
+           .join(popularity, "user_id", "left"))
+    ordered = [*counts, *conversion, *names(depth), *span, *rates, *names(popularity), *share, *momentum]
+    return out.select(*users.columns, *[F.col(c).alias(f"prof_{c}") for c in ordered]).fillna(0)
