@@ -137,6 +137,36 @@ def test_weighted_f_score(spark, log):
     assert score.total == pytest.approx(0.532353, abs=1e-6)
 
 
+
+def _brute_force_f(sub, users, pairs):
+    """The weighted F measure counted row by row in plain Python."""
+    users, pairs = set(users), set(pairs)
+    uh = sum(1 for u, _ in sub if u is not None and u in users)
+    ph = sum(1 for u, i in sub if u is not None and i is not None and (u, i) in pairs)
+
+    def f(hits, truth, a, b, c):
+        if hits == 0:
+            return 0.0
+        p, r = hits / len(sub), hits / truth
+        return a * r * p / (b * r + c * p)
+    user_f, pair_f = f(uh, len(users), 6, 5, 1), f(ph, len(pairs), 5, 2, 3)
+    return user_f, pair_f, 0.4 * user_f + 0.6 * pair_f
+
+
+def test_weighted_f_score_counts_every_submitted_row(spark):
+    # Made-up submission with a repeated row and a missing user, and truths with repeats
+    # and a missing key: every submitted row counts, missing keys never hit.
+    sub = [(1, 10), (1, 10), (2, 11), (None, 10), (5, 50)]
+    users = [(1,), (2,), (2,), (3,), (None,)]
+    pairs = [(1, 10), (1, 10), (2, 12), (3, 30), (None, 10)]
+    got = ranking.weighted_f_score(
+        spark.createDataFrame(sub, "user_id bigint, sku_id bigint"),
+        spark.createDataFrame(users, "user_id bigint"),
+        spark.createDataFrame(pairs, "user_id bigint, sku_id bigint")).first()
+    want = _brute_force_f(sub, [u for (u,) in users], pairs)
+    assert (got.user_score, got.pair_score, got.total) == pytest.approx(want)
+
+
 def test_best_catalogue_item_and_ties(spark, catalogue):
     scores = spark.createDataFrame(
         [(1, 20, 9.0), (1, 10, 1.0), (2, 10, 2.0), (2, 30, 2.0), (5, 20, 3.0)],
