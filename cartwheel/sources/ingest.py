@@ -102,17 +102,23 @@ def write_replacing(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+# Lines of one delivered file that one write task takes at most from one date (about 100 MB
+# of text); a file or a day holding a large share of all lines is cut into chunks of this size.
+LINES_PER_WRITE_CHUNK = 2_000_000
+
+
 def load_action_files(lines: DataFrame, log_path: str, quarantine_path: str) -> None:
     """Load delivered action lines into the event log (partitioned by date and delivered
     file) and their rejects into the quarantine (partitioned by delivered file).
 
-    The log is range-partitioned on (file, date, line): a delivery or a day holding a large
-    share of all lines is cut into many even tasks, and each task still writes only the
-    few (date, file) folders its contiguous range covers. The parse is repeated for the
-    quarantine rather than cached, as the deliveries can far exceed executor memory."""
+    The log is hash-partitioned on (date, file, chunk of line numbers): however much of the
+    data one delivery or one day holds, no task takes more than a chunk of it, and each
+    output file holds contiguous lines of one (date, file) folder. The parse is repeated for
+    the quarantine rather than cached, as the deliveries can far exceed executor memory."""
+    chunk = F.floor(F.col("line_no") / F.lit(LINES_PER_WRITE_CHUNK))
     good = (valid_action_lines(lines)
-            .repartitionByRange("file_name", "date", "line_no")
-            .sortWithinPartitions("file_name", "date", "line_no"))
+            .repartition(F.col("date"), F.col("file_name"), chunk)
+            .sortWithinPartitions("date", "file_name", "line_no"))
     write_replacing(good, log_path, ["date", "file_name"])
     write_replacing(quarantined_action_lines(lines), quarantine_path, ["file_name"])
 
