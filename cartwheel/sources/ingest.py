@@ -113,14 +113,21 @@ def load_action_files(lines: DataFrame, log_path: str, quarantine_path: str) ->
 
     The log is hash-partitioned on (date, file, chunk of line numbers): however much of the
     data one delivery or one day holds, no task takes more than a chunk of it, and each
-    output file holds contiguous lines of one (date, file) folder. The parse is repeated for
-    the quarantine rather than cached, as the deliveries can far exceed executor memory."""
-    chunk = F.floor(F.col("line_no") / F.lit(LINES_PER_WRITE_CHUNK))
-    good = (valid_action_lines(lines)
-            .repartition(F.col("date"), F.col("file_name"), chunk)
-            .sortWithinPartitions("date", "file_name", "line_no"))
-    write_replacing(good, log_path, ["date", "file_name"])
-    write_replacing(quarantined_action_lines(lines), quarantine_path, ["file_name"])
+    output file holds contiguous lines of one (date, file) folder. The parsed delivery is
+    persisted (memory and disk) for the two writes, since the parse costs more than reading
+    its blocks back; blocks lost with an executor are recomputed from the delivered lines."""
+    parsed = parse_action_lines(lines).persist()
+    try:
+        chunk = F.floor(F.col("line_no") / F.lit(LINES_PER_WRITE_CHUNK))
+        good = (parsed.where(F.col("reason").isNull())
+                .select("file_name", "line_no", *EVENT_COLUMNS, "date")
+                .repartition(F.col("date"), F.col("file_name"), chunk)
+                .sortWithinPartitions("date", "file_name", "line_no"))
+        write_replacing(good, log_path, ["date", "file_name"])
+        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+        write_replacing(bad, quarantine_path, ["file_name"])
+    finally:
+        parsed.unpersist()
 
 
 # Shopper file -----------------------------------------------------------------------------
