@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import config
 from cartwheel.functions.aggregates import count_where, flag, is_type, safe_ratio
-from cartwheel.functions.timecols import age_days, days_before, feature_window, floor_hours, history
+from cartwheel.functions.timecols import age_days, date_lit, days_before, feature_window, floor_hours, history
 from cartwheel.operators.events import events_in, grain_keys
 
 TYPES = config.ACTION_TYPES
@@ -100,13 +100,15 @@ def pre_purchase_activity(actions: DataFrame, cutoff, days: int = 3) -> DataFram
     purchase. Sums per pair and type, then min, max and mean per user over matched pairs.
     """
     f_start, end = feature_window(cutoff)
-    buys = (events_in(actions, f_start, end, "user_id", "sku_id", "type", "time").where(is_type(config.BUY))
-            .groupBy("user_id", "sku_id", F.to_date("time").alias("buy_date")).agg(F.count("*").alias("n_buys")))
-    targets = buys.select("user_id", "sku_id", "n_buys",
-                          F.explode(F.sequence(F.date_sub("buy_date", days), F.date_sub("buy_date", 1))).alias("date"))
     lookback_start = days_before(f_start, days)
     daily = (events_in(actions, lookback_start, end, "user_id", "sku_id", "type", "time")
              .groupBy("user_id", "sku_id", F.to_date("time").alias("date"), "type").agg(F.count("*").alias("cnt")))
+    # Daily purchase counts are rows of the same rollup: F starts at a midnight, so its
+    # purchases are exactly the purchase rows dated from its first day (one scan of the log).
+    buys = (daily.where(is_type(config.BUY) & (F.col("date") >= date_lit(f_start)))
+            .select("user_id", "sku_id", F.col("date").alias("buy_date"), F.col("cnt").alias("n_buys")))
+    targets = buys.select("user_id", "sku_id", "n_buys",
+                          F.explode(F.sequence(F.date_sub("buy_date", days), F.date_sub("buy_date", 1))).alias("date"))
     matched = daily.join(targets, ["user_id", "sku_id", "date"])
     per_pair = (matched.groupBy("user_id", "sku_id")
                 .agg(*[F.sum(F.when(is_type(code), F.col("cnt") * F.col("n_buys")).otherwise(F.lit(0)))
