@@ -165,11 +165,36 @@ def multi_lagged_buckets(actions: DataFrame, cutoff, widths=N) -> DataFrame:
 
 
 def multi_pre_purchase(actions: DataFrame, cutoff, lookbacks=N) -> DataFrame:
-    blocks = []
+    """pre_purchase_activity for several look-backs in one pass over the log. Each purchase
+    day is expanded to the longest look-back, keeping how many days before the purchase each
+    date lies; a length counts only the dates within it, and a pair enters a length's per-user
+    figures only when something matched within that length (as in the stand-alone block)."""
+    longest = max(lookbacks)
+    f_start, end = feature_window(cutoff)
+    daily = (events_in(actions, days_before(f_start, longest), end, "user_id", "sku_id", "type", "time")
+             .groupBy("user_id", "sku_id", F.to_date("time").alias("date"), "type").agg(F.count("*").alias("cnt")))
+    buys = (daily.where(is_type(config.BUY) & (F.col("date") >= date_lit(f_start)))
+            .select("user_id", "sku_id", F.col("date").alias("buy_date"), F.col("cnt").alias("n_buys")))
+    targets = (buys.select("user_id", "sku_id", "buy_date", "n_buys",
+                           F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("lag"))
+               .select("user_id", "sku_id", "n_buys", "lag", F.date_sub("buy_date", F.col("lag")).alias("date")))
+    matched = daily.join(targets, ["user_id", "sku_id", "date"])
+    pair_aggs = []
     for n in lookbacks:
-        b = pairwise.pre_purchase_activity(actions, cutoff, n)
-        blocks.append(b.select("user_id", *[F.col(c).alias(f"{c}_{n}d") for c in b.columns if c != "user_id"]))
-    return reduce(lambda a, b: a.join(b, "user_id", "full"), blocks)
+        within = F.col("lag") <= n
+        pair_aggs.append(count_where(within).alias(f"m_{n}"))
+        pair_aggs += [F.sum(F.when(within & is_type(code), F.col("cnt") * F.col("n_buys")).otherwise(F.lit(0)))
+                      .alias(f"s_{name}_{n}") for code, name in TYPES.items()]
+    per_pair = matched.groupBy("user_id", "sku_id").agg(*pair_aggs)
+    exprs = []
+    for n in lookbacks:
+        hit = F.col(f"m_{n}") > 0
+        for stat in ("min", "max", "mean"):
+            for name in TYPES.values():
+                col = F.when(hit, F.col(f"s_{name}_{n}"))
+                value = {"min": F.min(col), "max": F.max(col), "mean": F.avg(col.cast("double"))}[stat]
+                exprs.append(value.alias(f"{stat}_{name}_{n}d"))
+    return per_pair.groupBy("user_id").agg(*exprs)
 
 
 def multi_category_breadth(actions: DataFrame, cutoff, lookbacks=N) -> DataFrame:

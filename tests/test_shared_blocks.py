@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import pytest
 
-from cartwheel.operators import cadence, volume
+from cartwheel.operators import cadence, pairwise, volume
 from cartwheel.plans import matrices
 from cartwheel.sources import tables
 
+from frames import assert_same_rows
+
 E = "2016-04-11"
 
 
@@ -113,3 +115,19 @@ def test_catalogue_share(odd, n):
     _same(matrices.multi_catalogue_share(actions, products, E), single, ["user_id"],
           {c: f"{c}_{n}d" for c in cols}, " + ".join(f"all_{t}_{n}d" for t in
                                                     ("browse", "cart", "remove", "buy", "follow", "click")) + " > 0")
+
+
+@pytest.fixture(scope="module")
+def pre_purchase_all(odd):
+    return matrices.multi_pre_purchase(odd[0], E).toPandas()
+
+
+@pytest.mark.parametrize("n", [1, 2, 3, 7, 14, 28])
+def test_pre_purchase(odd, pre_purchase_all, n):
+    # Compared through pandas: exceptAll over this many double columns exhausts the heap.
+    single = pairwise.pre_purchase_activity(odd[0], E, n)
+    cols = [c for c in single.columns if c != "user_id"]
+    picked = pre_purchase_all[["user_id", *[f"{c}_{n}d" for c in cols]]]
+    picked = picked[picked[[f"{c}_{n}d" for c in cols]].notna().any(axis=1)].reset_index(drop=True)
+    picked.columns = ["user_id", *cols]
+    assert_same_rows(single, picked)
