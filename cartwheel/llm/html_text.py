@@ -59,7 +59,7 @@ class TextBlock:
         """Positive for content: the cost of calling the block boilerplate; negative the other way round."""
         links = self.link_chars / max(1, len(self.text))
         words = self.text.count(" ") + 1
-        return self.region * REGION_COST + min(words, 40) / 10 - 4 * links - 0.5
+        return self.region * REGION_COST + min(words, 40) / 5 - 4 * links - 0.5
 
 
 def text_blocks(page: str) -> list[TextBlock]:
