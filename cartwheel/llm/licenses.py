@@ -65,6 +65,8 @@ class NoticeIndex:
     def __init__(self, notices: dict[str, list[str]]):
         self.notices = [(name, _shingles(text)) for name, texts in notices.items() for text in texts]
         self.lengths = sorted({self.window(len(shingles)) for _, shingles in self.notices})
+        self.known = np.unique(np.concatenate([shingles for _, shingles in self.notices]))
+        self.needed = min(math.ceil(CONTAINMENT * len(np.unique(shingles))) for _, shingles in self.notices)
         self.keys: dict[tuple[int, int], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for number, (_, shingles) in enumerate(self.notices):
             for band in range(BANDS):
@@ -92,8 +94,27 @@ class NoticeIndex:
             key = key * np.uint64(0xD6E8FEB86659FD93) + other
         return key
 
-    def candidates(self, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
+    def promising(self, shingles: np.ndarray) -> np.ndarray:
+        """Positions near enough shingles of notices; no window elsewhere can hold one."""
+        likely = np.zeros(1 << 16, bool)
+        likely[(self.known & np.uint64(0xFFFF)).astype(np.int64)] = True
+        places = np.flatnonzero(likely[(shingles & np.uint64(0xFFFF)).astype(np.uint16)])
+        places = places[np.isin(shingles[places], self.known)]
+        reach = self.lengths[-1]
+        last = places[self.needed - 1:]
+        first = places[:len(last)]
+        change = np.zeros(len(shingles) + 1, np.int64)
+        close = last - first < reach
+        np.add.at(change, np.maximum(first[close] - reach, 0), 1)
+        np.add.at(change, np.minimum(last[close] + reach, len(shingles)), -1)
+        return np.flatnonzero(np.cumsum(change[:-1]))
+
+    def candidates(self, every: np.ndarray) -> Iterator[tuple[int, int]]:
         """(notice, start) of the windows that share a band with a notice; starts may repeat."""
+        places = self.promising(every)
+        if not places.size:
+            return
+        shingles = every[places]
         for band in range(BANDS):
             rows = [self.permuted(shingles, band, row) for row in range(ROWS)]
             for length in self.lengths:
@@ -104,7 +125,7 @@ class NoticeIndex:
                 likely[[key & 0xFFFF for key in known]] = True
                 for start in np.flatnonzero(likely[(keys & np.uint64(0xFFFF)).astype(np.uint16)]):
                     for notice in known.get(int(keys[start]), ()):
-                        yield notice, int(start)
+                        yield notice, int(places[start])
 
 
 def _places(index: NoticeIndex, shingles: np.ndarray, found: dict[int, set[int]]) -> Iterator[tuple[str, float, int, int]]:
