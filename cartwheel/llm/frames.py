@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.session import fresh_storage_path
 
-WORD = r"[^\x20\x09-\x0D]+"
+PLAIN_WORD = re.compile(r"\w+")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +52,9 @@ def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
         mixed = (mixed ^ words[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
     return mixed
+
+
+def plain_word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each run of letters and digits, lower-cased; punctuation doesn't count."""
+    words = PLAIN_WORD.findall((text or "").lower())
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
