@@ -1,7 +1,8 @@
 """Join documents whose sets of word shingles are similar, and name the groups they form.
 
 Equal sets are one from the start. Each set then looks for partners by its rarest shingles: two sets
-as similar as asked must share one of them. Where many sets share rare shingles, the one with most
+as similar as asked must share several of them, so that each set can also ignore a few that other
+sets have by chance. Where many sets share rare shingles, the one with most
 company becomes the hub of a group, and every member is compared with its hub. What that leaves
 open is settled in a token-group matrix: a group's column holds the union of its members' rare
 shingles, only groups whose columns meet and whose sizes allow a link are opened, and groups that
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
@@ -23,6 +24,7 @@ from cartwheel.llm.frames import read_table, shingle_hashes, stored, word_hashes
 COUNTERS = 1 << 21  # shingle frequencies are counted in a table of this fixed size
 SLICES = 32  # parts of that table that are summed apart
 GROUP_SHINGLES = 500_000  # a group is split so that its parts hold about this many
+SPARE = 25  # one more rare shingle is taken for each so many of a set, and one common one ignored in turn
 COLUMNS = 4_096  # shingles compared at once when groups are opened
 
 
@@ -63,7 +65,10 @@ def shingle_frequencies(docs: DataFrame, length: int) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """(doc_id, text_id, set_id, n_shingles, rare): each document's set and the shingles a similar set must share one of."""
+    """(doc_id, row_id, set_id, n_shingles, rare): each document's set and its rarest shingles.
+
+    They are so many that a similar set shares more than ``size // SPARE`` of them, for the smaller set's size.
+    """
     shift = np.uint64(64 - COUNTERS.bit_length() + 1)
     shared = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, length))
 
@@ -74,16 +79,16 @@ def describe_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
                 shingles = shingle_set(text, length)
                 size = len(shingles)
                 order = np.argsort(shared.value[(shingles >> shift).astype(np.int64)], kind="stable")
-                rare = shingles[order[:size + percent * -size // 100 + 1]] if size else shingles
+                rare = shingles[order[:size + percent * -size // 100 + 1 + size // SPARE]] if size else shingles
                 # the id mixes all shingles of the set
                 mixed = (shingles ^ (shingles >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
                 set_id = np.bitwise_xor.reduce(mixed ^ (mixed >> np.uint64(29))) if size else np.uint64(0)
                 rows.append((int(set_id.astype(np.int64)), size, rare.astype(np.int64)))
-            yield pd.concat([batch[["doc_id", "text_id"]].reset_index(drop=True),
+            yield pd.concat([batch[["doc_id", "row_id"]].reset_index(drop=True),
                              pd.DataFrame(rows, columns=["set_id", "n_shingles", "rare"])], axis=1)
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text").mapInPandas(
-        describe, "doc_id long, text_id long, set_id long, n_shingles long, rare array<long>")
+    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), "text").mapInPandas(
+        describe, "doc_id long, row_id long, set_id long, n_shingles long, rare array<long>")
 
 
 def _similar(common: np.ndarray, sizes: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
@@ -159,22 +164,26 @@ def _spanning_links(linked: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) ->
 
 
 def _shingles_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """(set_id, shingles) of the wanted sets (set_id, text_id), from their texts."""
+    """(set_id, shingles) of the wanted sets (set_id, row_id), from their texts."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [shingle_set(t, length).tobytes() for t in batch["text"]]})
 
-    texts = docs.select(F.xxhash64("text").alias("text_id"), "text").join(wanted, "text_id")
-    return texts.dropDuplicates(["set_id"]).select("set_id", "text").mapInPandas(build, "set_id long, shingles binary")
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "text").join(wanted, "row_id")
+    return texts.dropDuplicates(["row_id"]).select("set_id", "text").mapInPandas(build, "set_id long, shingles binary")
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFrame:
     """Links (a, b) between different sets that connect all sets similar enough, directly or through others."""
-    one = sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("text_id").alias("text_id"), F.first("n_shingles").alias("size"), F.first("rare").alias("rare"))
-    rows = stored(one.select("set_id", "text_id", "size", F.explode("rare").alias("shingle")), "rare_shingles")
+    one = stored(sets.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("row_id").alias("row_id"), F.first("n_shingles").alias("size"), F.first("rare").alias("rare")), "distinct_sets")
+    rows = one.select("set_id", "size", F.explode("rare").alias("shingle"))
     company = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
-    rows = stored(rows.join(company, "shingle"), "shared_shingles")
+    # of the shingles that two similar sets share, neither ignores the rarest
+    ignored = F.floor(F.ceil(F.col("size") * percent / 100) / SPARE)
+    commonest = Window.partitionBy("set_id").orderBy(F.desc("company"), F.desc("shingle"))
+    rows = rows.join(company, "shingle").withColumn("place", F.row_number().over(commonest)).where(F.col("place") > ignored)
+    rows = stored(rows.select("set_id", "size", "shingle", "company"), "shared_shingles")
 
     # the hub of a shingle: the set whose rare shingles have most company for its size
     rank = rows.groupBy("set_id").agg((F.sum(F.log2("company")) / F.first("size")).alias("rank"))
@@ -183,7 +192,8 @@ def similar_sets(docs: DataFrame, sets: DataFrame, length: int, percent: int) ->
     pairs = rows.join(hubs, "shingle").where((F.col("set_id") != F.col("hub.set_id")) & near).select(
         F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct()
 
-    shingles = stored(_shingles_of(docs, rows.select("set_id", "text_id").distinct(), length), "shingles")
+    wanted = one.select("set_id", "row_id").join(rows.select("set_id").distinct(), "set_id")
+    shingles = stored(_shingles_of(docs, wanted, length), "shingles")
     side = lambda end: shingles.select(F.col("set_id").alias(end), F.col("shingles").alias(f"shingles_{end}"))
     compared = stored(compare_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), percent), "compared")
     links = compared.where("linked").select("a", "b")
@@ -217,6 +227,17 @@ def similar_sets(docs: DataFrame, sets: DataFrame, length: int, percent: int) ->
     return links.unionByName(opened)
 
 
+def label_parts(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """(doc_id, row_id, n_shingles, part): documents that links connect have an equal part; it is null for blank texts.
+
+    row_id is a hash of doc_id and text.
+    """
+    sets = stored(describe_sets(docs, length, percent), "sets")
+    parts = stored(connected_components(similar_sets(docs, sets, length, percent)), "parts")
+    part = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
+    return sets.join(parts, sets["set_id"] == parts["node"], "left").select("doc_id", "row_id", "n_shingles", part.alias("part"))
+
+
 def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs``.
 
@@ -225,15 +246,26 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
     Texts with fewer words are one shingle; null and blank texts have none and are linked with nothing. Rows
     with an equal doc_id but different texts are judged apart.
     """
-    sets = stored(describe_sets(docs, length, percent), "sets")
-    parts = stored(connected_components(similar_sets(docs, sets, length, percent)), "parts")
-    label = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
-    labelled = sets.join(parts, sets["set_id"] == parts["node"], "left").select("doc_id", "n_shingles", label.alias("part"))
+    labelled = label_parts(docs, length, percent)
     smallest = labelled.where("part is not null").groupBy(F.col("part").alias("of_part")).agg(F.min("doc_id").alias("component_id"))
     return labelled.join(smallest, F.col("part") == F.col("of_part"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near copies: of each group of linked ones, the row with the smallest doc_id stays.
+
+    Blank texts all stay. All columns stay as they are.
+    """
+    labelled = label_parts(docs, length, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))["row_id"]
+    chosen = labelled.where("part is not null").groupBy("part").agg(first.alias("row_id")).select("row_id")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("row_id"))
+    blank = F.coalesce(F.col("row.text"), F.lit("")).rlike(r"^[\x20\x09-\x0D]*$")
+    kept = rows.where(~blank).join(chosen, "row_id", "left_semi").dropDuplicates(["row_id"])
+    return kept.unionByName(rows.where(blank)).select("row.*")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word shingles."""
     return group_similar(read_table(spark, data_dir, "documents"), length=3, percent=90)
