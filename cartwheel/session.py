@@ -8,6 +8,7 @@ read from the running session and never replaced by a machine-local path.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,6 +66,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def table_version(spark: SparkSession, path: str) -> str:
+    """A name for the present content of a table: it changes when its files do."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listStatus(hadoop_path) if fs.exists(hadoop_path) else []
+    known = sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return hashlib.sha1("\n".join(known).encode()).hexdigest()[:12]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local tools can open the path."""
     return path[len("file:"):] if path.startswith("file:") else path
@@ -77,5 +87,6 @@ __all__ = [
     "storage_path",
     "fresh_storage_path",
     "path_exists",
+    "table_version",
     "local_path",
 ]

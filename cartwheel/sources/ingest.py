@@ -2,19 +2,20 @@
 
 Parsing is done with column expressions against a fixed schema. Every line either
 becomes a typed row or goes to a quarantine table with the first reason it failed, so
-nothing is dropped silently. Writes use dynamic partition overwrite keyed by the
-delivered file, which makes a re-run of a file replace exactly its own rows: a re-run
-never duplicates a file, and a run stopped half-way is repaired by running it again.
+nothing is dropped silently. Each load of files is written apart and becomes current as a
+whole: a re-run never duplicates a file, and a run stopped half-way is repaired by running
+it again.
 """
 
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from cartwheel.session import path_exists
 from cartwheel.sources.tables import EVENT_COLUMNS
 
 ACTION_HEADER = "user_id,sku_id,time,model_id,type,cate,brand"
@@ -107,29 +108,43 @@ def write_replacing(df: DataFrame, path: str, partition_by: list[str]) -> None:
 LINES_PER_WRITE_CHUNK = 2_000_000
 
 
-def load_action_files(lines: DataFrame, log_path: str, quarantine_path: str) -> None:
-    """Load delivered action lines into the event log (partitioned by date and delivered
-    file) and their rejects into the quarantine (partitioned by delivered file).
+def load_action_files(lines: DataFrame, root: str) -> None:
+    """Load delivered action lines into ``root``: good lines to log, the others to quarantine.
+
+    Each load writes new ``load`` partitions and then lists its files in deliveries, which makes
+    it current. A file delivered again thus replaces all its earlier rows, whatever dates they
+    had, and a load that was stopped half-way never counts. Earlier loads stay, so results
+    read from them stay readable.
 
     The log is hash-partitioned on (date, file, chunk of line numbers): however much of the
-    data one delivery or one day holds, no task takes more than a chunk of it, and each
-    output file holds contiguous lines of one (date, file) folder. The parsed delivery is
-    persisted (memory and disk) for the two writes, since the parse costs more than reading
-    its blocks back; blocks lost with an executor are recomputed from the delivered lines."""
-    parsed = parse_action_lines(lines).persist()
+    data one delivery or one day holds, no task takes more than a chunk of it. The parsed
+    delivery is persisted (memory and disk) for the two writes, since the parse costs more
+    than reading its blocks back; blocks lost with an executor are recomputed."""
+    spark = lines.sparkSession
+    load = 1
+    if path_exists(spark, f"{root}/deliveries"):
+        load += spark.read.parquet(f"{root}/deliveries").agg(F.max("load")).first()[0] or 0
+    parsed = parse_action_lines(lines).withColumn("load", F.lit(load)).persist()
     try:
         chunk = F.floor(F.col("line_no") / F.lit(LINES_PER_WRITE_CHUNK))
         good = (parsed.where(F.col("reason").isNull())
-                .select("file_name", "line_no", *EVENT_COLUMNS, "date")
+                .select("file_name", "line_no", *EVENT_COLUMNS, "date", "load")
                 .repartition(F.col("date"), F.col("file_name"), chunk)
                 .sortWithinPartitions("date", "file_name", "line_no"))
-        write_replacing(good, log_path, ["date", "file_name"])
-        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        write_replacing(bad, quarantine_path, ["file_name"])
+        write_replacing(good, f"{root}/log", ["load", "date"])
+        bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", "load")
+        write_replacing(bad, f"{root}/quarantine", ["load"])
+        lines.select("file_name").distinct().withColumn("load", F.lit(load)).write.mode("append").parquet(f"{root}/deliveries")
     finally:
         parsed.unpersist()
 
 
+def delivered_rows(spark: SparkSession, root: str, table: str = "log") -> DataFrame:
+    """The rows of every delivered file's latest load, from log or quarantine."""
+    current = spark.read.parquet(f"{root}/deliveries").groupBy("file_name").agg(F.max("load").alias("load"))
+    return spark.read.parquet(f"{root}/{table}").join(current, ["file_name", "load"], "left_semi").drop("load")
+
+
 # Shopper file -----------------------------------------------------------------------------
 
 @pandas_udf(T.StringType())

@@ -17,8 +17,9 @@ from cartwheel import config
 from cartwheel.functions.timecols import history
 from cartwheel.operators import cadence, dimensions, events, pairwise, profile, quality, scaling, volume
 from cartwheel.plans import candidates, ranking
-from cartwheel.session import storage_path
-from cartwheel.sources import tables
+from cartwheel.session import fresh_storage_path, storage_path, table_version
+from cartwheel.sources import ingest, tables
+from cartwheel.streaming import streams
 
 E = config.TRAIN_CUTOFF
 
@@ -27,12 +28,19 @@ def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.actions(spark, data_dir)
 
 
-def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a job writes its table for a given input folder, below the shared storage folder."""
+def lasting_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job that goes on from its last run keeps its tables for an input folder."""
     digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return storage_path(spark, "out", digest, name)
 
 
+def _written(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+    """Write a result to a path of its own, which no later run touches, and read it back."""
+    path = fresh_storage_path(df.sparkSession, "out", name)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 # Event selections -------------------------------------------------------------------------
 
 def action_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,20 +294,17 @@ def comment_snapshot(spark, data_dir):
 
 
 def clean_shoppers(spark, data_dir):
-    """Cleaned shopper table, written once per input folder and read back."""
-    path = output_path(spark, data_dir, "clean_shoppers")
-    dimensions.clean_shoppers(tables.shoppers(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Cleaned shopper table, written and read back."""
+    return _written(dimensions.clean_shoppers(tables.shoppers(spark, data_dir)), "clean_shoppers")
 
 
 def catalogue_actions(spark, data_dir):
     """The catalogue log, written partitioned by event date and read back."""
-    path = output_path(spark, data_dir, "catalogue_actions")
     log = dimensions.catalogue_actions(_actions(spark, data_dir), tables.products(spark, data_dir),
                                        tables.shoppers(spark, data_dir))
-    (log.repartitionByRange("date", "time").sortWithinPartitions("date", "time")
-     .write.mode("overwrite").partitionBy("date").parquet(path))
-    return spark.read.parquet(path).select("user_id", "sku_id", "time", "model_id", "type", "cate", "brand", "date")
+    columns = ["user_id", "sku_id", "time", "model_id", "type", "cate", "brand", "date"]
+    ordered = log.select(*columns).repartitionByRange("date", "time").sortWithinPartitions("date", "time")
+    return _written(ordered, "catalogue_actions", "date")
 
 
 # Profile ----------------------------------------------------------------------------------
@@ -381,11 +386,9 @@ def fill_missing(spark, data_dir):
 
 def validate_action_log(spark, data_dir):
     """Daily quality report, written as a table and read back."""
-    path = output_path(spark, data_dir, "action_log_report")
     report = quality.validate_action_log(_actions(spark, data_dir), tables.shoppers(spark, data_dir),
                                          tables.products(spark, data_dir))
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _written(report, "action_log_report")
 
 
 # Candidates, labels and stand-in rankings -------------------------------------------------
@@ -457,8 +460,8 @@ def _final(spark, data_dir, cutoff=E):
 def final_recommendations(spark, data_dir):
     """The audience with one item each, written as CSV with a header and read back."""
     _, result = _final(spark, data_dir)
-    path = output_path(spark, data_dir, "final_recommendations_csv")
-    result.orderBy("user_id").write.mode("overwrite").option("header", True).csv(path)
+    path = fresh_storage_path(spark, "out", "final_recommendations_csv")
+    result.orderBy("user_id").write.option("header", True).csv(path)
     return spark.read.schema("user_id bigint, sku_id bigint").option("header", True).csv(path)
 
 
@@ -494,103 +497,102 @@ def rebalance(spark, data_dir):
 def ingest_action_files(spark, data_dir):
     """Load the delivered action files into a date-partitioned log with a quarantine, and
     return the loaded rows. Re-running replaces each file's rows instead of adding them."""
-    from cartwheel.sources import ingest
-    root = output_path(spark, data_dir, "action_deliveries")
-    ingest.load_action_files(tables.action_csv_lines(spark, data_dir), f"{root}/log", f"{root}/quarantine")
-    log = spark.read.parquet(f"{root}/log")
-    return log.select("file_name", "line_no", "user_id", "sku_id", "time", "model_id", "type", "cate", "brand",
-                      F.col("date").cast("date").alias("date"))
+    root = lasting_path(spark, data_dir, "action_deliveries")
+    ingest.load_action_files(tables.action_csv_lines(spark, data_dir), root)
+    return ingest.delivered_rows(spark, root).select(
+        "file_name", "line_no", *tables.EVENT_COLUMNS, F.col("date").cast("date").alias("date"))
+
+
+def _shopper_delivery(spark, data_dir):
+    """The valid lines of the delivered shopper file; it is decoded once, and rejects go to a quarantine table."""
+    parsed = _written(ingest.parse_shopper_lines(tables.shopper_csv_bytes(spark, data_dir)), "shopper_delivery")
+    _written(parsed.where("reason is not null").select("line_id", "reason"), "shopper_quarantine")
+    return parsed.where("reason is null").drop("reason")
 
 
 def ingest_shopper_file(spark, data_dir):
     """Decode and parse the delivered shopper file; rejects are written to a quarantine table."""
-    from cartwheel.sources import ingest
-    payloads = tables.shopper_csv_bytes(spark, data_dir)
-    root = output_path(spark, data_dir, "shopper_delivery")
-    ingest.quarantined_shopper_lines(payloads).write.mode("overwrite").parquet(f"{root}/quarantine")
-    ingest.valid_shopper_lines(payloads).write.mode("overwrite").parquet(f"{root}/valid")
-    return spark.read.parquet(f"{root}/valid")
+    return _shopper_delivery(spark, data_dir)
 
 
 def upsert_shopper_profiles(spark, data_dir):
     """The shopper table after merging the delivered shopper file by user."""
-    from cartwheel.sources import ingest
-    payloads = tables.shopper_csv_bytes(spark, data_dir)
-    root = output_path(spark, data_dir, "shopper_upsert")
-    ingest.quarantined_shopper_lines(payloads).write.mode("overwrite").parquet(f"{root}/quarantine")
-    merged = ingest.upsert_shoppers(tables.shoppers(spark, data_dir), ingest.valid_shopper_lines(payloads))
-    merged.write.mode("overwrite").parquet(f"{root}/shoppers")
-    return spark.read.parquet(f"{root}/shoppers")
+    return _written(ingest.upsert_shoppers(tables.shoppers(spark, data_dir), _shopper_delivery(spark, data_dir)), "shoppers")
 
 
 def consolidate_action_log(spark, data_dir):
-    """The event log plus the valid delivered lines, written partitioned by date and
-    sorted by time, one sub-partition per source so re-loading a file replaces it."""
-    from cartwheel.sources import ingest
-    from cartwheel.sources.tables import EVENT_COLUMNS
-    root = output_path(spark, data_dir, "consolidated_log")
-    base = _actions(spark, data_dir).select(*EVENT_COLUMNS).withColumn("source", F.lit("actions"))
-    delivered = (ingest.valid_action_lines(tables.action_csv_lines(spark, data_dir))
-                 .select(*EVENT_COLUMNS, F.col("file_name").alias("source")))
-    log = base.unionByName(delivered).withColumn("date", F.to_date("time"))
-    ordered = log.repartitionByRange("date", "time").sortWithinPartitions("date", "source", "time")
-    ingest.write_replacing(ordered, root, ["date", "source"])
-    return spark.read.parquet(root).select(*EVENT_COLUMNS, F.col("date").cast("date").alias("date"))
+    """The event log plus the delivered lines, one log partitioned by date and sorted by time within each date.
+
+    Deliveries are loaded first, where a file delivered again replaces itself."""
+    delivered = ingest_action_files(spark, data_dir).select(*tables.EVENT_COLUMNS)
+    log = _actions(spark, data_dir).select(*tables.EVENT_COLUMNS).unionByName(delivered).withColumn("date", F.to_date("time"))
+    ordered = log.repartitionByRange("date", "time").sortWithinPartitions("date", "time")
+    return _written(ordered, "consolidated_log", "date")
 
 
 # Streams ----------------------------------------------------------------------------------
 
-def _stream_paths(spark, data_dir, name):
-    from cartwheel.session import fresh_storage_path
-    root = fresh_storage_path(spark, "streams", name)
-    return f"{root}/sink", f"{root}/checkpoint"
+def _run_stream(spark, data_dir, name, write):
+    """Bring a stream's stored batches up to date with the log; a second run goes on where the first ended."""
+    root = lasting_path(spark, data_dir, f"streams/{name}")
+    streams.run_stream(streams.read_action_stream(spark, data_dir),
+                       lambda batch, batch_id: write(batch, batch_id, f"{root}/batches"), f"{root}/checkpoint")
+    return f"{root}/batches"
+
+
+def _reduced_stream(spark, data_dir, name, reduce):
+    """What ``reduce`` makes of every batch of the streamed log."""
+    path = _run_stream(spark, data_dir, name, lambda batch, batch_id, path: streams.write_batch(reduce(batch), batch_id, path))
+    return streams.stored_batches(spark, path, reduce)
 
 
 def streaming_user_day_counts(spark, data_dir):
-    """Per-user daily type counts maintained by a stateful stream over the log."""
-    from cartwheel.streaming import streams
-    sink, checkpoint = _stream_paths(spark, data_dir, "user_day_counts")
-    source = streams.read_action_stream(spark, data_dir, "actions.parquet")
-    streams.run_update_stream(streams.streaming_user_day_counts(source), sink, checkpoint, "cartwheel_" + sink.rsplit("/", 3)[-3])
-    values = [f"n_{n}" for n in config.ACTION_TYPES.values()]
-    return streams.current_values(spark, sink, ["user_id", "date"], values)
+    """Per-user daily type counts maintained by a stream over the log."""
+    return streams.summed(_reduced_stream(spark, data_dir, "user_day_counts", streams.user_day_counts), ["user_id", "date"])
 
 
 def streaming_hourly_module_clicks(spark, data_dir):
     """Hourly clicks per page module from the streamed log, rows over a day late dropped."""
-    from cartwheel.streaming import streams
-    sink, checkpoint = _stream_paths(spark, data_dir, "hourly_module_clicks")
-    source = streams.read_action_stream(spark, data_dir, "actions.parquet")
-    streams.run_update_stream(streams.streaming_hourly_module_clicks(source), sink, checkpoint, "cartwheel_" + sink.rsplit("/", 3)[-3])
-    return streams.current_values(spark, sink, ["window_start", "model_id"], ["clicks"])
+    batches = _reduced_stream(spark, data_dir, "hourly_module_clicks", streams.hourly_module_clicks)
+    return streams.summed(batches, ["window_start", "model_id"])
 
 
 def streaming_dedup_events(spark, data_dir):
     """The streamed log with double-logged copies removed."""
-    from cartwheel.streaming import streams
-    sink, checkpoint = _stream_paths(spark, data_dir, "dedup_events")
-    source = streams.read_action_stream(spark, data_dir, "actions.parquet")
-    streams.run_append_stream(streams.streaming_dedup_events(source), sink, checkpoint, "cartwheel_" + sink.rsplit("/", 3)[-3])
-    return spark.read.schema(tables.ACTIONS_SCHEMA).parquet(sink)
+    path = _run_stream(spark, data_dir, "dedup_events", streams.write_new_rows)
+    return streams.stored_batches(spark, path, lambda events: events)
+
+
+def streaming_abandoned_carts(spark, data_dir):
+    """Cart adds that the user neither bought nor removed within a day, from the streamed log."""
+    def write(batch, batch_id, path):
+        streams.write_batch(streams.cart_events(batch), batch_id, f"{path}/carts")
+        streams.write_batch(streams.latest_received(batch), batch_id, f"{path}/latest")
+
+    path = _run_stream(spark, data_dir, "abandoned_carts", write)
+    return streams.abandoned_carts(streams.stored_batches(spark, f"{path}/carts", streams.cart_events),
+                                   streams.stored_batches(spark, f"{path}/latest", streams.latest_received))
 
 
 # Models -----------------------------------------------------------------------------------
 
+_MODEL_TABLES = ("actions", "shoppers", "products", "product_comments")
+
+
 def _model_inputs(spark, data_dir):
-    return {name: tables.read_table(spark, data_dir, name)
-            for name in ("actions", "shoppers", "products", "product_comments")}
+    return {name: tables.read_table(spark, data_dir, name) for name in _MODEL_TABLES}
 
 
-# Model runs of this application, by input folder: the jobs that read the same trained
+# Model runs of this application, by input folder and the state of its tables: the jobs that read the same trained
 # model (holdout scores, loss curve, importance, scoring, the end-to-end job) share one
 # training matrix and one fit instead of training again.
-_RUNS: dict[tuple[str, str, str], tuple[object, str]] = {}
+_RUNS: dict[tuple[str, ...], tuple[object, str]] = {}
 
 
 def _run(spark, data_dir, kind):
     from cartwheel.plans import jobs
-    from cartwheel.session import fresh_storage_path
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind)
+    versions = [table_version(spark, f"{data_dir}/{name}.parquet") for name in _MODEL_TABLES]
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, *versions)
     if key not in _RUNS:
         store = fresh_storage_path(spark, "models", kind)
         cls = jobs.PairModelRun if kind == "pair" else jobs.UserModelRun
@@ -671,7 +673,6 @@ def user_model_jobs(spark, data_dir):
 def purchase_intent_submission(spark, data_dir):
     """Preparation, pair model, user models and merge, end to end at the scoring cutoff."""
     from cartwheel.plans import jobs
-    from cartwheel.session import fresh_storage_path
     store = fresh_storage_path(spark, "submission")
     inputs = _model_inputs(spark, data_dir)
     prepared = {
@@ -694,13 +695,11 @@ def purchase_intent_submission(spark, data_dir):
 def feature_snapshot_store(spark, data_dir):
     """A per-cutoff store of the 7-day user type counts: written for 2016-04-11 and
     2016-04-16, then 2016-04-11 again, which replaces only that cutoff."""
-    from cartwheel.session import fresh_storage_path
-    from cartwheel.sources.ingest import write_replacing
     path = fresh_storage_path(spark, "snapshots", "type_counts_7d")
     actions = _actions(spark, data_dir)
     for cutoff in ("2016-04-11", "2016-04-16", "2016-04-11"):
         block = volume.type_counts(actions, "user", cutoff, 7).withColumn("cutoff", F.lit(cutoff).cast("date"))
-        write_replacing(block, path, ["cutoff"])
+        ingest.write_replacing(block, path, ["cutoff"])
     stored = spark.read.parquet(path)
     return stored.select(F.col("cutoff").cast("date").alias("cutoff"), "user_id",
                          *[f"n_{n}" for n in config.ACTION_TYPES.values()])

@@ -76,38 +76,31 @@ def test_stream_dedup_equals_distinct(spark, sf001):
     assert_same_rows(tasks.streaming_dedup_events(spark, sf001), tables.actions(spark, sf001).distinct().toPandas())
 
 
-def test_stream_restart_counts_once(spark):
-    """Two files arrive in two runs of the same query; the second run must not recount the first."""
-    root = tempfile.mkdtemp(prefix="stream-restart-")
-    source, sink, checkpoint = f"{root}/in", f"{root}/sink", f"{root}/checkpoint"
+def _two_deliveries():
+    """Made-up events; the later delivery repeats one of the first and also holds an older one."""
     t = dt.datetime(2016, 4, 1, 10, 0, 0)
-    first = [(1, 10, t, None, 1, 8, 100, t), (1, 10, t, None, 1, 8, 100, t)]
-    second = [(1, 11, t + dt.timedelta(hours=1), None, 6, 8, 100, t + dt.timedelta(hours=1))]
-    spark.createDataFrame(first, ACTIONS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-    def plan():
-        return streams.streaming_user_day_counts(streams.read_action_stream(spark, source))
-
-    streams.run_update_stream(plan(), sink, checkpoint, "restart_part1")
-    spark.createDataFrame(second, ACTIONS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
-    streams.run_update_stream(plan(), sink, checkpoint, "restart_part2")
-    streams.run_update_stream(plan(), sink, checkpoint, "restart_part3")
-    row = streams.current_values(spark, sink, ["user_id", "date"], ["n_browse", "n_click"]).first()
-    assert (row.n_browse, row.n_click) == (2, 1)
-
-
-def test_hourly_clicks_drop_late_rows(spark):
-    t = dt.datetime(2016, 4, 1, 10, 15, 0)
-    rows = [(1, 10, t, 14, 6, 8, 100, t + dt.timedelta(minutes=1)),
-            (2, 10, t, 14, 6, 8, 100, t + dt.timedelta(hours=30)),
-            (3, 10, t, None, 6, 8, 100, t)]
-    source = tempfile.mkdtemp(prefix="late-") + "/in"
-    spark.createDataFrame(rows, ACTIONS_SCHEMA).coalesce(1).write.parquet(source)
-    sink = tempfile.mkdtemp(prefix="late-sink-")
-    plan = streams.streaming_hourly_module_clicks(streams.read_action_stream(spark, source))
-    streams.run_update_stream(plan, f"{sink}/out", f"{sink}/cp", "late_rows")
-    got = {r.model_id: r.clicks for r in streams.current_values(spark, f"{sink}/out", ["window_start", "model_id"],
-                                                                 ["clicks"]).collect()}
-    assert got == {14: 1, None: 1}
+    hour = dt.timedelta(hours=1)
+    first = [(1, 10, t, None, 1, 8, 100, t), (1, 10, t, None, 1, 8, 100, t), (1, 10, t, None, 2, 8, 100, t),
+             (1, 11, t, 14, 6, 8, 100, t), (1, 11, t, 14, 6, 8, 100, t + 30 * hour), (2, 12, t, None, 2, 8, 100, t)]
+    second = [(1, 10, t, None, 1, 8, 100, t), (1, 11, t - 300 * hour, 14, 6, 8, 100, t - 300 * hour),
+              (2, 12, t + 24 * hour, None, 4, 8, 100, t + 24 * hour), (3, 13, t + 90 * hour, None, 1, 8, 100, t + 90 * hour)]
+    return first, second
+
+
+@pytest.mark.parametrize("name", ["user_day_counts", "hourly_module_clicks", "dedup_events", "abandoned_carts"])
+def test_stopped_stream_goes_on(spark, name):
+    """A table of part files that grows between two runs gives what one run over all of it gives."""
+    job = getattr(tasks, f"streaming_{name}")
+    grown, whole = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-")
+    for rows in _two_deliveries():
+        for folder in (grown, whole):
+            spark.createDataFrame(rows, ACTIONS_SCHEMA).repartition(2).write.mode("append").parquet(f"{folder}/actions.parquet")
+        after = job(spark, grown).toPandas()
+    assert_same_rows(job(spark, grown), after)
+    assert_same_rows(job(spark, whole), after)
+    first, second = _two_deliveries()
+    expected = {"user_day_counts": 5, "hourly_module_clicks": 2, "dedup_events": len({*first, *second}), "abandoned_carts": 1}
+    assert len(after) == expected[name]
 
 
 def test_action_lines_parse_and_quarantine(spark):
@@ -134,11 +127,39 @@ def test_action_lines_parse_and_quarantine(spark):
 def test_action_load_is_idempotent(spark, sf001):
     root = tempfile.mkdtemp(prefix="load-")
     lines = tables.action_csv_lines(spark, sf001)
-    ingest.load_action_files(lines, f"{root}/log", f"{root}/q")
-    first = spark.read.parquet(f"{root}/log").count()
-    ingest.load_action_files(lines.where(F.col("file_name").contains("resend")), f"{root}/log", f"{root}/q")
-    ingest.load_action_files(lines, f"{root}/log", f"{root}/q")
-    assert spark.read.parquet(f"{root}/log").count() == first == ingest.valid_action_lines(lines).count()
+    ingest.load_action_files(lines, root)
+    before = ingest.delivered_rows(spark, root)
+    first = before.count()
+    ingest.load_action_files(lines.where(F.col("file_name").contains("resend")), root)
+    ingest.load_action_files(lines, root)
+    assert ingest.delivered_rows(spark, root).count() == first == ingest.valid_action_lines(lines).count()
+    assert before.count() == first
+
+
+def test_corrected_delivery_replaces_the_old_one(spark):
+    """Made-up deliveries: a line moves to another date and a rejected line is mended."""
+    root = tempfile.mkdtemp(prefix="load-")
+    head = ("f.csv", 1, "user_id,sku_id,time,model_id,type,cate,brand")
+    for lines in ([head, ("f.csv", 2, "1,2,2016-04-01 10:00:00,,1,8,5"), ("f.csv", 3, "1,2,never,,1,8,5")],
+                  [head, ("f.csv", 2, "1,2,2016-04-02 10:00:00,,1,8,5"), ("f.csv", 3, "1,2,2016-04-02 11:00:00,,1,8,5")]):
+        ingest.load_action_files(spark.createDataFrame(lines, tables.ACTION_LINES_SCHEMA), root)
+    log = ingest.delivered_rows(spark, root).orderBy("line_no").collect()
+    assert [(r.line_no, str(r.date)) for r in log] == [(2, "2016-04-02"), (3, "2016-04-02")]
+    assert ingest.delivered_rows(spark, root, "quarantine").count() == 0
+
+
+def test_results_stay_when_the_job_runs_again(spark, sf001):
+    first = tasks.clean_shoppers(spark, sf001)
+    rows = first.count()
+    tasks.clean_shoppers(spark, sf001)
+    assert first.count() == rows
+
+
+def test_log_is_sorted_by_time_within_each_date(spark, sf001):
+    log = tasks.consolidate_action_log(spark, sf001)
+    files = sorted({f for f in log.inputFiles() if "date=2016-04-05" in f})
+    times = [r.time for f in files for r in spark.read.parquet(f).select("time").toLocalIterator()]
+    assert times and times == sorted(times)
 
 
 def test_consolidated_log_row_count(spark, sf001):
