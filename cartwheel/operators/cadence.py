@@ -110,11 +110,11 @@ def active_days_by_type(actions: DataFrame, grain: str, cutoff, days: int = 7) -
 PYRAMID_WIDTHS = (2, 3, 7, 14, 28)
 
 
-def active_day_pyramid(actions: DataFrame, grain: str, cutoff, widths=PYRAMID_WIDTHS) -> DataFrame:
+def active_day_pyramid(actions: DataFrame, grain: str, cutoff, widths=PYRAMID_WIDTHS, window=feature_window) -> DataFrame:
     """Long format (key, type, width, bucket, active_days): distinct active calendar dates per
-    type in each bucket floor(cday / width) over F, for keys with a browse event in F."""
+    type in each bucket floor(cday / width) over the window, for keys with a browse event in it."""
     keys = grain_keys(grain)
-    start, end = feature_window(cutoff)
+    start, end = window(cutoff)
     daily = (events_in(actions, start, end, *keys, "type", "time")
              .select(*keys, "type", calendar_days(cutoff).alias("cday")).distinct())
     browsers = daily.where(is_type(config.BROWSE)).select(*keys).distinct()

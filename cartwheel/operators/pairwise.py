@@ -74,13 +74,13 @@ def pair_share(actions: DataFrame, cutoff) -> DataFrame:
                     safe_ratio(F.col("p"), F.col("i")).alias("of_item")))
 
 
-def click_to_purchase_hours(actions: DataFrame, grain: str, cutoff) -> DataFrame:
-    """Per pair with a click and a purchase in the history, floor(hours from the first click to
+def click_to_purchase_hours(actions: DataFrame, grain: str, cutoff, window=history) -> DataFrame:
+    """Per pair with a click and a purchase in the history (or another window that ends at the cutoff), floor(hours from the first click to
     the last purchase) + 1 (zero or negative when the purchase came first); min and max per key."""
     if grain not in ("user", "item"):
         raise ValueError("click_to_purchase_hours summarises pairs per user or per item")
     key = grain_keys(grain)[0]
-    start, end = history(cutoff)
+    start, end = window(cutoff)
     pairs = (events_in(actions, start, end, "user_id", "sku_id", "type", "time")
              .where(F.col("type").isin(config.CLICK, config.BUY))
              .groupBy("user_id", "sku_id").agg(

@@ -229,10 +229,11 @@ def catalogue_share(actions: DataFrame, catalogue_items: DataFrame, cutoff, days
     return out
 
 
-def category_counts(actions: DataFrame, grain: str, cutoff, categories=config.CATEGORIES) -> DataFrame:
-    """Events of any type per category over the history; categories outside the list are ignored."""
+def category_counts(actions: DataFrame, grain: str, cutoff, categories=config.CATEGORIES, window=history) -> DataFrame:
+    """Events of any type per category over the history, or another window that ends at the cutoff; categories
+    outside the list are ignored."""
     keys = grain_keys(grain)
-    start, end = history(cutoff)
+    start, end = window(cutoff)
     return (events_in(actions, start, end, *keys, "cate").groupBy(*keys)
             .agg(*[count_where(F.col("cate") == F.lit(c)).alias(f"cate_{c}") for c in categories]))
 

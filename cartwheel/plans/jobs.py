@@ -81,9 +81,6 @@ class PairModelRun:
     def scoring_scores(self) -> DataFrame:
         if self._scores is None:
             matrix = self._matrix(self.scoring_cutoff, False)
-            for c in self.features:
-                if c not in matrix.columns:
-                    matrix = matrix.withColumn(c, F.lit(0.0))
             self._scores = learning.score(self.model, matrix, PAIR_KEYS).checkpoint(eager=True)
         return self._scores
 
@@ -137,11 +134,7 @@ class UserModelRun:
 
     def scoring_scores(self) -> DataFrame:
         if self._scores is None:
-            matrix = self._matrix(self.scoring_cutoff, False)
-            features = set(self.feature_sets()[2])
-            for c in sorted(features - set(matrix.columns)):
-                matrix = matrix.withColumn(c, F.lit(0.0))
-            matrix = matrix.checkpoint(eager=True)
+            matrix = self._matrix(self.scoring_cutoff, False).checkpoint(eager=True)
             parts = [learning.score(self.model(k), matrix, USER_KEYS).select("user_id", F.lit(k).alias("model"), "score")
                      for k in (0, 1, 2)]
             self._scores = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint(eager=True)

@@ -10,14 +10,12 @@ Missing values become 0 after assembly.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import config
 from cartwheel.functions.aggregates import count_where, is_type, ratio_or_zero, safe_ratio, type_counts_exprs
-from cartwheel.functions.timecols import age_days, date_lit, days_before, feature_window, history, last_days, ts_lit
+from cartwheel.functions.timecols import age_days, date_lit, days_before, feature_window, floor_hours, history, last_days, ts_lit
 from cartwheel.operators import cadence, dimensions, pairwise, profile, volume
 from cartwheel.operators.events import events_in, grain_keys
 from cartwheel.plans import candidates as cand
@@ -126,8 +124,10 @@ def multi_active_ages(actions: DataFrame, grain: str, cutoff, lookbacks=N) -> Da
         boundary = ts_lit(days_before(cutoff, n))
         in_last = (F.col("age") < n) | ((F.col("age") == n) & (F.col("newest") == boundary))
         exprs += [count_where(in_last & is_type(c)).alias(f"days_{name}_{n}d") for c, name in TYPES.items()]
-        exprs += [F.count_distinct(F.when(is_type(c), F.floor(F.col("age") / F.lit(n)))).alias(f"buckets_{name}_w{n}")
-                  for c, name in TYPES.items()]
+        # the feature window has at most 33 buckets, so their set fits the bits of a bigint
+        bucket = F.floor(F.col("age") / F.lit(n)).cast("int")
+        exprs += [F.coalesce(F.bit_count(F.bit_or(F.when(is_type(c), F.call_function("shiftleft", F.lit(1).cast("bigint"), bucket)))),
+                             F.lit(0)).cast("bigint").alias(f"buckets_{name}_w{n}") for c, name in TYPES.items()]
     return ages.groupBy(*keys).agg(*exprs)
 
 
@@ -156,12 +156,17 @@ def multi_catalogue_share(actions: DataFrame, catalogue: DataFrame, cutoff, look
     return flagged.groupBy("user_id").agg(*aggs).select("*", *ratios)
 
 
-def multi_lagged_buckets(actions: DataFrame, cutoff, widths=N) -> DataFrame:
-    blocks = []
+def multi_lagged_buckets(actions: DataFrame, cutoff, widths=N, n_buckets: int = config.NEWEST_BUCKETS) -> DataFrame:
+    """lagged_bucket_counts for several widths in one aggregation."""
+    start, end = feature_window(cutoff)
+    events = events_in(actions, start, end, "user_id", "type", "time").select("user_id", "type", age_days(cutoff).alias("age"))
+    exprs = []
     for w in widths:
-        b = cadence.lagged_bucket_counts(actions, "user", cutoff, w)
-        blocks.append(b.select("user_id", *[F.col(c).alias(f"{c}_w{w}") for c in b.columns if c != "user_id"]))
-    return reduce(lambda a, b: a.join(b, "user_id", "full"), blocks)
+        for k in range(n_buckets):
+            inside = F.floor(F.col("age") / F.lit(w)) == k
+            exprs += [F.when(count_where(inside) > 0, count_where(inside & is_type(c))).alias(f"b{k}_{name}_w{w}")
+                      for c, name in TYPES.items()]
+    return events.groupBy("user_id").agg(*exprs)
 
 
 def multi_pre_purchase(actions: DataFrame, cutoff, lookbacks=N) -> DataFrame:
@@ -212,11 +217,20 @@ def multi_category_breadth(actions: DataFrame, cutoff, lookbacks=N) -> DataFrame
 
 
 def multi_type_intensity(actions: DataFrame, cutoff, lookbacks=N) -> DataFrame:
-    blocks = []
+    """type_intensity for several look-backs in one aggregation; NULL where the user had no event in a look-back."""
+    start, end = last_days(cutoff, max(lookbacks))
+    aggs, cols = [], []
     for n in lookbacks:
-        b = cadence.type_intensity(actions, "user", *last_days(cutoff, n))
-        blocks.append(b.select("user_id", *[F.col(c).alias(f"{c}_{n}d") for c in b.columns if c != "user_id"]))
-    return reduce(lambda a, b: a.join(b, "user_id", "full"), blocks)
+        aggs.append(count_where(_recent(cutoff, n)).alias(f"_events_{n}d"))
+        active = F.col(f"_events_{n}d") > 0
+        for c, name in TYPES.items():
+            chosen, at = _recent(cutoff, n) & is_type(c), f"{name}_{n}d"
+            aggs += [F.min(F.when(chosen, F.col("time"))).alias(f"_first_{at}"), F.max(F.when(chosen, F.col("time"))).alias(f"_last_{at}"),
+                     count_where(chosen).alias(f"_count_{at}")]
+            span = F.coalesce(floor_hours(F.col(f"_first_{at}"), F.col(f"_last_{at}")) + 1, F.lit(0)).cast("bigint")
+            cols += [F.when(active, span).alias(f"span_{at}"), F.when(active, F.col(f"_count_{at}")).alias(f"count_{at}"),
+                     F.when(active, ratio_or_zero(F.col(f"_count_{at}"), span)).alias(f"rate_{at}")]
+    return events_in(actions, start, end, "user_id", "type", "time").groupBy("user_id").agg(*aggs).select("user_id", *cols)
 
 
 # Blocks per grain ---------------------------------------------------------------------------
@@ -282,11 +296,6 @@ def item_blocks(actions, products, comments, cutoff) -> list[tuple[str, DataFram
 
 def pair_blocks(actions, cutoff) -> list[tuple[str, DataFrame]]:
     h = history(cutoff)
-    flags = []
-    for n in N:
-        b = volume.type_presence(actions, "pair", cutoff, n)
-        flags.append(b.select("user_id", "sku_id", *[F.col(c).alias(f"{c}_{n}d") for c in b.columns
-                                                    if c not in ("user_id", "sku_id")]))
     return [
         ("intensity", cadence.type_intensity(actions, "pair", *h)),
         ("recency", cadence.recency_by_type(actions, "pair", cutoff)),
@@ -295,7 +304,7 @@ def pair_blocks(actions, cutoff) -> list[tuple[str, DataFrame]]:
         ("buyhist", cadence.purchase_histogram(actions, "pair", cutoff)),
         ("decay", cadence.event_decay_score(actions, "pair", cutoff).drop("cate", "brand")),
         ("fshare", pairwise.pair_share(actions, cutoff)),
-        ("flags", reduce(lambda a, b: a.join(b, ["user_id", "sku_id"], "full"), flags)),
+        ("flags", volume.type_flags(actions, "pair", cutoff, N)),
         ("modules", multi_click_modules(actions, "pair", cutoff)),
         ("latest", multi_latest_buckets(actions, "pair", cutoff)),
         ("ages", multi_active_ages(actions, "pair", cutoff).select(
@@ -321,11 +330,12 @@ def user_model_blocks(actions, shoppers, products, cutoff) -> dict[int, list[tup
         ("recency", cadence.recency_by_type(actions, "user", cutoff)),
         ("lastday", pairwise.last_day_counts(actions, "user", cutoff)),
         ("profile", profile.user_profile(actions, products, shoppers, cutoff)),
-        ("cate", volume.category_counts(actions, "user", cutoff)),
+        ("cate", volume.category_counts(actions, "user", cutoff, window=feature_window)),
         ("pyramid", cadence.active_day_pyramid_wide(actions, "user", cutoff)),
         ("buyhist", cadence.purchase_histogram(actions, "user", cutoff)),
-        ("c2p", pairwise.click_to_purchase_hours(actions, "user", cutoff)),
+        ("c2p", pairwise.click_to_purchase_hours(actions, "user", cutoff, window=feature_window)),
         ("counts", multi_type_counts(actions, "user", cutoff)),
+        ("distinct_all", volume.distinct_counterparts(actions, "user", cutoff, (h[1] - h[0]).days)),
         ("distinct", multi_distinct_counterparts(actions, "user", cutoff)),
         ("cartfollow", multi_cart_follow(actions, "user", cutoff)),
         ("modules", multi_click_modules(actions, "user", cutoff)),

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import config
-from cartwheel.functions.timecols import history
-from cartwheel.operators import cadence, dimensions, events, pairwise, profile, quality, scaling, volume
+from cartwheel.functions.timecols import days_before, history
+from cartwheel.operators import audience, cadence, dimensions, events, pairwise, profile, quality, rollup, scaling, volume
 from cartwheel.plans import candidates, ranking
-from cartwheel.session import fresh_storage_path, storage_path, table_version
+from cartwheel.session import fresh_storage_path, path_exists, storage_path, table_version
 from cartwheel.sources import ingest, tables
 from cartwheel.streaming import streams
 
@@ -530,6 +530,23 @@ def consolidate_action_log(spark, data_dir):
     return _written(ordered, "consolidated_log", "date")
 
 
+def daily_activity_rollup(spark, data_dir):
+    """The daily roll-up of the log with the delivered files added.
+
+    The roll-up of the log is written once, partitioned by date. A delivery only rebuilds the dates it has
+    events of; the others are read as they are."""
+    log_version = table_version(spark, f"{data_dir}/actions.parquet")
+    base_path = lasting_path(spark, data_dir, f"daily_rollup/{log_version}")
+    if not path_exists(spark, f"{base_path}/_SUCCESS"):
+        first = rollup.daily_rollup(_actions(spark, data_dir))
+        first.repartition("date", "user_id").write.mode("overwrite").partitionBy("date").parquet(base_path)
+    delivered = _written(rollup.daily_rollup(ingest_action_files(spark, data_dir).drop("date")), "delivered_rollup")
+    base = spark.read.schema(delivered.schema).parquet(base_path).select(*delivered.columns)
+    dates = delivered.select("date").distinct()
+    rebuilt = _written(rollup.add_to_rollup(base.join(dates, "date", "left_semi"), delivered), "daily_rollup", "date")
+    return base.join(dates, "date", "left_anti").select(*rebuilt.columns).unionByName(rebuilt)
+
+
 # Streams ----------------------------------------------------------------------------------
 
 def _run_stream(spark, data_dir, name, write):
@@ -589,14 +606,21 @@ def _model_inputs(spark, data_dir):
 _RUNS: dict[tuple[str, ...], tuple[object, str]] = {}
 
 
-def _run(spark, data_dir, kind):
+def _prepared_inputs(spark, data_dir):
+    """The tables that the models read: shoppers and products are written with one row per key first."""
+    inputs = _model_inputs(spark, data_dir)
+    return {**inputs, "shoppers": _written(dimensions.dedup_shoppers(inputs["shoppers"]), "prepared_shoppers"),
+            "products": _written(dimensions.dedup_products(inputs["products"]), "prepared_products")}
+
+
+def _run(spark, data_dir, kind, train_cutoff=config.TRAIN_CUTOFF, scoring_cutoff=config.SCORING_CUTOFF):
     from cartwheel.plans import jobs
     versions = [table_version(spark, f"{data_dir}/{name}.parquet") for name in _MODEL_TABLES]
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, *versions)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind, str(train_cutoff), *versions)
     if key not in _RUNS:
         store = fresh_storage_path(spark, "models", kind)
         cls = jobs.PairModelRun if kind == "pair" else jobs.UserModelRun
-        _RUNS[key] = (cls(spark, _model_inputs(spark, data_dir), store), store)
+        _RUNS[key] = (cls(spark, _prepared_inputs(spark, data_dir), store, train_cutoff, scoring_cutoff), store)
     return _RUNS[key]
 
 
@@ -670,26 +694,46 @@ def user_model_jobs(spark, data_dir):
     return jobs.user_jobs(run, store)
 
 
-def purchase_intent_submission(spark, data_dir):
-    """Preparation, pair model, user models and merge, end to end at the scoring cutoff."""
+def _submission(spark, data_dir, *cutoffs):
+    """Score with the pair model and the user models, and merge the scores to one item per targeted user."""
     from cartwheel.plans import jobs
     store = fresh_storage_path(spark, "submission")
-    inputs = _model_inputs(spark, data_dir)
-    prepared = {
-        "clean_shoppers": dimensions.clean_shoppers(inputs["shoppers"]),
-        "catalogue_actions": dimensions.catalogue_actions(inputs["actions"], inputs["products"], inputs["shoppers"]),
-        "products": dimensions.dedup_products(inputs["products"]),
-    }
-    for name, frame in prepared.items():
-        writer = frame.write.mode("overwrite")
-        if name == "catalogue_actions":
-            writer = writer.partitionBy("date")
-        writer.parquet(f"{store}/prepared/{name}")
-    pair_run, _ = _pair_run(spark, data_dir)
+    pair_run, _ = _run(spark, data_dir, "pair", *cutoffs)
     best = jobs.pair_job(pair_run, f"{store}/pair")
-    user_run, _ = _user_run(spark, data_dir)
-    user_scores = jobs.user_jobs(user_run, f"{store}/user")
-    return jobs.submission(best, user_scores, store)
+    user_run, _ = _run(spark, data_dir, "user", *cutoffs)
+    return jobs.submission(best, jobs.user_jobs(user_run, f"{store}/user"), store)
+
+
+def purchase_intent_submission(spark, data_dir):
+    """Preparation, pair model, user models and merge, end to end at the scoring cutoff."""
+    return _submission(spark, data_dir)
+
+
+def backtest_submission(spark, data_dir):
+    """The submission of five days earlier, with marks for users who bought and items that were right."""
+    actions = _actions(spark, data_dir)
+    result = _submission(spark, data_dir, days_before(E, config.LABEL_DAYS), E)
+    users, pairs = candidates.user_labels(actions, E), candidates.pair_labels(actions, E)
+    _written(ranking.weighted_f_score(result, users, pairs), "backtest_report")
+    buyers = users.select("user_id").distinct().withColumn("label", F.lit(1))
+    bought = pairs.select("user_id", "sku_id").distinct().withColumn("pred", F.lit(1))
+    return (result.join(buyers, "user_id", "left").join(bought, ["user_id", "sku_id"], "left")
+            .select("user_id", "sku_id", F.coalesce("label", F.lit(0)).alias("label"), F.coalesce("pred", F.lit(0)).alias("pred")))
+
+
+def user_model_scores_at_training_cutoff(spark, data_dir):
+    """Scores of the user models trained five days earlier, beside what the users then did."""
+    run, _ = _run(spark, data_dir, "user", days_before(E, config.LABEL_DAYS), E)
+    buyers = candidates.user_labels(_actions(spark, data_dir), E).select("user_id").distinct().withColumn("label", F.lit(1))
+    return run.scoring_scores().join(buyers, "user_id", "left").select(
+        "user_id", "model", F.coalesce("label", F.lit(0)).alias("label"), "score")
+
+
+def pair_matrix_columns(spark, data_dir):
+    """Name, type and place of every column of the pair training matrix."""
+    run, _ = _pair_run(spark, data_dir)
+    rows = [(place, name, kind) for place, (name, kind) in enumerate(run.training_rows.drop("holdout").dtypes, start=1)]
+    return spark.createDataFrame(rows, "place int, name string, type string")
 
 
 def feature_snapshot_store(spark, data_dir):
@@ -769,3 +813,31 @@ def last_day_counts_item(spark, data_dir):
 
 def lagged_bucket_counts_item(spark, data_dir):
     return cadence.lagged_bucket_counts(_actions(spark, data_dir), "item", E, 3)
+
+
+def last_day_counts_pair(spark, data_dir):
+    return pairwise.last_day_counts(_actions(spark, data_dir), "pair", E)
+
+
+def active_day_pyramid_item(spark, data_dir):
+    return cadence.active_day_pyramid(_actions(spark, data_dir), "item", E, window=history)
+
+
+def active_day_pyramid_pair(spark, data_dir):
+    return cadence.active_day_pyramid(_actions(spark, data_dir), "pair", E)
+
+
+def type_counts_multi_window_user(spark, data_dir):
+    """Type counts over all look-backs of the models, in one row per user."""
+    from cartwheel.plans import matrices
+    return matrices.multi_type_counts(_actions(spark, data_dir), "user", E).fillna(0)
+
+
+# Visits and related items -------------------------------------------------------------------
+
+def user_sessions(spark, data_dir):
+    return audience.user_sessions(_actions(spark, data_dir))
+
+
+def related_items(spark, data_dir):
+    return audience.related_items(_actions(spark, data_dir), tables.products(spark, data_dir), E)
