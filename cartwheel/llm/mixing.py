@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from cartwheel.llm.frames import read_table, stored
 
@@ -17,7 +18,7 @@ EXPONENT = 0.7  # default weight of a source: its number of documents to this po
 LARGEST_MEAN = 8.0  # larger means are drawn as sums of independent draws
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def poisson_steps(mean: pd.Series) -> pd.Series:
     """P(count <= k) for k = 0, 1, ... up to where the rest is below double precision."""
     counts = np.arange(1, 64)
