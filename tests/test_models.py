@@ -4,11 +4,13 @@ loss curve is the usual mean log loss per round, and importances are a ranking s
 from __future__ import annotations
 
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.plans import jobs, learning
+from cartwheel.plans import candidates, jobs, learning
+from cartwheel.sources import tables
 
 PARAMS = dict(maxIter=12, maxDepth=3, subsamplingRate=0.8, featureSubsetStrategy="0.8", stepSize=0.3,
               minInstancesPerNode=5)
@@ -50,3 +52,18 @@ def test_importance_ranking(spark, model):
     assert [r["rank"] for r in rows] == [1, 2, 3]
     assert rows[0].feature == "signal"
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
+
+
+def test_user_models_rank_buyers_first(spark, sf001):
+    """Few rounds on real features: every candidate gets a score from each model, and buyers rank above chance."""
+    inputs = {name: tables.read_table(spark, sf001, name) for name in ("actions", "shoppers", "products")}
+    run = jobs.UserModelRun(spark, inputs, tempfile.mkdtemp(prefix="models-"), "2016-04-06", "2016-04-11", params=PARAMS)
+    scores = run.scoring_scores()
+    users = candidates.user_candidates(inputs["actions"], "2016-04-11")
+    assert scores.count() == 3 * users.count() == scores.select("user_id", "model").distinct().count()
+    labelled = candidates.labelled(scores, candidates.user_labels(inputs["actions"], "2016-04-11"), ["user_id"])
+    buyers = labelled.where("label = 1 AND model = 0").count()
+    fitted = jobs.area_under_roc(learning.score(run.model(2), run.training_rows, ["user_id"], ["label"]))
+    assert fitted is None or fitted > 0.5
+    if buyers >= 50:
+        assert all(jobs.area_under_roc(labelled.where(F.col("model") == k)) > 0.5 for k in (0, 1, 2))

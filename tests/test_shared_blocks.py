@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from cartwheel.functions.timecols import last_days
 from cartwheel.operators import cadence, pairwise, volume
 from cartwheel.plans import matrices
 from cartwheel.sources import tables
@@ -131,3 +132,28 @@ def test_pre_purchase(odd, pre_purchase_all, n):
     picked = picked[picked[[f"{c}_{n}d" for c in cols]].notna().any(axis=1)].reset_index(drop=True)
     picked.columns = ["user_id", *cols]
     assert_same_rows(single, picked)
+
+
+@pytest.mark.parametrize("width", [1, 3, 28])
+def test_lagged_buckets(odd, width):
+    actions, _ = odd
+    single = cadence.lagged_bucket_counts(actions, "user", E, width)
+    cols = [c for c in single.columns if c != "user_id"]
+    _same(matrices.multi_lagged_buckets(actions, E), single, ["user_id"],
+          {c: f"{c}_w{width}" for c in cols}, _any_not_null([f"{c}_w{width}" for c in cols]))
+
+
+@pytest.mark.parametrize("n", [2, 14])
+def test_type_intensity(odd, n):
+    actions, _ = odd
+    single = cadence.type_intensity(actions, "user", *last_days(E, n))
+    cols = [c for c in single.columns if c != "user_id"]
+    _same(matrices.multi_type_intensity(actions, E), single, ["user_id"],
+          {c: f"{c}_{n}d" for c in cols}, _any_not_null([f"{c}_{n}d" for c in cols]))
+
+
+def test_no_block_copies_rows_for_distinct_counts(odd):
+    """Counting many distinct things at once must not expand every event once per count."""
+    actions, _ = odd
+    for block in (matrices.multi_active_ages(actions, "pair", E), matrices.multi_distinct_counterparts(actions, "user", E)):
+        assert "Expand" not in block._jdf.queryExecution().executedPlan().toString()
