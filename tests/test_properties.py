@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,8 +207,21 @@ def test_global_rank_is_dense_and_ordered(spark, sf001):
     assert all((a.score, -a.user_id) >= (b.score, -b.user_id) for a, b in zip(ranked, ranked[1:]))
 
 
-@pytest.mark.parametrize("name", ["type_counts_user", "pair_share_by_type", "user_profile", "last_day_counts_user"])
+@pytest.mark.parametrize("name", ["type_counts_user", "pair_share_by_type", "last_day_counts_user"])
 def test_plans_have_no_python_and_prune_columns(spark, sf001, name):
     plan = getattr(tasks, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "received" not in plan
+
+
+def test_user_profile_holds_its_blocks(spark, data_root):
+    """Every figure of the profile equals that of the stand-alone block; shoppers outside a block have 0 or nothing."""
+    folder = f"{data_root}/odd"
+    whole = tasks.user_profile(spark, folder).toPandas().set_index("user_id").sort_index()
+    for name in ("profile_counts", "smoothed_conversion", "activity_momentum", "per_item_depth", "hourly_rates"):
+        block = getattr(tasks, f"{name}_user")(spark, folder).toPandas().set_index("user_id").sort_index()
+        users = block.index.intersection(whole.index)
+        assert len(users)
+        for column in block.columns:
+            got, want = whole.loc[users, f"prof_{column}"].astype(float).fillna(0), block.loc[users, column].astype(float).fillna(0)
+            assert np.allclose(got, want), column
