@@ -14,12 +14,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm.frames import plain_word_hashes, read_table, shingle_hashes, stored
+from cartwheel.llm.frames import HashFilter, plain_word_hashes, read_table, shingle_hashes, stored
 
 SEED_WORDS = 3
 STRETCH = 6  # of so many seeds in a row ...
 RAREST = 3  # ... the rarest are used
-FILTER_BITS = 1 << 23  # size of the table that tells documents without a seed; fixed, whatever the items
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SCORE = 0.5  # share of the score that a full copy of the item has
 
@@ -36,32 +35,14 @@ def item_seeds(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInPandas(cut, "item_id long, seed long, place int")
 
 
-def _slot(seeds: np.ndarray) -> np.ndarray:
-    return (seeds.astype(np.uint64) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-
-
-def seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit for the low bits of every seed, packed to ``FILTER_BITS`` / 8 bytes."""
-    def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.zeros(FILTER_BITS, bool)
-        for batch in batches:
-            bits[_slot(batch["seed"].to_numpy())] = True
-        yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
-
-    packed = np.zeros(FILTER_BITS // 8, np.uint8)
-    for (part,) in seeds.select("seed").coalesce(8).mapInPandas(gather, "bits binary").toLocalIterator():
-        packed |= np.frombuffer(part, np.uint8)
-    return packed
-
-
 def count_seeds(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """(seed, occurrences) in all documents; a seed that never occurs is missing."""
-    shared = docs.sparkSession.sparkContext.broadcast(seed_filter(seeds))
+    known = HashFilter(seeds.select("seed"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.unpackbits(shared.value).astype(bool)
+        likely = known.tester()
         for batch in batches:
-            found = [grams[bits[_slot(grams)]] for grams in (shingle_hashes(plain_word_hashes(t), SEED_WORDS) for t in batch["text"])]
+            found = [grams[likely(grams)] for grams in (shingle_hashes(plain_word_hashes(t), SEED_WORDS) for t in batch["text"])]
             seed, times = np.unique(np.concatenate(found), return_counts=True)
             yield pd.DataFrame({"seed": seed.astype(np.int64), "times": times})
 
@@ -80,16 +61,16 @@ def rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def seeded_windows(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
     """(window_id, doc_id, start, words, seeds): stretches of documents with ``reach`` words around neighbouring seeds."""
-    shared = docs.sparkSession.sparkContext.broadcast(seed_filter(seeds))
+    known = HashFilter(seeds.select("seed"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = np.unpackbits(shared.value).astype(bool)
+        likely = known.tester()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = plain_word_hashes(text)
                 grams = shingle_hashes(words, SEED_WORDS)
-                places = np.flatnonzero(bits[_slot(grams)])
+                places = np.flatnonzero(likely(grams))
                 for near in np.split(places, np.flatnonzero(np.diff(places) > reach) + 1):
                     if near.size:
                         start = max(0, int(near[0]) - reach)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +59,35 @@ def plain_word_hashes(text: str | None) -> np.ndarray:
     """A 64-bit hash of each run of letters and digits, lower-cased; punctuation doesn't count."""
     words = PLAIN_WORD.findall((text or "").lower())
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+FILTER_BITS = 1 << 23
+
+
+class HashFilter:
+    """Tells quickly that a 64-bit hash is not in a column; some that are not in it pass too.
+
+    It takes ``FILTER_BITS`` / 8 bytes, whatever the column holds, so it can be sent to every task.
+    """
+
+    def __init__(self, hashes: DataFrame):
+        def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            bits = np.zeros(FILTER_BITS, bool)
+            for batch in batches:
+                bits[self._slots(batch["hash"].to_numpy())] = True
+            yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
+
+        packed = np.zeros(FILTER_BITS // 8, np.uint8)
+        column = hashes.select(F.col(hashes.columns[0]).alias("hash")).coalesce(8)
+        for (part,) in column.mapInPandas(gather, "bits binary").toLocalIterator():
+            packed |= np.frombuffer(part, np.uint8)
+        self.shared = hashes.sparkSession.sparkContext.broadcast(packed)
+
+    @staticmethod
+    def _slots(hashes: np.ndarray) -> np.ndarray:
+        return (hashes.astype(np.uint64) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+
+    def tester(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that marks the hashes that may be in the column; made once per task."""
+        bits = np.unpackbits(self.shared.value).astype(bool)
+        return lambda hashes: bits[self._slots(hashes)]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.frames import read_table, shingle_hashes, stored, word_hashes
+from cartwheel.llm.frames import HashFilter, read_table, shingle_hashes, stored, word_hashes
 
 COUNTERS = 1 << 21  # shingle frequencies are counted in a table of this fixed size
 SLICES = 32  # parts of that table that are summed apart
@@ -165,18 +165,22 @@ def _spanning_links(linked: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) ->
 
 def _shingles_of(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """(set_id, shingles) of the wanted sets (set_id, row_id), from their texts."""
+    known = HashFilter(wanted.select("row_id"))
+
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        likely = known.tester()
         for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [shingle_set(t, length).tobytes() for t in batch["text"]]})
+            some = batch[likely(batch["row_id"].to_numpy())]
+            yield pd.DataFrame({"row_id": some["row_id"], "shingles": [shingle_set(t, length).tobytes() for t in some["text"]]})
 
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "text").join(wanted, "row_id")
-    return texts.dropDuplicates(["row_id"]).select("set_id", "text").mapInPandas(build, "set_id long, shingles binary")
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("row_id"), "text")
+    return rows.mapInPandas(build, "row_id long, shingles binary").join(wanted, "row_id").dropDuplicates(["row_id"]).select("set_id", "shingles")
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFrame:
     """Links (a, b) between different sets that connect all sets similar enough, directly or through others."""
-    one = stored(sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("row_id").alias("row_id"), F.first("n_shingles").alias("size"), F.first("rare").alias("rare")), "distinct_sets")
+    one = sets.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("row_id").alias("row_id"), F.first("n_shingles").alias("size"), F.first("rare").alias("rare"))
     rows = one.select("set_id", "size", F.explode("rare").alias("shingle"))
     company = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
     # of the shingles that two similar sets share, neither ignores the rarest
@@ -192,7 +196,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, length: int, percent: int) ->
     pairs = rows.join(hubs, "shingle").where((F.col("set_id") != F.col("hub.set_id")) & near).select(
         F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct()
 
-    wanted = one.select("set_id", "row_id").join(rows.select("set_id").distinct(), "set_id")
+    wanted = stored(one.select("set_id", "row_id").join(rows.select("set_id").distinct(), "set_id"), "wanted")
     shingles = stored(_shingles_of(docs, wanted, length), "shingles")
     side = lambda end: shingles.select(F.col("set_id").alias(end), F.col("shingles").alias(f"shingles_{end}"))
     compared = stored(compare_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), percent), "compared")
