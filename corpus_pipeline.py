@@ -43,9 +43,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add shard and slot: eight shards of nearly equal bytes, equal texts together."""
-    text = F.coalesce("text", F.lit(""))
-    return sharding.assign_shards(docs, F.xxhash64(text), F.octet_length(text) + 1, ["doc_id"])
+    """Add shard and slot: eight shards of nearly equal bytes, equal texts together.
+
+    Rows are numbered and stored first, so that copies of a document, which mixing made, are told
+    apart and spread over their shard.
+    """
+    numbered = stored(_as_rows(docs).withColumn("number", F.monotonically_increasing_id()), "numbered")
+    text = F.coalesce("row.text", F.lit(""))
+    placed = sharding.assign_shards(numbered, F.xxhash64(text), F.octet_length(text) + 1, ["number"])
+    return placed.select(*[f"row.{c}" for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
 
 
 STAGES = [
