@@ -134,17 +134,17 @@ def distinct_counterparts(actions: DataFrame, grain: str, cutoff, days: int = 30
 
 
 def approx_distinct_counterparts(actions: DataFrame, grain: str, cutoff, days: int = 30,
-                                 rsd: float = 0.01) -> DataFrame:
-    """As distinct_counterparts, with HyperLogLog++ sketches merged map-side: one shuffle
-    of fixed-size sketches instead of a shuffle of distinct pairs. A type that never
-    occurs gives an exact 0."""
+                                 precision: int = 14) -> DataFrame:
+    """As distinct_counterparts, with HyperLogLog sketches merged map-side instead of a shuffle
+    of distinct pairs. A sketch of few values is small and exact; at most it has 2 ** ``precision``
+    registers, for an error of about 0.8%. A type that never occurs gives an exact 0."""
     if grain not in ("user", "item"):
         raise ValueError("approx_distinct_counterparts is defined for the user and item grains")
     key = grain_keys(grain)[0]
     other = "sku_id" if key == "user_id" else "user_id"
     start, end = last_days(cutoff, days)
-    exprs = [F.approx_count_distinct(F.when(is_type(code), F.col(other)), rsd).alias(f"d_{TYPES[code]}")
-             for code in COUNTERPART_TYPES]
+    exprs = [F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(is_type(code), F.col(other)), F.lit(precision))), F.lit(0))
+             .cast("bigint").alias(f"d_{TYPES[code]}") for code in COUNTERPART_TYPES]
     return (events_in(actions, start, end, key, other, "type")
             .where(F.col("type").isin(*COUNTERPART_TYPES)).groupBy(key).agg(*exprs))
 
