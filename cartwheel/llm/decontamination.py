@@ -1,62 +1,38 @@
 """Find passages of test items in training documents, also edited ones.
 
-Short word sequences of the items are counted in the whole corpus; from each stretch of an item the
-rarest serve as seeds. Documents that hold a seed are cut to windows around it, the windows meet the
-items of their seeds in a join, and a Smith-Waterman alignment of words scores each meeting.
+Every run of a few words of an item is a seed. Documents that hold a seed are cut to windows around it,
+the windows meet all items of their seeds in a join, and a Smith-Waterman alignment of words scores each
+meeting. Which seeds are rare doesn't matter: next to full copies of an item, those that an edited copy
+still has are the common ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.frames import HashFilter, plain_word_hashes, read_table, shingle_hashes, stored
 
 SEED_WORDS = 3
-STRETCH = 6  # of so many seeds in a row ...
-RAREST = 3  # ... the rarest are used
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SCORE = 0.5  # share of the score that a full copy of the item has
 
 
 def item_seeds(items: DataFrame) -> DataFrame:
-    """(item_id, seed, place) for every run of ``SEED_WORDS`` words; shorter items have none."""
+    """(item_id, seed) for every run of ``SEED_WORDS`` words; shorter items have none."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for item_id, text in zip(batch["item_id"], batch["text"], strict=True):
                 words = plain_word_hashes(text)
                 seeds = shingle_hashes(words, SEED_WORDS).astype(np.int64) if len(words) >= SEED_WORDS else []
-                yield pd.DataFrame({"item_id": item_id, "seed": seeds, "place": range(len(seeds))})
+                yield pd.DataFrame({"item_id": item_id, "seed": seeds})
 
-    return items.select("item_id", "text").mapInPandas(cut, "item_id long, seed long, place int")
-
-
-def count_seeds(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(seed, occurrences) in all documents; a seed that never occurs is missing."""
-    known = HashFilter(seeds.select("seed"))
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        likely = known.tester()
-        for batch in batches:
-            found = [grams[likely(grams)] for grams in (shingle_hashes(plain_word_hashes(t), SEED_WORDS) for t in batch["text"])]
-            seed, times = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame({"seed": seed.astype(np.int64), "times": times})
-
-    counts = docs.select("text").mapInPandas(count, "seed long, times long")
-    return counts.groupBy("seed").agg(F.sum("times").alias("occurrences"))
-
-
-def rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """(item_id, seed): from every stretch of an item the seeds that are rarest in the documents, among those that occur."""
-    seeds = stored(item_seeds(items), "item_seeds")
-    known = seeds.join(count_seeds(docs, seeds), "seed")
-    stretch = Window.partitionBy("item_id", F.floor(F.col("place") / STRETCH)).orderBy("occurrences", "place")
-    return stored(known.withColumn("rank", F.row_number().over(stretch)).where(F.col("rank") <= RAREST)
-                  .select("item_id", "seed").distinct(), "rare_seeds")
+    return items.select("item_id", "text").mapInPandas(cut, "item_id long, seed long").distinct()
 
 
 def seeded_windows(docs: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
@@ -97,11 +73,18 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def score_limit(item: np.ndarray, words: np.ndarray) -> int:
+    """A score that no alignment of the item in the text exceeds: words that the text lacks cost at least a mismatch or gap."""
+    total = np.append(0, np.cumsum(np.where(np.isin(item, words), MATCH, max(MISMATCH, GAP))))
+    return int((total - np.minimum.accumulate(total)).max())
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """(doc_id, item_id, score, last_word): test items that a document holds, with their best score and place.
 
-    A score of 1 is a full copy; case and punctuation don't count. Null and blank texts match nothing, nor do
-    items of fewer than ``SEED_WORDS`` words. Documents with an equal doc_id share their rows.
+    A score of 1 is a full copy; case and punctuation don't count. A copy is found if it keeps ``SEED_WORDS`` words
+    in a row somewhere. Null and blank texts match nothing, nor do items of fewer than ``SEED_WORDS`` words.
+    Documents with an equal doc_id share their rows.
     """
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -111,17 +94,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCO
         for batch in batches:
             rows = []
             for item, words in zip(batch["item"], batch["words"], strict=True):
-                wanted = np.frombuffer(item, np.uint64)
-                best, end = align(wanted, np.frombuffer(words, np.uint64))
-                rows.append((best / (MATCH * len(wanted)), end))
+                wanted, present = np.frombuffer(item, np.uint64), np.frombuffer(words, np.uint64)
+                full = MATCH * len(wanted)
+                best, end = align(wanted, present) if score_limit(wanted, present) / full >= least_score else (-1, 0)
+                rows.append((best / full, end))
             scores = pd.DataFrame(rows, columns=["score", "end"])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "item_id": batch["item_id"], "score": scores["score"],
                                 "last_word": batch["start"] + scores["end"]})
 
     words = stored(items.select("item_id", "text").mapInPandas(measure, "item_id long, item binary"), "item_words")
     longest = words.agg(F.max(F.octet_length("item"))).first()[0] or 0
-    seeds = rare_seeds(docs, items)
-    windows = seeded_windows(docs, seeds, reach=max(1, longest // 8))
+    seeds = stored(item_seeds(items), "item_seeds")
+    # an alignment that reaches the least score spans the item and as many added words as the rest of the score pays for
+    spread = 1 + MATCH * (1 - least_score) / -GAP
+    windows = seeded_windows(docs, seeds, reach=max(1, math.ceil(longest // 8 * spread)))
     meetings = (windows.select("window_id", F.explode("seeds").alias("seed")).join(seeds, "seed")
                 .select("window_id", "item_id").distinct())
     scored = meetings.join(words, "item_id").join(windows.drop("seeds"), "window_id").mapInPandas(

@@ -91,6 +91,27 @@ def test_edited_items_are_found(spark, odd_documents, no_documents):
     assert decontamination.find_leaks(frame, items.where("false")).count() == 0
 
 
+def test_edited_copies_are_found_beside_full_ones(spark):
+    """Made-up copies with every fifth or sixth word replaced, or with many words added, next to full copies."""
+    items = {i: [f"i{i}w{k}" for k in range(42)] for i in range(6)}
+    docs = []
+    for words in items.values():
+        docs += [words, words]
+        docs += [[w if k % step != shift else f"x{k}" for k, w in enumerate(words)] for step in (5, 6) for shift in range(step)]
+        docs.append([part for k, w in enumerate(words) for part in ([w] if k < 5 else ["added", w])])
+    frame = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(docs)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(frame, table).collect()}
+    assert got == {(i, i // (len(docs) // len(items))) for i in range(len(docs))}
+
+
+def test_no_alignment_exceeds_its_limit():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        item, words = rng.integers(0, 9, rng.integers(1, 12)), rng.integers(0, 9, rng.integers(1, 9))
+        assert decontamination.align(item, words)[0] <= decontamination.score_limit(item, words)
+
+
 def test_mixing_hits_its_shares_and_repeats_itself(spark):
     docs = spark.createDataFrame([(i, "text", "big" if i % 10 else None) for i in range(20_000)], "doc_id long, text string, source string")
     weights = spark.createDataFrame([("big", 1.0), (None, 3.0), ("absent", 5.0)], "source string, weight double")
