@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,6 +40,7 @@ BOILERPLATE_WORDS = {
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "login", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share", "sidebar", "signup",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+COMMENT_WORDS = {"comment", "comments"}  # readers' comments are often articles of their own
 
 REGION_COST = 20.0  # of labelling a block against the region it lies in
 NEIGHBOUR_TIE = 0.2  # of different labels for a block and the next one
@@ -48,12 +49,17 @@ SIBLING_TIE = 1.5  # the same for a block and the next one with its parent
 
 @dataclass
 class TextBlock:
-    """A run of text without a block-level tag inside; ``region`` is 1 in an article, -1 in boilerplate, else 0."""
+    """A run of text without a block-level tag inside; ``region`` is 1 in an article, -1 in boilerplate, else 0.
+
+    ``wrappers`` counts the regions around it that only a class word or a form makes boilerplate. They may
+    wrap a whole page, so an article inside can still be content.
+    """
 
     text: str
     link_chars: int
     parent: int
     region: int
+    wrappers: int = 0
 
     def leaning(self) -> float:
         """Positive for content: the cost of calling the block boilerplate; negative the other way round."""
@@ -65,7 +71,7 @@ class TextBlock:
 def text_blocks(page: str) -> list[TextBlock]:
     """The blocks of a page in order, character references decoded and white space made single spaces."""
     blocks: list[TextBlock] = []
-    open_regions = [("", 0, 0)]  # tag, number, region
+    open_regions = [("", 0, 0, 0, False)]  # tag, number, region, wrappers, whether an article inside is boilerplate too
     parts: list[str] = []
     count, links, in_link, at = 0, 0, False, 0
 
@@ -73,7 +79,7 @@ def text_blocks(page: str) -> list[TextBlock]:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(TextBlock(text, min(links, len(text)), *open_regions[-1][1:]))
+            blocks.append(TextBlock(text, min(links, len(text)), *open_regions[-1][1:4]))
         parts.clear()
         links = 0
 
@@ -100,19 +106,35 @@ def text_blocks(page: str) -> list[TextBlock]:
                     break
         elif not token[4].endswith("/"):
             count += 1
-            region = open_regions[-1][2]
+            _, _, region, wrappers, sealed = open_regions[-1]
             values = " ".join(found[2] or found[3] or found[4] or "" for found in ATTRIBUTE.finditer(token[4]))
             names = set(re.split(r"[^a-z0-9]+", values.lower()))
-            if tag in BOILERPLATE_TAGS or (tag not in CONTENT_TAGS | {"body"} and names & BOILERPLATE_WORDS):
-                region = -1
-            elif tag in CONTENT_TAGS and region == 0:
+            if tag in BOILERPLATE_TAGS - {"form"}:
+                region, sealed = -1, True
+            elif tag == "form" or (tag not in CONTENT_TAGS | {"body"} and names & BOILERPLATE_WORDS):
+                region, wrappers = -1, wrappers + 1
+                sealed = sealed or any(outer[0] == "article" for outer in open_regions)
+            elif tag in CONTENT_TAGS and (region == 0 or not (sealed or names & COMMENT_WORDS)):
                 region = 1
-            open_regions.append((tag, count, region))
+            open_regions.append((tag, count, region, wrappers, sealed))
     add(page[at:])
     close_block()
+    drop_inner_articles(blocks)
     return blocks
 
 
+def drop_inner_articles(blocks: list[TextBlock]) -> None:
+    """Make articles boilerplate that lie in more wrappers than most of the page's text, such as teasers in a sidebar."""
+    sizes: Counter[int] = Counter()
+    for block in blocks:
+        if block.region >= 0:
+            sizes[block.wrappers] += len(block.text)
+    main = max(sorted(sizes), key=sizes.__getitem__, default=0)
+    for block in blocks:
+        if block.region > 0 and block.wrappers > main:
+            block.region = -1
+
+
 class FlowNetwork:
     """A graph with capacities whose minimum cut is found by augmenting along shortest paths, level by level."""
 

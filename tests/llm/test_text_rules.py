@@ -126,6 +126,18 @@ def test_page_text():
     assert html_text.main_text("<nav>menu</nav><article><p>Short.<p>Too &amp; fro</article>") == "Short. Too & fro"
 
 
+# Made-up pages whose wrappers have boilerplate words, and with comments and teasers that are articles too.
+ARTICLE = ('<article><p>The text of the page.<section id="comments"><article><p>A comment</article></section>'
+           '<form>Name</form></article><div class="related"><article>A teaser</article></div>')
+
+
+@pytest.mark.parametrize("start", ['<div class="site has-sidebar">', '<form id="page">', '<main><h1></h1><div class="with-sidebar">',
+                                   '<form><div class="header-fixed">', ""])
+def test_wrappers_do_not_hide_an_article(start):
+    assert html_text.main_text(start + ARTICLE) == "The text of the page."
+    assert html_text.main_text(f"<nav>{start}{ARTICLE}</nav>") == ""
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!--", "<script>x", "</div></div>", '<a href="'])
 def test_broken_pages_have_no_text(page):
     assert html_text.main_text(page) in ("", "<")
