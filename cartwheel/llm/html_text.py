@@ -21,7 +21,8 @@ from cartwheel.llm.frames import read_table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|head|svg|iframe|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|template|noscript|iframe|svg(?![^>]*+(?<=/)>))\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(style|title)\b[^>]*+>.*?(?:</\2\s*>|(?=</head\b|<body\b)|\Z)"
     r"|<[!?][^>]*+(?:>|\Z)"
     r"|<(/?)([A-Za-z][A-Za-z0-9-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)(?:>|\Z)",
     re.DOTALL | re.IGNORECASE)
@@ -33,7 +34,7 @@ REGION_TAGS = CONTENT_TAGS | BOILERPLATE_TAGS | {
     "body", "section", "div", "ul", "ol", "dl", "table", "figure", "blockquote", "details", "fieldset", "center"}
 INLINE_TAGS = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
-    "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+    "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "svg", "time", "tt", "u", "var", "wbr"}
 # Words in a class, id or role that name something other than the article.
 BOILERPLATE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
@@ -91,23 +92,23 @@ def text_blocks(page: str) -> list[TextBlock]:
     for token in TOKEN.finditer(page):
         add(page[at:token.start()])
         at = token.end()
-        tag = (token[3] or "").lower()
+        tag = (token[4] or "").lower()
         if tag == "a":
-            in_link = not token[2]
+            in_link = not token[3]
         if not tag or tag in INLINE_TAGS:
             continue
         close_block()
         if tag not in REGION_TAGS:
             continue
-        if token[2]:
+        if token[3]:
             for depth in range(len(open_regions) - 1, 0, -1):
                 if open_regions[depth][0] == tag:
                     del open_regions[depth:]
                     break
-        elif not token[4].endswith("/"):
+        elif not token[5].endswith("/"):
             count += 1
             _, _, region, wrappers, sealed = open_regions[-1]
-            values = " ".join(found[2] or found[3] or found[4] or "" for found in ATTRIBUTE.finditer(token[4]))
+            values = " ".join(found[2] or found[3] or found[4] or "" for found in ATTRIBUTE.finditer(token[5]))
             names = set(re.split(r"[^a-z0-9]+", values.lower()))
             if tag in BOILERPLATE_TAGS - {"form"}:
                 region, sealed = -1, True

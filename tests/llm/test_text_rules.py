@@ -138,6 +138,14 @@ def test_wrappers_do_not_hide_an_article(start):
     assert html_text.main_text(f"<nav>{start}{ARTICLE}</nav>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><script>'<p>'</script><body><article>Some text", "<head><title>T<body><article>Some text",
+    "<head><style>p {}</style><article>Some text", "<head><title>T</head><article>Some text", '<article>Some <svg class="icon"/>text',
+    "<article>Some <svg><text>drawn</text></svg>text"])
+def test_heads_and_drawings_end(page):
+    assert html_text.main_text(page) == "Some text"
+
+
 @pytest.mark.parametrize("page", [None, "", "<", "<p", "<!--", "<script>x", "</div></div>", '<a href="'])
 def test_broken_pages_have_no_text(page):
     assert html_text.main_text(page) in ("", "<")
