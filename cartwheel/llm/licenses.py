@@ -27,20 +27,62 @@ RECALL = 0.999  # ... shares a band with it with at least this probability
 BANDS = math.ceil(math.log(1 - RECALL) / math.log(1 - WINDOW_SIMILARITY**ROWS))
 TOKEN = re.compile(r"\w+")
 
+
+def _gnu(name: str, version: str) -> list[str]:
+    return [f"This work is licensed under the GNU {name} General Public License, version {version}",
+            f"GNU {name} General Public License as published by the Free Software Foundation, either version {version} of the License"]
+
+
+def _creative_commons(code: str, name: str, version: str) -> list[str]:
+    area = {"4.0": "International", "3.0": "Unported", "1.0": "Generic", "2.0": "Generic", "2.5": "Generic"}[version]
+    return [f"Licensed under CC {code} {version}", f"Licensed under a Creative Commons {name} {version} {area} License"]
+
+
+def _named(*names: str) -> list[str]:
+    return [f"{start} under the {name}" for name in names for start in ("Released", "Licensed")]
+
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
 # Short notices and opening sentences of widely used licences.
 NOTICES = {
     "MIT": ["Released under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
-                "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    **{f"GPL-{version}.0": _gnu("", version) for version in "123"},
+    "LGPL-2.0": _gnu("Library", "2"),
+    "LGPL-2.1": _gnu("Lesser", "2.1"),
+    "LGPL-3.0": _gnu("Lesser", "3"),
+    "AGPL-3.0": _gnu("Affero", "3"),
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Licensed under a Creative Commons Attribution 4.0 International License"],
+    **{f"CC-{code}-{version}": _creative_commons(code, name, version)
+       for code, name in CREATIVE_COMMONS.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")},
+    "CC0-1.0": [*_named("CC0 1.0 Universal"), "Licensed under CC0 1.0", "CC0 1.0 Universal Public Domain Dedication",
+                "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights "
+                "to this software to the public domain worldwide"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "ISC": [*_named("ISC License"),
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    **{f"EPL-{version}": [*_named(f"Eclipse Public License {version}"),
+                          f"made available under the terms of the Eclipse Public License v{version}",
+                          f"made available under the terms of the Eclipse Public License {version}"] for version in ("1.0", "2.0")},
+    "Unlicense": [*_named("Unlicense"), "This is free and unencumbered software released into the public domain"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "Zlib": [*_named("zlib License"),
+             "This software is provided as-is, without any express or implied warranty. In no event will the authors be held "
+             "liable for any damages arising from the use of this software"],
+    "Artistic-2.0": _named("Artistic License 2.0"),
+    "EUPL-1.2": ["Licensed under the EUPL, Version 1.2", *_named("European Union Public Licence 1.2")],
+    "CDDL-1.0": ["The contents of this file are subject to the terms of the Common Development and Distribution License"],
+    "OFL-1.1": ["This Font Software is licensed under the SIL Open Font License, Version 1.1"],
+    "GFDL-1.3": ["Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+                 "Documentation License, Version 1.3"],
 }
 
 
@@ -129,20 +171,25 @@ class NoticeIndex:
 
 
 def _places(index: NoticeIndex, shingles: np.ndarray, found: dict[int, set[int]]) -> Iterator[tuple[str, float, int, int]]:
-    """(license, containment, first word, word after the last) of verified notices, one for each place of a license."""
+    """(license, containment, first word, word after the last) of verified notices, the best one for each place.
+
+    Notices of neighbouring licenses may share a few words; they fit one place if half of the shorter one overlaps.
+    """
     places = []
     for notice, starts in found.items():
         name, wanted = index.notices[notice]
         length = index.window(len(wanted))
         for start in starts:
             inside = np.flatnonzero(np.isin(shingles[start:start + length], wanted))
-            share = len(np.unique(shingles[start + inside])) / len(np.unique(wanted))
+            held = len(np.unique(shingles[start + inside]))
+            share = held / len(np.unique(wanted))
             if share >= CONTAINMENT:
-                places.append((-share, start + int(inside[0]), start + int(inside[-1]) + SHINGLE, name))
-    taken: dict[str, list[tuple[int, int]]] = defaultdict(list)
-    for share, first, last, name in sorted(places):
-        if all(last <= a or first >= b for a, b in taken[name]):
-            taken[name].append((first, last))
+                places.append((-share, -held, start + int(inside[0]), start + int(inside[-1]) + SHINGLE, name))
+    taken: list[tuple[str, int, int]] = []
+    for share, _, first, last, name in sorted(set(places)):
+        overlaps = ((other, min(last, b) - max(first, a), min(last - first, b - a)) for other, a, b in taken)
+        if all(common <= 0 or (other != name and 2 * common < shorter) for other, common, shorter in overlaps):
+            taken.append((name, first, last))
             yield name, -share, first, last
 
 

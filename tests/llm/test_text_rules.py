@@ -84,6 +84,26 @@ def test_licences_are_found_exactly_and_edited(spark, odd_documents, no_document
     assert licenses.scan_licenses(odd_documents).count() == licenses.scan_licenses(no_documents).count() == 0
 
 
+def test_related_licences_keep_their_names(spark):
+    gnu = "it under the terms of the GNU {} General Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = [(gnu.format("", "2"), {"GPL-2.0"}), (gnu.format("", "3"), {"GPL-3.0"}), (gnu.format("Lesser", "2.1"), {"LGPL-2.1"}),
+             (gnu.format("Lesser", "3"), {"LGPL-3.0"}), (gnu.format("Affero", "3"), {"AGPL-3.0"}),
+             ("Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", {"CC-BY-NC-4.0"}),
+             ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", {"CC-BY-SA-4.0"}),
+             ("Licensed under CC BY-NC-SA 3.0", {"CC-BY-NC-SA-3.0"}), ("Released under the ISC License", {"ISC"}),
+             ("made available under the terms of the Eclipse Public License v2.0", {"EPL-2.0"}), ("Licensed under CC0 1.0", {"CC0-1.0"}),
+             ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", {"MIT", "Apache-2.0"})]
+    frame = spark.createDataFrame([(i, f"some text before it. {t} And after it.") for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(frame).collect()}
+    assert got == {(i, name) for i, (_, names) in enumerate(texts) for name in names}
+
+
+def test_every_notice_names_its_own_licence(spark):
+    rows = [(i, text, name) for i, (name, text) in enumerate((n, t) for n, texts in licenses.NOTICES.items() for t in texts)]
+    got = {(r.doc_id, r.license) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, name string")).collect()}
+    assert got == {(i, name) for i, _, name in rows}
+
+
 URLS = [("http://A.com", "a.com", "", None), ("https://www.example.com/en/1?x", "www.example.com", "/en/1", "www.example.com/en/"),
         ("https://b.example.com/en/", "b.example.com", "/en/", "example.com/en/"), ("x://net/es/#a", "net", "/es/", "net/es/"),
         ("x://notnet/es/", "notnet", "/es/", None), (None, "", "", None), ("no scheme/en/", "", "", None), ("a://b.com/?://c", "b.com", "/", "com/")]
