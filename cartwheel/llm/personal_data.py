@@ -89,20 +89,25 @@ def _spans(text: Column, kind: Kind) -> Column:
     """Reported spans of one kind in text order; matches that fail the check are dropped, not tried again."""
     nothing = F.array().cast(SPANS)
 
+    def last_chars(part: Column) -> Column:
+        return F.substring(part, -CONTEXT_CHARS, CONTEXT_CHARS)
+
     def walk(parts: Column) -> Column:
         def step(done: Column, hit: Column, gap: Column) -> Column:
             start = done["at"] + F.char_length(gap)
             end = start + F.char_length(hit)
-            score = F.lit(kind.score)
+            score, before = F.lit(kind.score), done["before"]
             if kind.context:
-                near = F.lower(F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
-                score = score + F.when(near, 0.3).otherwise(0.0)
+                near = last_chars(F.concat(before, last_chars(gap)))
+                score = score + F.when(F.lower(near).rlike(kind.context), 0.3).otherwise(0.0)
+                before = last_chars(F.concat(near, hit))
             span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
             good = _confirmed(kind.check, hit) & (score >= THRESHOLD)
-            return F.struct(end.alias("at"), F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+            return F.struct(end.alias("at"), before.alias("before"),
+                            F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
         pairs = F.arrays_zip(parts["hits"].alias("hit"), F.slice(parts["gaps"], F.lit(1), F.size(parts["hits"])).alias("gap"))
-        start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), nothing.alias("spans"))
         return F.aggregate(pairs, start, lambda done, pair: step(done, pair["hit"], pair["gap"]))["spans"]
 
     hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))

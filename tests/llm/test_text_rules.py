@@ -43,7 +43,9 @@ def test_certain_spans_equal_plain_search(spark):
 def test_checksums_and_context_decide_weaker_spans(spark):
     # made-up texts with well-known test numbers
     texts = [("GB82 WEST 1234 5698 7654 32", ["iban"]), ("GB83 WEST 1234 5698 7654 32", []), ("my card 378282246310005", ["short_card"]),
-             ("order 378282246310005", []), ("call 212 555 1234", ["local_phone"]), ("part 212 555 1234", [])]
+             ("order 378282246310005", []), ("call 212 555 1234", ["local_phone"]), ("part 212 555 1234", []),
+             ("Tel: 212-555-1234, 212-555-9876", ["local_phone"] * 2), ("cards 1, card 378282246310005, 371449635398431", ["short_card"] * 2),
+             ("Tel: 212-555-1234" + " and so on" * 4 + " 212-555-9876", ["local_phone"])]
     rows = personal_data.find_personal_data(spark.createDataFrame(texts, "text string, kinds array<string>")).collect()
     assert all([s.kind for s in r.spans] == r.kinds for r in rows)
 
