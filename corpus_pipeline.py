@@ -31,10 +31,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    """Drop documents that hold a benchmark item; others with the same or no doc_id stay."""
+    rows = _as_rows(docs).withColumn("text_id", F.xxhash64("row.text"))
+    texts = rows.select(F.col("text_id").alias("doc_id"), "row.text")
+    leaks = decontamination.find_leaks(texts, read_table(spark, data_dir, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias("text_id")).distinct()
+    return rows.join(leaked, "text_id", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -153,6 +153,14 @@ def test_pipeline_stages_on_odd_documents(spark, sf001, odd_documents, no_docume
         assert corpus_pipeline.STAGES[-1][1](spark, docs, sf001).count() == docs.count()
 
 
+def test_only_leaking_rows_are_dropped(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").first().text
+    docs = spark.createDataFrame([(1, item), (1, "a clean text"), (None, f"before {item}"), (None, "another clean text"), (2, None)],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.drop_leaks(spark, docs, sf001).collect()
+    assert {tuple(r) for r in kept} == {(1, "a clean text"), (None, "another clean text"), (2, None)}
+
+
 def test_pipeline_result(spark, sf001):
     result = corpus_pipeline.run(spark, sf001)
     ids = [r.doc_id for r in result.select("doc_id").distinct().collect()]
