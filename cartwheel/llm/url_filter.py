@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.frames import let, read_table, stored
 
-TRAINING_ROWS = 20_000  # the trees are fitted on at most this many labelled URLs
+TRAINING_ROWS = 20_000  # the trees are fitted on at most this many different labelled URLs
 UNWANTED_WORDS = ("casino", "bets", "poker", "adult", "porn", "spam", "viagra")
 FEATURES = ("url_length", "host_length", "path_depth", "host_labels", "digit_ratio", "hyphens", "parameters",
             "host_entropy", "suffix_share", "suffix_unwanted")
@@ -101,17 +101,25 @@ def score_urls(pages: DataFrame, labelled: DataFrame, training_rows: int = TRAIN
     """Add ``unwanted``, the probability that a page with host and path is unwanted.
 
     ``labelled`` has url, host, path and label (0.0 or 1.0). Its statistics use all rows; the trees
-    are fitted on at most ``training_rows``, chosen by a hash of the URL. If only one class
-    occurs, every page gets that class; without any label, 0.0.
+    are fitted on at most ``training_rows`` different URLs, chosen by a hash. The rarer class gets up to half
+    of them, and weights restore the share of each class. If only one class occurs, every page gets that
+    class; without any label, 0.0.
     """
     suffixes = stored(suffix_statistics(labelled), "url_suffixes")
-    sample = labelled.orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(training_rows)
-    sample = stored(with_lexical_features(sample, suffixes).select(*FEATURES, "label").coalesce(2), "url_sample")
-    low, high = sample.agg(F.min("label"), F.max("label")).first()
-    if low == high:
-        return pages.withColumn("unwanted", F.lit(float(low or 0.0)))
+    urls = stored(labelled.select("url", "host", "path", "label").distinct(), "labelled_urls")
+    totals = sorted((row["count"], row["label"]) for row in urls.groupBy("label").count().collect())
+    if len(totals) < 2:
+        return pages.withColumn("unwanted", F.lit(float(totals[0][1] if totals else 0.0)))
+    (fewer, rare), (more, common) = totals
+    rare_rows = min(fewer, training_rows // 2)
+    rare_part, common_part = (
+        urls.where(F.col("label") == label).orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(rows)
+        .withColumn("weight", F.lit(total / min(total, rows)))
+        for label, total, rows in ((rare, fewer, rare_rows), (common, more, training_rows - rare_rows)))
+    sample = with_lexical_features(rare_part.unionByName(common_part), suffixes)
+    sample = stored(sample.select(*FEATURES, "label", "weight").coalesce(2), "url_sample")
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="__features")
-    trees = GBTClassifier(featuresCol="__features", labelCol="label", maxIter=10, maxDepth=4, stepSize=0.3, seed=seed)
+    trees = GBTClassifier(featuresCol="__features", labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, stepSize=0.3, seed=seed)
     trees.setPredictionCol("__class").setRawPredictionCol("__raw").setProbabilityCol("__probability")
     model = trees.fit(assembler.transform(sample))
     scored = model.transform(assembler.transform(with_lexical_features(pages, suffixes)))

@@ -133,6 +133,15 @@ def test_urls_of_one_class_or_none(spark):
     assert url_filter.score_urls(pages.where("false"), url_filter.label_by_words(pages.where("false"))).count() == 0
 
 
+def test_rare_unwanted_urls_train_the_trees(spark):
+    """Made-up URLs: few unwanted ones among many others, one of which is repeated."""
+    urls = [f"https://www.shop{i}.org/item/{i}" for i in range(2000)] + ["https://www.shop1.org/"] * 2000
+    urls += [f"https://best-casino-{i}-{i}.biz/play?a={i}&b=1" for i in range(4)]
+    pages = url_filter.with_url_parts(spark.createDataFrame([(u,) for u in urls], "url string"))
+    scored = url_filter.score_urls(pages, url_filter.label_by_words(pages), training_rows=100)
+    assert scored.where("unwanted > 0.5").select("url").distinct().count() == scored.where("unwanted > 0.5 and url like '%casino%'").count() == 4
+
+
 # A made-up page with every kind of boilerplate and some broken markup.
 PAGE = """<html><body class="has-sidebar"><header>Site</header><div id="cookie-notice">We use cookies</div><div class=content>
 <h1>T &lt;b&gt;</h1><p>One <i>tw</i>o&nbsp;three, this is a somewhat long paragraph of text that goes on.<p>More text here
