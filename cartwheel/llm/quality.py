@@ -1,7 +1,8 @@
 """Judge text quality by how far a document's characters and common words lie from its language's.
 
 Each document gets two histograms: character classes, and a fixed list of very common words. The
-references are the pooled histograms of all documents in the same language. A document is kept if
+references are the mean histograms of the documents in the same language that are neither short nor
+repetitive; each counts alike, so a few huge texts can't shift them. A document is kept if
 both Jensen-Shannon distances to its reference are small; a short text, whose histograms are mostly
 chance, is allowed more. Only built-in SQL functions are used.
 """
@@ -113,10 +114,22 @@ def divergence(counts: Column, reference: Column) -> Column:
     return let(F.struct(total(counts).alias("n"), total(reference).alias("m")), compare)
 
 
+def base_failed() -> Column:
+    """Whether a measured document is too short or too repetitive."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+
+
 def language_references(measured: DataFrame) -> DataFrame:
-    """(lang, char_reference, word_reference): the pooled histograms of all documents of a language; null is one of them."""
-    bins = F.concat("char_counts", "word_counts")
-    pooled = (measured.select("lang", F.posexplode(bins).alias("bin", "count"))
+    """(lang, char_reference, word_reference): the summed shares of each bin in a language's documents; null is a language.
+
+    Documents that fail the base rules don't count. Shares are whole millionths, so that sums don't depend on their order.
+    """
+    def shares(counts: str) -> Column:
+        total = F.aggregate(counts, F.lit(0).cast("long"), lambda sum_, count: sum_ + count)
+        return let(F.greatest(total, F.lit(1)), lambda n: F.transform(counts, lambda count: F.round(count * 1e6 / n).cast("long")))
+
+    bins = F.concat(shares("char_counts"), shares("word_counts"))
+    pooled = (measured.where(~base_failed()).select("lang", F.posexplode(bins).alias("bin", "count"))
               .groupBy("lang", "bin").agg(F.sum("count").alias("count"))
               .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("bin", "count")))["count"].cast("array<double>").alias("all")))
     split = len(CHAR_CLASSES)
@@ -131,8 +144,7 @@ def judge(measured: DataFrame, references: DataFrame) -> DataFrame:
             .withColumns({
                 "char_divergence": divergence(F.col("char_counts"), F.col("char_reference")),
                 "word_divergence": divergence(F.col("word_counts"), F.col("word_reference")),
-                "base_failed": (F.col("n_words") < MIN_WORDS)
-                | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
+                "base_failed": base_failed(),
             })
             .withColumn("kept", ~F.col("base_failed")
                         & (F.coalesce("char_divergence", F.lit(0.0)) <= MAX_CHAR_DIVERGENCE)

@@ -65,6 +65,16 @@ def test_quality_figures_equal_plain_counts(spark, odd_documents, no_documents):
     assert quality.judge(quality.measure(no_documents), quality.language_references(quality.measure(no_documents))).count() == 0
 
 
+def test_huge_texts_do_not_shift_their_language(spark):
+    """Made-up documents: clean ones beside one huge list of numbers and one huge repetition."""
+    clean = [" ".join(f"the word{chr(97 + i)}{chr(97 + k)} of name{chr(97 + i)}{chr(97 + k)}" for k in range(25)) for i in range(20)]
+    junk = [" ".join(map(str, range(20_000))), "# 1 " * 20_000]
+    docs = spark.createDataFrame([(i, "xx", t) for i, t in enumerate(clean + junk)], "doc_id long, lang string, text string")
+    measured = quality.measure(docs)
+    kept = quality.judge(measured, quality.language_references(measured)).where("kept").collect()
+    assert {r.doc_id for r in kept} == set(range(len(clean)))
+
+
 def test_quality_agrees_with_labels(spark, sf001):
     """Nine tenths of the documents labelled good stay, and most of the bad ones go."""
     labels = spark.read.parquet(f"{sf001}/labels.parquet").dropDuplicates(["doc_id"])
