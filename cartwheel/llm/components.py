@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         before = state
         edges = stored(_star(_star(edges, True), False), "edges")
+
+
+def spanning_links(left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Few links, as two rows of ids, that connect what the matrix ``linked`` connects between two lists of ids.
+
+    Where the matrix has more links than a forest needs, each id is tied to the first one of its component.
+    """
+    i, j = np.nonzero(linked)
+    if len(i) <= len(left) + len(right):
+        return np.stack([left[i], right[j]])
+    ids, j = np.concatenate([left, right]), j + len(left)
+    root = np.arange(len(ids))
+    while True:
+        lower = root.copy()
+        least = np.minimum(root[i], root[j])
+        for end in (i, j):
+            np.minimum.at(lower, root[end], least)
+            np.minimum.at(lower, end, least)
+        lower = lower[lower]
+        if (lower == root).all():
+            return np.stack([ids, ids[root]])
+        root = lower
