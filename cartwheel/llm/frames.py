@@ -61,33 +61,41 @@ def plain_word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-FILTER_BITS = 1 << 23
+FILTER_BITS = 1 << 20, 1 << 28  # at least and at most
+BITS_PER_HASH = 16
+PAGE_BITS = 1 << 15  # what one bitmap aggregate holds
 
 
 class HashFilter:
     """Tells quickly that a 64-bit hash is not in a column; some that are not in it pass too.
 
-    It takes ``FILTER_BITS`` / 8 bytes, whatever the column holds, so it can be sent to every task.
+    It has ``BITS_PER_HASH`` bits for each hash, so about 6 % of the others pass, but never more than 32 MB, so it
+    can be sent to every task; beyond 16 million hashes more of the others pass, which costs time only. The column
+    is read twice.
     """
 
     def __init__(self, hashes: DataFrame):
-        def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            bits = np.zeros(FILTER_BITS, bool)
-            for batch in batches:
-                bits[self._slots(batch["hash"].to_numpy())] = True
-            yield pd.DataFrame({"bits": [np.packbits(bits).tobytes()]})
-
-        packed = np.zeros(FILTER_BITS // 8, np.uint8)
-        column = hashes.select(F.col(hashes.columns[0]).alias("hash")).coalesce(8)
-        for (part,) in column.mapInPandas(gather, "bits binary").toLocalIterator():
-            packed |= np.frombuffer(part, np.uint8)
-        self.shared = hashes.sparkSession.sparkContext.broadcast(packed)
-
-    @staticmethod
-    def _slots(hashes: np.ndarray) -> np.ndarray:
-        return (hashes.astype(np.uint64) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+        column = hashes.select(F.col(hashes.columns[0]).alias("hash"))
+        self.bits = min(max(1 << (BITS_PER_HASH * column.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+        slot = F.col("hash").bitwiseAND(F.lit(self.bits - 1))
+        pages = column.groupBy(F.shiftright(slot, PAGE_BITS.bit_length() - 1).alias("page")).agg(
+            F.bitmap_construct_agg(slot.bitwiseAND(F.lit(PAGE_BITS - 1))).alias("bits"))
+        packed = bytearray(self.bits // 8)
+        for page, bits in pages.collect():
+            packed[page * PAGE_BITS // 8:(page + 1) * PAGE_BITS // 8] = bits
+        self.shared = hashes.sparkSession.sparkContext.broadcast(bytes(packed))
 
     def tester(self) -> Callable[[np.ndarray], np.ndarray]:
-        """A function that marks the hashes that may be in the column; made once per task."""
-        bits = np.unpackbits(self.shared.value).astype(bool)
-        return lambda hashes: bits[self._slots(hashes)]
+        """A function that marks the hashes that may be in the column."""
+        packed = np.frombuffer(self.shared.value, np.uint8)
+
+        def likely(hashes: np.ndarray) -> np.ndarray:
+            slots = hashes.astype(np.uint64) & np.uint64(self.bits - 1)
+            return (packed[(slots >> np.uint64(3)).astype(np.int64)] >> (slots & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+        return likely
+
+    def single_tester(self) -> Callable[[int], int]:
+        """The same for one unsigned hash at a time: 1 if it may be in the column, else 0."""
+        packed, last = self.shared.value, self.bits - 1
+        return lambda hashed: packed[(hashed & last) >> 3] >> (hashed & 7) & 1
