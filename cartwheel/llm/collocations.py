@@ -9,9 +9,8 @@ corpus: phrases are counted in it once, weighted, and each where its last word i
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import pandas as pd
 import xxhash
@@ -24,7 +23,7 @@ from cartwheel.llm.frames import HashFilter, read_table, stored
 BREAKS = b".,;:!?\n\v\f\r"  # no phrase reaches across these
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(BREAKS))
 TRIGGER = 8  # one word in so many ends a chunk
-HELD = 200_000  # counts that a task gathers before it passes them on
+HELD = 500_000  # phrases that a task gathers before it passes their counts on
 
 LONGEST = 3
 LEAST_COUNT = 10
@@ -61,7 +60,7 @@ def chunk_dictionary(docs: DataFrame, longest: int) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 counts.update((lang, *chunk) for chunk in cut_chunks(text, longest))
-                if len(counts) > HELD:
+                if len(counts) > HELD // 4:
                     yield _gathered(counts, names)
         yield _gathered(counts, names)
 
@@ -70,41 +69,60 @@ def chunk_dictionary(docs: DataFrame, longest: int) -> DataFrame:
     return chunks.groupBy("lang", "carried", "chunk").agg(F.sum("times").alias("times"))
 
 
-def count_phrases(dictionary: DataFrame, size: int, shorter: DataFrame | None) -> DataFrame:
-    """(lang, phrase, a): how often the texts hold each phrase of ``size`` words, overlapping occurrences included.
+def phrases_of(words: list[bytes], size: int, first: int) -> list[bytes]:
+    """All runs of ``size`` words from the ``first`` word on."""
+    if size == 1:
+        return words[first:]
+    if size == 2:
+        return [a + b" " + b for a, b in zip(words[first:], words[first + 1:])]
+    return [b" ".join(words[i:i + size]) for i in range(first, len(words) - size + 1)]
 
-    A phrase is no more frequent than its parts, so only those count whose first and last ``size`` - 1 words are
-    both in ``shorter``; a few others may come along.
+
+def count_phrases(dictionary: DataFrame, sizes: list[int], shorter: DataFrame | None = None) -> DataFrame:
+    """(lang, size, phrase, a): how often the texts hold each phrase of ``sizes`` words, overlapping occurrences included.
+
+    A phrase is no more frequent than its parts. With ``shorter``, only those count whose first and last ``size`` - 1
+    words are both in it; a few others may come along.
     """
     frequent = HashFilter(shorter.select(F.xxhash64("lang", "phrase"))) if shorter else None
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = frequent.single_tester() if frequent else None
+        likely = frequent.single_tester() if frequent else None
         digest = xxhash.xxh64_intdigest
-        seeds: dict[str, int] = {}
-        counts: Counter[tuple[str, bytes]] = Counter()
+        single: dict[tuple[str, int], list[bytes]] = defaultdict(list)  # phrases of chunks that occur once
+        counts: dict[tuple[str, int], Counter[bytes]] = defaultdict(Counter)
+        held = 0
+
+        def gathered() -> Iterator[pd.DataFrame]:
+            for group in single.keys() | counts.keys():
+                counts[group].update(single[group])
+                yield pd.DataFrame({"lang": group[0], "size": group[1], "phrase": list(counts[group]), "a": list(counts[group].values())})
+            single.clear()
+            counts.clear()
+
         for batch in batches:
             for lang, carried, chunk, times in zip(batch["lang"], batch["carried"], batch["chunk"], batch["times"], strict=True):
                 words = chunk.split(b" ")
-                first = max(0, carried - size + 1)  # the first phrase that ends in a word of this chunk alone
-                if known is None:
-                    phrases = words[first:]
-                elif len(words) < first + size:
-                    continue
-                else:
-                    seed = seeds.get(lang) or seeds.setdefault(lang, digest(lang.encode(), 42))
-                    parts = words[first:] if size == 2 else [
-                        b" ".join(words[i:i + size - 1]) for i in range(first, len(words) - size + 2)]
-                    likely = [known(digest(part, seed)) for part in parts]
-                    phrases = [parts[i] + b" " + words[first + i + size - 1] for i in range(len(parts) - 1) if likely[i] and likely[i + 1]]
-                for phrase in phrases:
-                    counts[lang, phrase] += times
-            if len(counts) > HELD:
-                yield _gathered(counts, ["lang", "phrase", "a"])
-        yield _gathered(counts, ["lang", "phrase", "a"])
-
-    return dictionary.mapInPandas(count, "lang string, phrase binary, a long").groupBy(
-        "lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("a").alias("a"))
+                for size in sizes:
+                    first = max(0, carried - size + 1)  # the first phrase that ends in a word of this chunk alone
+                    phrases = phrases_of(words, size, first)
+                    if likely and phrases:
+                        seed = digest(lang.encode(), 42)
+                        known = [likely(digest(part, seed)) for part in phrases_of(words, size - 1, first)]
+                        phrases = [phrase for phrase, a, b in zip(phrases, known, known[1:]) if a and b]
+                    held += len(phrases)
+                    if times == 1:
+                        single[lang, size] += phrases
+                    else:
+                        for phrase in phrases:
+                            counts[lang, size][phrase] += times
+            if held > HELD:
+                yield from gathered()
+                held = 0
+        yield from gathered()
+
+    return dictionary.mapInPandas(count, "lang string, size int, phrase binary, a long").groupBy(
+        "lang", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("a").alias("a"))
 
 
 def score_cuts(phrases: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -145,14 +163,14 @@ def find_collocations(docs: DataFrame, longest: int = LONGEST, least_count: int
     ``und``. Other columns are ignored.
     """
     dictionary = stored(chunk_dictionary(docs, longest), "chunks")
-    words = stored(count_phrases(dictionary, 1, None), "words")
-    totals = words.groupBy("lang").agg(F.sum("a").alias("n"))
-    levels = [words.where(F.col("a") >= least_count)]
-    for size in range(2, longest + 1):
-        counts = count_phrases(dictionary, size, levels[-1]).where(F.col("a") >= least_count)
-        levels.append(stored(counts, "phrases"))
-    phrases = reduce(DataFrame.unionByName, levels[1:])
-    scored = score_cuts(without_fragments(phrases), reduce(DataFrame.unionByName, levels))
+    counts = stored(count_phrases(dictionary, [1, 2]), "phrases")
+    totals = counts.where("size = 1").groupBy("lang").agg(F.sum("a").alias("n"))
+    frequent = counts.where(F.col("a") >= least_count)
+    for size in range(3, longest + 1):
+        longer = count_phrases(dictionary, [size], frequent.where(F.col("size") == size - 1))
+        frequent = frequent.unionByName(stored(longer.where(F.col("a") >= least_count), "phrases"))
+    phrases = frequent.where("size > 1").select("lang", "phrase", "a")
+    scored = score_cuts(without_fragments(phrases), frequent)
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = scored.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
