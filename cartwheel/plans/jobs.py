@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwheel import config
 from cartwheel.plans import learning, matrices, ranking
 from cartwheel.plans import candidates as cand
-from cartwheel.session import path_exists
+from cartwheel.session import at_once, path_exists
 
 PAIR_KEYS = ["user_id", "sku_id"]
 USER_KEYS = ["user_id"]
@@ -41,12 +41,17 @@ class PairModelRun:
         self.train_cutoff, self.scoring_cutoff = train_cutoff, scoring_cutoff
         self.params = params or config.PAIR_MODEL_PARAMS
         self.seed = seed
+        self.common: dict = {}  # user blocks by cutoff that another run needs too
         self._train = self._model = self._scores = None
 
     def _matrix(self, cutoff, with_labels: bool) -> DataFrame:
         i = self.inputs
         return matrices.pair_matrix(i["actions"], i["shoppers"], i["products"], i["product_comments"], cutoff,
-                                    with_labels=with_labels)
+                                    with_labels=with_labels, common=self.common.get(cutoff))
+
+    @property
+    def started(self) -> bool:
+        return self._train is not None
 
     @property
     def training_rows(self) -> DataFrame:
@@ -80,8 +85,8 @@ class PairModelRun:
 
     def scoring_scores(self) -> DataFrame:
         if self._scores is None:
-            matrix = self._matrix(self.scoring_cutoff, False)
-            self._scores = learning.score(self.model, matrix, PAIR_KEYS).checkpoint(eager=True)
+            model, matrix = at_once(lambda: self.model, lambda: self._matrix(self.scoring_cutoff, False))
+            self._scores = learning.score(model, matrix, PAIR_KEYS).checkpoint(eager=True)
         return self._scores
 
     def importance(self) -> DataFrame:
@@ -98,12 +103,18 @@ class UserModelRun:
         self.train_cutoff, self.scoring_cutoff = train_cutoff, scoring_cutoff
         self.params = params or config.USER_MODEL_PARAMS
         self.seed = seed
+        self.common: dict = {}  # user blocks by cutoff that another run needs too
         self._train = self._scores = None
         self._models: dict[int, object] = {}
 
     def _matrix(self, cutoff, with_labels: bool) -> DataFrame:
         i = self.inputs
-        return matrices.user_matrix(i["actions"], i["shoppers"], i["products"], cutoff, with_labels=with_labels)
+        return matrices.user_matrix(i["actions"], i["shoppers"], i["products"], cutoff, with_labels=with_labels,
+                                    common=self.common.get(cutoff))
+
+    @property
+    def started(self) -> bool:
+        return self._train is not None
 
     @property
     def training_rows(self) -> DataFrame:
@@ -123,10 +134,16 @@ class UserModelRun:
             self._models[k] = model
         return self._models[k]
 
+    def fit_all(self) -> None:
+        """Fit the three models at the same time; each has its own seed, so the outcome is that of one after another."""
+        self.training_rows
+        at_once(*[lambda k=k: self.model(k) for k in (0, 1, 2)])
+
     def class_balance(self) -> DataFrame:
         return learning.class_balance(self.training_rows)
 
     def holdout_scores(self) -> DataFrame:
+        self.fit_all()
         hold = self.training_rows.where(F.col("holdout"))
         parts = [learning.score(self.model(k), hold, USER_KEYS, ["label"]).select(
             "user_id", F.lit(k).alias("model"), "label", "score") for k in (0, 1, 2)]
@@ -134,7 +151,7 @@ class UserModelRun:
 
     def scoring_scores(self) -> DataFrame:
         if self._scores is None:
-            matrix = self._matrix(self.scoring_cutoff, False).checkpoint(eager=True)
+            _, matrix = at_once(self.fit_all, lambda: self._matrix(self.scoring_cutoff, False).checkpoint(eager=True))
             parts = [learning.score(self.model(k), matrix, USER_KEYS).select("user_id", F.lit(k).alias("model"), "score")
                      for k in (0, 1, 2)]
             self._scores = parts[0].unionByName(parts[1]).unionByName(parts[2]).checkpoint(eager=True)
@@ -163,6 +180,18 @@ def user_jobs(run: UserModelRun, store: str) -> DataFrame:
     return scores
 
 
+def score_both(pairs: PairModelRun, users: UserModelRun, store: str) -> tuple[DataFrame, DataFrame]:
+    """Each user's best item and the user scores, from runs for the same cutoffs that go on at the same time.
+
+    The user blocks that both kinds of model read are computed once."""
+    i, cutoffs = users.inputs, (users.train_cutoff, users.scoring_cutoff)
+    if not (pairs.started or users.started):
+        blocks = at_once(*[lambda c=c: matrices.common_user_blocks(i["actions"], i["shoppers"], i["products"], c) for c in cutoffs])
+        pairs.common = users.common = dict(zip(cutoffs, blocks))
+    best, scores = at_once(lambda: pair_job(pairs, f"{store}/pair"), lambda: user_jobs(users, f"{store}/user"))
+    return best, scores
+
+
 def submission(pair_best: DataFrame, user_scores: DataFrame, store: str,
                n_users: int = config.TOP_USERS, n_pairs: int = config.TOP_PAIR_USERS) -> DataFrame:
     """Blend the user models, cut the lists, unite them and attach each user's best item."""
@@ -178,5 +207,5 @@ def stored(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-__all__ = ["PairModelRun", "UserModelRun", "pair_job", "user_jobs", "submission", "area_under_roc",
+__all__ = ["PairModelRun", "UserModelRun", "pair_job", "user_jobs", "score_both", "submission", "area_under_roc",
            "write_scores_csv", "stored", "cand"]

@@ -19,7 +19,7 @@ from cartwheel.functions.timecols import age_days, date_lit, days_before, featur
 from cartwheel.operators import cadence, dimensions, pairwise, profile, volume
 from cartwheel.operators.events import events_in, grain_keys
 from cartwheel.plans import candidates as cand
-from cartwheel.session import checkpoint_root
+from cartwheel.session import at_once, checkpoint_root
 
 TYPES = config.ACTION_TYPES
 N = config.LOOKBACK_DAYS
@@ -351,6 +351,12 @@ def user_model_blocks(actions, shoppers, products, cutoff) -> dict[int, list[tup
     return {0: set0, 1: set0 + set1, 2: set0 + set1 + set2}
 
 
+# Blocks that the pair model and the user models define alike.
+COMMON_USER_BLOCKS = (
+    "flags", "dpc", "epc", "mix", "repeat", "tshare", "gap", "gaptype", "intensity", "recency", "lastday", "buyhist",
+    "counts", "distinct", "cartfollow", "modules", "catshare", "latest", "ages", "decay")
+
+
 # Assembly ---------------------------------------------------------------------------------
 
 def _prefixed(block: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -358,15 +364,22 @@ def _prefixed(block: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 
 
 def join_blocks(keys_df: DataFrame, keys: list[str], blocks: list[tuple[str, DataFrame]], prefix: str,
-                checkpoint_every: int = 8) -> DataFrame:
-    """Left-join named blocks onto a table of keys, checkpointing every few joins."""
+                ready: DataFrame | None = None, checkpoint_every: int = 8) -> DataFrame:
+    """Left-join named blocks onto a table of keys, checkpointing every few joins.
+
+    Blocks whose columns ``ready`` holds already are taken from there instead of being computed."""
     checkpoint_root(keys_df.sparkSession)
     out = keys_df.select(*keys).distinct()
-    for i, (name, block) in enumerate(blocks, start=1):
-        out = out.join(_prefixed(block, keys, f"{prefix}{name}__"), keys, "left")
-        if i % checkpoint_every == 0:
+    named = [_prefixed(block, keys, f"{prefix}{name}__") for name, block in blocks]
+    columns = [c for block in named for c in block.columns if c not in keys]
+    if ready is not None:
+        out = out.join(ready.select(*keys, *[c for c in columns if c in ready.columns]), keys, "left")
+        named = [block for block in named if not set(block.columns) <= set(ready.columns)]
+    for i, block in enumerate(named, start=1):
+        out = out.join(block, keys, "left")
+        if i % checkpoint_every == 0 and i < len(named):
             out = out.checkpoint(eager=True)
-    return out.checkpoint(eager=True)
+    return out.select(*keys, *columns).checkpoint(eager=True)
 
 
 def fill_numeric(df: DataFrame, value=0) -> DataFrame:
@@ -380,25 +393,32 @@ def fill_numeric(df: DataFrame, value=0) -> DataFrame:
     return df.select(*cols).fillna(value)
 
 
-def pair_matrix(actions, shoppers, products, comments, cutoff, with_labels: bool = True) -> DataFrame:
+def common_user_blocks(actions, shoppers, products, cutoff) -> DataFrame:
+    """The blocks that both matrices need, for every user candidate; users of pair candidates are among them."""
+    blocks = [(name, block) for name, block in user_blocks_for_pairs(actions, shoppers, products, cutoff) if name in COMMON_USER_BLOCKS]
+    return join_blocks(cand.user_candidates(actions, cutoff), ["user_id"], blocks, "u_")
+
+
+def pair_matrix(actions, shoppers, products, comments, cutoff, with_labels: bool = True, common: DataFrame | None = None) -> DataFrame:
     """One row per pair candidate at the cutoff with user, item and pair blocks (and the
-    label of the following window when ``with_labels``)."""
+    label of the following window when ``with_labels``). ``common`` is what ``common_user_blocks`` gave."""
     pairs = cand.pair_candidates(actions, cutoff).checkpoint(eager=True)
-    users = join_blocks(pairs.select("user_id"), ["user_id"], user_blocks_for_pairs(actions, shoppers, products, cutoff), "u_")
-    items = join_blocks(pairs.select("sku_id"), ["sku_id"], item_blocks(actions, products, comments, cutoff), "i_")
-    both = join_blocks(pairs, ["user_id", "sku_id"], pair_blocks(actions, cutoff), "p_")
+    users, items, both = at_once(
+        lambda: join_blocks(pairs.select("user_id"), ["user_id"], user_blocks_for_pairs(actions, shoppers, products, cutoff), "u_", common),
+        lambda: join_blocks(pairs.select("sku_id"), ["sku_id"], item_blocks(actions, products, comments, cutoff), "i_"),
+        lambda: join_blocks(pairs, ["user_id", "sku_id"], pair_blocks(actions, cutoff), "p_"))
     matrix = both.join(users, "user_id", "left").join(items, "sku_id", "left")
     if with_labels:
         matrix = cand.labelled(matrix, cand.pair_labels(actions, cutoff), ["user_id", "sku_id"])
     return fill_numeric(matrix)
 
 
-def user_matrix(actions, shoppers, products, cutoff, with_labels: bool = True) -> DataFrame:
+def user_matrix(actions, shoppers, products, cutoff, with_labels: bool = True, common: DataFrame | None = None) -> DataFrame:
     """One row per user candidate with the widest user feature set (set 2); the narrower
-    sets are column subsets (see ``user_feature_sets``)."""
+    sets are column subsets (see ``user_feature_sets``). ``common`` is what ``common_user_blocks`` gave."""
     users = cand.user_candidates(actions, cutoff).checkpoint(eager=True)
     blocks = user_model_blocks(actions, shoppers, products, cutoff)[2]
-    matrix = join_blocks(users, ["user_id"], blocks, "u_")
+    matrix = join_blocks(users, ["user_id"], blocks, "u_", common)
     if with_labels:
         matrix = cand.labelled(matrix, cand.user_labels(actions, cutoff), ["user_id"])
     return fill_numeric(matrix)

@@ -10,9 +10,15 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # splits skewed partitions at run time; timestamps carry no zone.
 RECOMMENDED_CONF = {
@@ -75,6 +81,15 @@ def table_version(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(known).encode()).hexdigest()[:12]
 
 
+def at_once(*steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at the same time, so that small jobs share the cores; their results in order.
+
+    Steps are threads of the driver program that start Spark jobs. The first error is raised once all have ended."""
+    inherit = inheritable_thread_target(SparkSession.getActiveSession())
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(inherit(step)) for step in steps]]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that local tools can open the path."""
     return path[len("file:"):] if path.startswith("file:") else path
@@ -88,5 +103,6 @@ __all__ = [
     "fresh_storage_path",
     "path_exists",
     "table_version",
+    "at_once",
     "local_path",
 ]

@@ -698,10 +698,8 @@ def _submission(spark, data_dir, *cutoffs):
     """Score with the pair model and the user models, and merge the scores to one item per targeted user."""
     from cartwheel.plans import jobs
     store = fresh_storage_path(spark, "submission")
-    pair_run, _ = _run(spark, data_dir, "pair", *cutoffs)
-    best = jobs.pair_job(pair_run, f"{store}/pair")
-    user_run, _ = _run(spark, data_dir, "user", *cutoffs)
-    return jobs.submission(best, jobs.user_jobs(user_run, f"{store}/user"), store)
+    pair_run, user_run = (_run(spark, data_dir, kind, *cutoffs)[0] for kind in ("pair", "user"))
+    return jobs.submission(*jobs.score_both(pair_run, user_run, store), store)
 
 
 def purchase_intent_submission(spark, data_dir):

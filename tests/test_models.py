@@ -3,13 +3,16 @@ loss curve is the usual mean log loss per round, and importances are a ranking s
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.plans import candidates, jobs, learning
+from cartwheel.plans import candidates, jobs, learning, matrices
 from cartwheel.sources import tables
 
 PARAMS = dict(maxIter=12, maxDepth=3, subsamplingRate=0.8, featureSubsetStrategy="0.8", stepSize=0.3,
@@ -54,16 +57,77 @@ def test_importance_ranking(spark, model):
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
 
 
-def test_user_models_rank_buyers_first(spark, sf001):
-    """Few rounds on real features: every candidate gets a score from each model, and buyers rank above chance."""
-    inputs = {name: tables.read_table(spark, sf001, name) for name in ("actions", "shoppers", "products")}
-    run = jobs.UserModelRun(spark, inputs, tempfile.mkdtemp(prefix="models-"), "2016-04-06", "2016-04-11", params=PARAMS)
-    scores = run.scoring_scores()
-    users = candidates.user_candidates(inputs["actions"], "2016-04-11")
-    assert scores.count() == 3 * users.count() == scores.select("user_id", "model").distinct().count()
-    labelled = candidates.labelled(scores, candidates.user_labels(inputs["actions"], "2016-04-11"), ["user_id"])
-    buyers = labelled.where("label = 1 AND model = 0").count()
-    fitted = jobs.area_under_roc(learning.score(run.model(2), run.training_rows, ["user_id"], ["label"]))
-    assert fitted is None or fitted > 0.5
-    if buyers >= 50:
-        assert all(jobs.area_under_roc(labelled.where(F.col("model") == k)) > 0.5 for k in (0, 1, 2))
+@pytest.fixture(scope="module")
+def shop(spark):
+    """Made-up tables: every third user puts items in the cart before each cutoff and mostly buys one of them after it."""
+    rng = random.Random(9)
+    actions = []
+    for user in range(360):
+        keen = user % 3 == 0
+        for cutoff in (dt.datetime(2016, 4, 6), dt.datetime(2016, 4, 11)):
+            seen = rng.sample(range(40), 3)
+            for item in seen:
+                for _ in range(rng.randrange(1, 5)):
+                    actions.append((user, item, cutoff - dt.timedelta(hours=rng.uniform(1, 100)), 216, 1))
+            if keen:
+                actions.append((user, seen[0], cutoff - dt.timedelta(hours=rng.uniform(1, 60)), None, 2))
+            if rng.random() < (0.85 if keen else 0.04):
+                actions.append((user, seen[0], cutoff + dt.timedelta(hours=rng.uniform(0, 110)), None, 4))
+    rows = [(u, i, t.replace(microsecond=0), m, kind, 8, i % 7, t.replace(microsecond=0)) for u, i, t, m, kind in actions]
+    day = dt.date(2016, 1, 1)
+    made = {
+        "actions": (rows, tables.ACTIONS_SCHEMA),
+        "shoppers": ([(u, "26-35岁", u % 3, 1 + u % 5, day) for u in range(360)], tables.SHOPPERS_SCHEMA),
+        "products": ([(i, 1, 1, 2, 8, i % 7) for i in range(40)], tables.PRODUCTS_SCHEMA),
+        "product_comments": ([(dt.date(2016, 4, 4), i, i % 5, 0, 0.0) for i in range(40)], tables.COMMENTS_SCHEMA)}
+    return {name: spark.createDataFrame(*table).checkpoint() for name, table in made.items()}
+
+
+def test_models_and_submission_find_buyers(shop, spark):
+    """Few rounds of each job: all models rank buyers far above chance, on held-out rows and at the next cutoff."""
+    store = tempfile.mkdtemp(prefix="models-")
+    cutoffs = ("2016-04-06", "2016-04-11")
+    pairs = jobs.PairModelRun(spark, shop, f"{store}/pair", *cutoffs, params=PARAMS)
+    users = jobs.UserModelRun(spark, shop, f"{store}/user", *cutoffs, params=PARAMS)
+    best, scores = jobs.score_both(pairs, users, store)
+    assert jobs.area_under_roc(pairs.holdout_scores()) > 0.8
+    held = users.holdout_scores()
+    later = candidates.labelled(scores, candidates.user_labels(shop["actions"], cutoffs[1]), ["user_id"])
+    for k in (0, 1, 2):
+        assert jobs.area_under_roc(held.where(F.col("model") == k)) > 0.8
+        assert jobs.area_under_roc(later.where(F.col("model") == k)) > 0.8
+    assert scores.count() == 3 * candidates.user_candidates(shop["actions"], cutoffs[1]).count()
+    pair_scores = candidates.labelled(pairs.scoring_scores(), candidates.pair_labels(shop["actions"], cutoffs[1]), ["user_id", "sku_id"])
+    assert jobs.area_under_roc(pair_scores) > 0.8
+
+    result = jobs.submission(best, scores, store, n_users=60, n_pairs=60)
+    buyers = {r.user_id: r.sku_id for r in candidates.pair_labels(shop["actions"], cutoffs[1]).collect()}
+    targeted = {r.user_id: r.sku_id for r in result.collect()}
+    assert 60 <= len(targeted) <= 120
+    assert sum(user in buyers for user in targeted) > 0.6 * len(targeted)
+    assert sum(buyers.get(user) == item for user, item in targeted.items()) > 0.4 * len(targeted)
+
+    # a fit alone gives what it gave beside the others
+    train = users.training_rows.where("NOT holdout")
+    alone = learning.fit_gbt(train, users.feature_sets()[1], PARAMS, users.seed)
+    assert alone.stages[-1].toDebugString.split("\n")[1:] == users.model(1).stages[-1].toDebugString.split("\n")[1:]
+
+
+def test_pair_matrix_joins_each_grain(shop):
+    """Made-up shop: every pair candidate has one row, with the counts of its own user, item and pair, shared blocks or not."""
+    inputs = [shop[name] for name in ("actions", "shoppers", "products", "product_comments")]
+    cutoff = "2016-04-11"
+    matrix = matrices.pair_matrix(*inputs, cutoff).checkpoint()
+    common = matrices.common_user_blocks(*inputs[:3], cutoff)
+    shared = matrices.pair_matrix(*inputs, cutoff, common=common)
+    assert matrix.columns == shared.columns and matrix.exceptAll(shared).count() == 0
+    rows = matrix.select("user_id", "sku_id", "label", "u_counts__n_browse_7d", "i_counts__n_browse_7d", "p_counts__n_browse_7d").collect()
+    events = [r for r in shop["actions"].collect() if dt.datetime(2016, 4, 1) <= r.time < dt.datetime(2016, 4, 11)]
+    assert {(r.user_id, r.sku_id) for r in rows} == {(e.user_id, e.sku_id) for e in events} and len(rows) == len({r[:2] for r in rows})
+    recent = [e for e in events if e.type == 1 and e.time >= dt.datetime(2016, 4, 4)]
+    by_user, by_item, by_pair = (Counter(key(e) for e in recent) for key in (
+        lambda e: e.user_id, lambda e: e.sku_id, lambda e: (e.user_id, e.sku_id)))
+    bought = {(r.user_id, r.sku_id) for r in candidates.pair_labels(shop["actions"], cutoff).collect()}
+    for r in rows:
+        pair = (r.user_id, r.sku_id)
+        assert tuple(r)[2:] == (int(pair in bought), by_user[r.user_id], by_item[r.sku_id], by_pair[pair])
