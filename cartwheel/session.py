@@ -72,12 +72,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def table_version(spark: SparkSession, path: str) -> str:
-    """A name for the present content of a table: it changes when its files do."""
+def table_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The files of a table, one file or a folder of part files, each with a stamp that changes when it is written anew."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     files = fs.listStatus(hadoop_path) if fs.exists(hadoop_path) else []
-    known = sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in files)
+    return {f.getPath().getName(): f"{f.getLen()} {f.getModificationTime()}" for f in files}
+
+
+def table_version(spark: SparkSession, path: str) -> str:
+    """A name for the present content of a table: it changes when its files do."""
+    known = sorted(f"{name} {stamp}" for name, stamp in table_files(spark, path).items())
     return hashlib.sha1("\n".join(known).encode()).hexdigest()[:12]
 
 
@@ -102,6 +107,7 @@ __all__ = [
     "storage_path",
     "fresh_storage_path",
     "path_exists",
+    "table_files",
     "table_version",
     "at_once",
     "local_path",

@@ -9,6 +9,7 @@ DataFrames and parameters and can be composed freely.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cartwheel import config
 from cartwheel.functions.timecols import days_before, history
 from cartwheel.operators import audience, cadence, dimensions, events, pairwise, profile, quality, rollup, scaling, volume
 from cartwheel.plans import candidates, ranking
-from cartwheel.session import fresh_storage_path, path_exists, storage_path, table_version
+from cartwheel.session import fresh_storage_path, path_exists, storage_path, table_files, table_version
 from cartwheel.sources import ingest, tables
 from cartwheel.streaming import streams
 
@@ -549,9 +550,23 @@ def daily_activity_rollup(spark, data_dir):
 
 # Streams ----------------------------------------------------------------------------------
 
+def _stream_root(spark, data_dir, name):
+    """Where a stream keeps its state: a new folder when a file that it has read is gone or was written anew."""
+    root = lasting_path(spark, data_dir, f"streams/{name}")
+    files = table_files(spark, f"{data_dir}/actions.parquet")
+    start = uuid.uuid4().hex
+    if path_exists(spark, f"{root}/files/_SUCCESS"):
+        read = spark.read.schema("file string, stamp string, start string").parquet(f"{root}/files").collect()
+        if all(files.get(r.file) == r.stamp for r in read):
+            start = read[0].start if read else start
+    rows = [(file, stamp, start) for file, stamp in files.items()]
+    spark.createDataFrame(rows, "file string, stamp string, start string").coalesce(1).write.mode("overwrite").parquet(f"{root}/files")
+    return f"{root}/{start}"
+
+
 def _run_stream(spark, data_dir, name, write):
     """Bring a stream's stored batches up to date with the log; a second run goes on where the first ended."""
-    root = lasting_path(spark, data_dir, f"streams/{name}")
+    root = _stream_root(spark, data_dir, name)
     streams.run_stream(streams.read_action_stream(spark, data_dir),
                        lambda batch, batch_id: write(batch, batch_id, f"{root}/batches"), f"{root}/checkpoint")
     return f"{root}/batches"
@@ -591,6 +606,11 @@ def streaming_abandoned_carts(spark, data_dir):
                                    streams.stored_batches(spark, f"{path}/latest", streams.latest_received))
 
 
+def streaming_last_actions_user(spark, data_dir):
+    """Each user's latest action of every type in the last 32 days, from the streamed log."""
+    return streams.stored_last_actions(spark, _run_stream(spark, data_dir, "last_actions", streams.update_last_actions))
+
+
 # Models -----------------------------------------------------------------------------------
 
 _MODEL_TABLES = ("actions", "shoppers", "products", "product_comments")
