@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import config
 from cartwheel.functions.timecols import days_before, history
-from cartwheel.operators import audience, cadence, dimensions, events, pairwise, profile, quality, rollup, scaling, volume
+from cartwheel.operators import activity, audience, cadence, dimensions, events, funnel, pairwise, profile, quality, rollup, scaling, volume
 from cartwheel.plans import candidates, ranking
 from cartwheel.session import fresh_storage_path, path_exists, storage_path, table_files, table_version
 from cartwheel.sources import ingest, tables
@@ -859,3 +859,26 @@ def user_sessions(spark, data_dir):
 
 def related_items(spark, data_dir):
     return audience.related_items(_actions(spark, data_dir), tables.products(spark, data_dir), E)
+
+
+# Stored activity, funnels and reach ---------------------------------------------------------
+
+def user_activity_calendar(spark, data_dir):
+    """The days on which each user was active, by category and type, written as a table."""
+    return _written(activity.activity_calendar(_actions(spark, data_dir)), "activity_calendar")
+
+
+def item_reach_trend(spark, data_dir):
+    """Distinct users of each item over the last 1, 7 and 28 days, day by day; the daily summaries are written first."""
+    return activity.reach_trend(_written(activity.daily_reach(_actions(spark, data_dir)), "daily_reach"))
+
+
+def cart_to_purchase_funnel(spark, data_dir):
+    return funnel.cart_to_purchase_funnel(_actions(spark, data_dir))
+
+
+def purchase_click_attribution(spark, data_dir):
+    """Each purchase with the page module of the last click before it; purchases per module are written as a table."""
+    credited = _written(funnel.purchase_click_attribution(_actions(spark, data_dir)), "credited_purchases")
+    _written(credited.groupBy("model_id").agg(F.count(F.lit(1)).alias("purchases")), "purchases_by_module")
+    return credited

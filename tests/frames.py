@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("actions", "shoppers", "products", "product_comments", "action_csv_lines", "shopper_csv_bytes")
@@ -19,6 +20,8 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(value):
+    if isinstance(value, (list, np.ndarray)):
+        return tuple(_norm(pd.Timestamp(x) if isinstance(x, (np.datetime64, dt.date)) else x) for x in value)
     if value is None or (not isinstance(value, (list, tuple, dict)) and pd.isna(value)):
         return None
     if isinstance(value, float):
