@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.frames import map_rows
 from cartwheel.llm.templates import compile_template, unescape, unescape_line
 
 TEMPLATE = (
@@ -37,7 +38,7 @@ def format_conversations(conversations: DataFrame, template: str = TEMPLATE) ->
 
     turn = F.struct("turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
     turns = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return turns.mapInPandas(render, "conv_id long, formatted string, loss_spans array<struct<start:long,end:long>>")
+    return map_rows(turns, render, "conv_id string, formatted string, loss_spans array<struct<start:long,end:long>>", "conv_id")
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:
@@ -58,5 +59,5 @@ def formatted_digests(conversations: DataFrame) -> DataFrame:
                              len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(text)))
             yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    return format_conversations(conversations).mapInPandas(
-        digest, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return map_rows(format_conversations(conversations), digest, "conv_id string, n_turns long, turns_sha256 string, "
+                    "loss_chars long, loss_sha256 string, formatted_chars long", "conv_id")

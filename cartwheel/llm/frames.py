@@ -28,6 +28,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def map_rows(rows: DataFrame, work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, *ids: str) -> DataFrame:
+    """``mapInPandas`` for tables whose ``ids`` may be null: pandas would round whole numbers beside nulls.
+
+    They reach ``work`` as text, are strings in ``schema`` and get their own type back afterwards."""
+    done = rows.withColumns({c: F.col(c).cast("string") for c in ids}).mapInPandas(work, schema)
+    return done.withColumns({c: F.col(c).cast(rows.schema[c].dataType) for c in ids})
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and use it many times in ``body``.
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, deque
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.llm.frames import read_table
 
@@ -41,6 +41,10 @@ BOILERPLATE_WORDS = {
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "login", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share", "sidebar", "signup",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Those of them that also mark a single paragraph, heading or list entry inside an article.
+ADVERT_WORDS = {
+    "ad", "ads", "advert", "adverts", "advertisement", "cookie", "cookies", "newsletter", "promo", "related", "share", "social",
+    "sponsor", "sponsored", "subscribe"}
 COMMENT_WORDS = {"comment", "comments"}  # readers' comments are often articles of their own
 
 REGION_COST = 20.0  # of labelling a block against the region it lies in
@@ -62,11 +66,13 @@ class TextBlock:
     region: int
     wrappers: int = 0
 
-    def leaning(self) -> float:
-        """Positive for content: the cost of calling the block boilerplate; negative the other way round."""
+    def leaning(self, marked: bool) -> float:
+        """Positive for content: the cost of calling the block boilerplate; negative the other way round.
+
+        Short blocks lean to boilerplate on a page that has its article ``marked``, else to content."""
         links = self.link_chars / max(1, len(self.text))
         words = self.text.count(" ") + 1
-        return self.region * REGION_COST + min(words, 40) / 5 - 4 * links - 0.5
+        return self.region * REGION_COST + min(words, 40) / 5 - 4 * links + (-0.5 if marked else 0.5)
 
 
 def text_blocks(page: str) -> list[TextBlock]:
@@ -75,12 +81,14 @@ def text_blocks(page: str) -> list[TextBlock]:
     open_regions = [("", 0, 0, 0, False)]  # tag, number, region, wrappers, whether an article inside is boilerplate too
     parts: list[str] = []
     count, links, in_link, at = 0, 0, False, 0
+    advert = False  # whether the tag that opened the present block says so
 
     def close_block() -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(TextBlock(text, min(links, len(text)), *open_regions[-1][1:4]))
+            number, region, wrappers = open_regions[-1][1:4]
+            blocks.append(TextBlock(text, min(links, len(text)), number, -1 if advert else region, wrappers))
         parts.clear()
         links = 0
 
@@ -98,6 +106,9 @@ def text_blocks(page: str) -> list[TextBlock]:
         if not tag or tag in INLINE_TAGS:
             continue
         close_block()
+        values = " ".join(found[2] or found[3] or found[4] or "" for found in ATTRIBUTE.finditer(token[5] or ""))
+        names = set(re.split(r"[^a-z0-9]+", values.lower()))
+        advert = tag not in REGION_TAGS and not token[3] and bool(names & ADVERT_WORDS)
         if tag not in REGION_TAGS:
             continue
         if token[3]:
@@ -108,8 +119,6 @@ def text_blocks(page: str) -> list[TextBlock]:
         elif not token[5].endswith("/"):
             count += 1
             _, _, region, wrappers, sealed = open_regions[-1]
-            values = " ".join(found[2] or found[3] or found[4] or "" for found in ATTRIBUTE.finditer(token[5]))
-            names = set(re.split(r"[^a-z0-9]+", values.lower()))
             if tag in BOILERPLATE_TAGS - {"form"}:
                 region, sealed = -1, True
             elif tag == "form" or (tag not in CONTENT_TAGS | {"body"} and names & BOILERPLATE_WORDS):
@@ -194,10 +203,11 @@ class FlowNetwork:
 def content_labels(blocks: list[TextBlock]) -> list[bool]:
     """Whether each block is content, by the minimum cut of the page."""
     count = len(blocks)
+    marked = any(block.region > 0 for block in blocks)
     network, content, boilerplate = FlowNetwork(count + 2), count, count + 1
     last_of: dict[int, int] = {}
     for i, block in enumerate(blocks):
-        leaning = block.leaning()
+        leaning = block.leaning(marked)
         if leaning > 0:
             network.connect(content, i, leaning)
         else:
@@ -218,15 +228,13 @@ def main_text(page: str | None) -> str:
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Replace html by text, the main text, and n_chars, its code points. Null and empty pages give an empty text."""
-    others = [c for c in pages.columns if c not in ("html", "text", "n_chars")]
-    types = ", ".join(f"`{c}` {pages.schema[c].dataType.simpleString()}" for c in others)
+    @F.pandas_udf("string")
+    def extract(htmls: pd.Series) -> pd.Series:
+        return pd.Series([main_text(page) for page in htmls], dtype=object)
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [main_text(page) for page in batch["html"]]
-            yield batch[others].assign(text=texts, n_chars=[len(text) for text in texts])
-
-    return pages.select(*others, "html").mapInPandas(extract, f"{types}, text string, n_chars long")
+    others = [c for c in pages.columns if c not in ("html", "text", "n_chars")]
+    texts = pages.select(*others, extract("html").alias("text"))
+    return texts.select("*", F.length("text").cast("long").alias("n_chars"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.llm.frames import read_table, shingle_hashes
+from cartwheel.llm.frames import map_rows, read_table, shingle_hashes
 
 SHINGLE = 2  # words
 CONTAINMENT = 0.8  # least share of a notice's shingles
@@ -222,7 +222,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None)
                          for name, share, first, last in places]
             yield pd.DataFrame(rows, columns=["doc_id", "license", "containment", "start", "end"])
 
-    return docs.select("doc_id", "text").mapInPandas(scan, "doc_id long, license string, containment double, start long, end long")
+    return map_rows(docs.select("doc_id", "text"), scan, "doc_id string, license string, containment double, start long, end long", "doc_id")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Mix sources to target weights by repeating documents a Poisson number of times.
 
 Each document's count is drawn by inverting the Poisson distribution at a uniform number hashed
-from its id, so a re-run or a recomputed task repeats the same documents equally often.
+from its id and content, so a re-run or a recomputed task repeats the same documents equally often.
 """
 
 from __future__ import annotations
@@ -48,8 +48,8 @@ def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, exponent
 def mix(docs: DataFrame, rates: DataFrame, key: str = "doc_id", seed: int = 17) -> DataFrame:
     """Repeat each row of ``docs`` by its source's rate and shuffle all copies globally.
 
-    Adds ``copy`` (1-based, replacing an input column of that name). Rows with an equal key are
-    drawn alike. Sources missing from ``rates`` are dropped, as is a document that draws 0.
+    Adds ``copy`` (1-based, replacing an input column of that name). Rows that are equal in all columns are
+    drawn alike; those with a null key are drawn one by one, told apart by their place in the table. Sources missing from ``rates`` are dropped, as is a document that draws 0.
     The rates are stored first, so the join is broadcast only if their known size is small.
     """
     parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_MEAN)).cast("int")
@@ -58,12 +58,15 @@ def mix(docs: DataFrame, rates: DataFrame, key: str = "doc_id", seed: int = 17)
         poisson_steps(F.col("rate") / F.col("__parts")).alias("__steps")), "poisson_steps")
 
     def draw(part):
-        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), part), 11) * F.lit(2.0**-53)
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "__drawn", part), 11) * F.lit(2.0**-53)
         return F.size(F.filter("__steps", lambda step: step <= uniform))
 
     count = F.aggregate(F.sequence(F.lit(1), F.col("__parts")), F.lit(0), lambda total, part: total + draw(part))
-    place = F.xxhash64(F.lit(seed), F.lit("place"), F.col(key), F.col("copy"))
-    return (docs.drop("copy").join(steps, F.col("source").eqNullSafe(F.col("__source")))
+    # equal rows are spread too
+    place = F.xxhash64(F.lit(seed), F.lit("place"), "__drawn", "__number", "copy")
+    numbered = docs.withColumn("__number", F.monotonically_increasing_id())
+    drawn = F.xxhash64(*docs.columns, F.when(F.col(key).isNull(), F.col("__number")))
+    return (numbered.withColumn("__drawn", drawn).drop("copy").join(steps, F.col("source").eqNullSafe(F.col("__source")))
             .withColumn("__count", count).where("__count > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__count"))))
             .withColumn("__place", place)

@@ -18,11 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.joins import join_lookup
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.frames import HashFilter, read_table, shingle_hashes, stored, word_hashes
+from cartwheel.llm.frames import HashFilter, map_rows, read_table, shingle_hashes, stored, word_hashes
 
 COUNTERS = 1 << 21  # shingle frequencies are counted in a table of this fixed size
-SLICES = 32  # parts of that table that are summed apart
+SLICES = 256  # parts of that table that are summed apart
+TOGETHER = 256  # tables that are summed in one step
 GROUP_SHINGLES = 500_000  # a group is split so that its parts hold about this many
 SPARE = 25  # one more rare shingle is taken for each so many of a set, and one common one ignored in turn
 COLUMNS = 4_096  # shingles compared at once when groups are opened
@@ -46,7 +48,8 @@ def shingle_frequencies(docs: DataFrame, length: int) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(totals, (shingle_set(text, length) >> shift).astype(np.int64), 1)
-        yield pd.DataFrame({"slice": range(SLICES), "counts": [part.tobytes() for part in np.split(totals, SLICES)]})
+        used = [(number, part.tobytes()) for number, part in enumerate(np.split(totals, SLICES)) if part.any()]
+        yield pd.DataFrame(used, columns=["slice", "counts"])
 
     def add(key: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(COUNTERS // SLICES, np.uint32)
@@ -55,8 +58,11 @@ def shingle_frequencies(docs: DataFrame, length: int) -> np.ndarray:
                 total += np.frombuffer(counts, np.uint32)
         yield pd.DataFrame({"slice": [key[0]], "counts": [total.tobytes()]})
 
+    # one table for each task: first those of neighbouring tasks are summed, so that no sum reads very many
     schema = "slice int, counts binary"
-    sums = docs.select("text").mapInPandas(count, schema).groupBy("slice").applyInPandas(add, schema).collect()
+    group = F.floor(F.spark_partition_id() / TOGETHER)
+    sums = docs.select("text").mapInPandas(count, schema).withColumn("group", group).groupBy("slice", "group").applyInPandas(add, schema)
+    sums = sums.groupBy("slice").applyInPandas(add, schema).collect()
     table = np.zeros(COUNTERS, np.uint32)
     for slice_, counts in sums:
         size = COUNTERS // SLICES
@@ -87,8 +93,8 @@ def describe_sets(docs: DataFrame, length: int, percent: int) -> DataFrame:
             yield pd.concat([batch[["doc_id", "row_id"]].reset_index(drop=True),
                              pd.DataFrame(rows, columns=["set_id", "n_shingles", "rare"])], axis=1)
 
-    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), "text").mapInPandas(
-        describe, "doc_id long, row_id long, set_id long, n_shingles long, rare array<long>")
+    return map_rows(docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), "text"), describe,
+                    "doc_id string, row_id long, set_id long, n_shingles long, rare array<long>", "doc_id")
 
 
 def _similar(common: np.ndarray, sizes: np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
@@ -250,9 +256,9 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFr
     Texts with fewer words are one shingle; null and blank texts have none and are linked with nothing. Rows
     with an equal doc_id but different texts are judged apart.
     """
-    labelled = label_parts(docs, length, percent)
-    smallest = labelled.where("part is not null").groupBy(F.col("part").alias("of_part")).agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(smallest, F.col("part") == F.col("of_part"), "left").select(
+    labelled = stored(label_parts(docs, length, percent), "labelled")
+    smallest = labelled.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
+    return join_lookup(labelled, smallest, ["part"]).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from cartwheel.llm import components, decontamination, mixing, near_duplicates, sharding
+from cartwheel.llm import chat, components, decontamination, licenses, mixing, near_duplicates, sharding
 
 
 def plain_groups(texts: dict[int, str], length: int, percent: int) -> dict[int, int]:
@@ -105,6 +105,50 @@ def test_edited_copies_are_found_beside_full_ones(spark):
     assert got == {(i, i // (len(docs) // len(items))) for i in range(len(docs))}
 
 
+def test_everyday_phrases_are_no_leaks(spark):
+    """Made-up questions and harmless texts that share a phrase only; a real copy and an edited one are still found."""
+    items = spark.createDataFrame([(i, f"p{i} q{i} is the name of r{i}") for i in range(120)], "item_id long, text string")
+    texts = [f"x{i} y{i} is the name of z{i} today" for i in range(120)] + ["so p7 q7 is the name of r7", "p8 q8 was the name of r8"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(120, 7), (121, 8)}
+
+
+def test_leaks_equal_all_pairs(spark):
+    """Made-up items and edited copies: the join finds what aligning every document with every item finds."""
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(900)]
+    items = [rng.choices(words, k=rng.choice([5, 20, 45])) for _ in range(15)]
+    docs = []
+    for _ in range(60):
+        copy = [w if rng.random() < 0.8 else rng.choice(words) for w in rng.choice(items)]
+        docs.append(rng.choices(words, k=rng.randrange(40)) + copy + rng.choices(words, k=rng.randrange(40)))
+    want = {}
+    for (d, doc), (i, item) in itertools.product(enumerate(docs), enumerate(items)):
+        runs = lambda text: {tuple(text[k:k + 3]) for k in range(len(text) - 2)}
+        ids = {w: k for k, w in enumerate(words)}
+        best, _ = decontamination.align(np.array([ids[w] for w in item]), np.array([ids[w] for w in doc]))
+        if best >= len(item) and runs(item) & runs(doc):
+            want[d, i] = best / (2 * len(item))
+    tables = (spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(rows)], f"{name} long, text string")
+              for rows, name in ((docs, "doc_id"), (items, "item_id")))
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.find_leaks(*tables).collect()}
+    assert got == want and len(want) > 30
+
+
+@pytest.mark.parametrize("given", [(2**53 + 1, None), (None, None)])
+def test_ids_stay_whole_beside_null_ones(spark, given):
+    """Made-up rows whose ids no double can hold, next to rows without an id."""
+    item = " ".join(f"t{i}" for i in range(12))
+    docs = spark.createDataFrame([(i, f"{item} {licenses.NOTICES['MPL-2.0'][0]}") for i in given], "doc_id long, text string")
+    items = docs.select(docs.doc_id.alias("item_id"), "text")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()} == set(itertools.product(given, given))
+    assert {r.doc_id for r in near_duplicates.group_similar(docs).collect()} == set(given)
+    assert {r.doc_id for r in licenses.scan_licenses(docs).collect()} == set(given)
+    turns = docs.selectExpr("doc_id as conv_id", "1 as turn", "'user' as role", "text")
+    assert {r.conv_id for r in chat.formatted_digests(turns).collect()} == set(given)
+
+
 def test_no_alignment_exceeds_its_limit():
     rng = np.random.default_rng(4)
     for _ in range(200):
@@ -121,6 +165,13 @@ def test_mixing_hits_its_shares_and_repeats_itself(spark):
     assert mixed.exceptAll(mixing.mix(docs.repartition(7), mixing.repetition_rates(docs, weights))).count() == 0
 
 
+def test_rows_without_an_id_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(i if i % 2 else None, "text", "a") for i in range(8_000)], "doc_id long, text string, source string")
+    rates = spark.createDataFrame([("a", 0.5)], "source string, rate double")
+    counts = {bool(r.known): r["count"] for r in mixing.mix(docs, rates).groupBy(docs.doc_id.isNotNull().alias("known")).count().collect()}
+    assert counts[True] == pytest.approx(2_000, rel=0.1) and counts[False] == pytest.approx(2_000, rel=0.1)
+
+
 def test_mixing_odd_documents(odd_documents, no_documents):
     assert mixing.mix(odd_documents, mixing.repetition_rates(odd_documents)).columns == [*odd_documents.columns, "copy"]
     assert mixing.mix(no_documents, mixing.repetition_rates(no_documents)).count() == 0

@@ -198,7 +198,7 @@ def test_minimum_cut_equals_best_labelling():
               [(1, 1, 0), (30, 1, 0), (2, 2, 0), (1, 3, 0), (25, 3, 0), (3, 1, 0), (1, 1, -1)]]
 
     def cost(labels):
-        total = sum(max(0, b.leaning()) if not kept else max(0, -b.leaning()) for b, kept in zip(blocks, labels))
+        total = sum(max(0, b.leaning(False)) if not kept else max(0, -b.leaning(False)) for b, kept in zip(blocks, labels))
         last = {}
         for i, block in enumerate(blocks):
             total += html_text.NEIGHBOUR_TIE * (i > 0 and labels[i] != labels[i - 1])
@@ -208,3 +208,20 @@ def test_minimum_cut_equals_best_labelling():
 
     every = [[bool(n >> i & 1) for i in range(len(blocks))] for n in range(1 << len(blocks))]
     assert cost(html_text.content_labels(blocks)) == pytest.approx(min(map(cost, every)))
+
+
+def test_short_pages_and_adverts():
+    """Made-up pages."""
+    assert html_text.main_text("<body><p>Closed today.</p></body>") == "Closed today."
+    assert html_text.main_text("<body><ul><li><a href=x>Home</a><li><a href=y>News</a></ul><p>Closed.</p></body>") == "Closed."
+    page = "<article><h2 class='post-header'>Title</h2><p>One two.</p><p class='advert'>Buy <b>now</b>!<p>Three four.</p></article>"
+    assert html_text.main_text(page) == "Title One two. Three four."
+
+
+def test_pages_table(spark):
+    """Nulls, an empty table, and input columns named like the result's."""
+    pages = spark.createDataFrame([(2**53 + 1, None), (None, "<p>Some text here.</p>"), (3, "")], "page_id long, html string")
+    clashing = pages.selectExpr("*", "'old' AS text", "'kept' AS url", "7 AS n_chars")
+    got = {(r.page_id, r.url, r.text, r.n_chars) for r in html_text.extract_text(clashing).collect()}
+    assert got == {(2**53 + 1, "kept", "", 0), (None, "kept", "Some text here.", 15), (3, "kept", "", 0)}
+    assert html_text.extract_text(clashing.where("false")).count() == 0
