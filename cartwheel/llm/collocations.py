@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +25,7 @@ BREAKS = b".,;:!?\n\v\f\r"  # no phrase reaches across these
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(BREAKS))
 TRIGGER = 8  # one word in so many ends a chunk
 HELD = 500_000  # phrases that a task gathers before it passes their counts on
+CHUNKS_PER_BUCKET = 100_000  # distinct chunks for each bucket of phrases that one step adds up
 
 LONGEST = 3
 LEAST_COUNT = 10
@@ -78,51 +80,102 @@ def phrases_of(words: list[bytes], size: int, first: int) -> list[bytes]:
     return [b" ".join(words[i:i + size]) for i in range(first, len(words) - size + 1)]
 
 
-def count_phrases(dictionary: DataFrame, sizes: list[int], shorter: DataFrame | None = None) -> DataFrame:
-    """(lang, size, phrase, a): how often the texts hold each phrase of ``sizes`` words, overlapping occurrences included.
-
-    A phrase is no more frequent than its parts. With ``shorter``, only those count whose first and last ``size`` - 1
-    words are both in it; a few others may come along.
+class PhraseCounts:
+    """Counts of phrases by language and size, passed on in parcels of one bucket each: rows for each phrase would cost far more."""
+
+    def __init__(self, buckets: int):
+        self.buckets, self.held = buckets, 0
+        self.single: dict[tuple[str, int], list[bytes]] = defaultdict(list)  # phrases to count once each
+        self.counts: dict[tuple[str, int], Counter[bytes]] = defaultdict(Counter)
+
+    def add(self, group: tuple[str, int], phrases: list[bytes], times: int) -> None:
+        self.held += len(phrases)
+        if times == 1:
+            self.single[group] += phrases
+        else:
+            counts = self.counts[group]
+            for phrase in phrases:
+                counts[phrase] += times
+
+    def parcels(self) -> Iterator[pd.DataFrame]:
+        """Rows of ``PARCEL`` with all counts so far, which are forgotten."""
+        rows = []
+        for group in self.single.keys() | self.counts.keys():
+            counts = self.counts[group]
+            counts.update(self.single.pop(group, ()))
+            phrases = np.array([*counts, None], object)[:-1]
+            buckets = np.fromiter(map(zlib.crc32, counts), np.int64, len(counts)) % self.buckets
+            order = np.argsort(buckets, kind="stable")
+            times = np.fromiter(counts.values(), np.int64, len(counts))[order]
+            edges = np.flatnonzero(np.diff(buckets[order], prepend=-1, append=-1))
+            for start, end in zip(edges, edges[1:]):
+                rows.append((int(buckets[order[start]]), *group, b"\n".join(phrases[order[start:end]]), times[start:end].tobytes()))
+        self.counts.clear()
+        self.held = 0
+        yield pd.DataFrame(rows, columns=["bucket", "lang", "size", "phrases", "times"])
+
+
+PARCEL = "bucket long, lang string, size int, phrases binary, times binary"
+
+
+def count_phrases(dictionary: DataFrame, sizes: list[int], least_count: int, shorter: DataFrame | None = None) -> DataFrame:
+    """(lang, size, phrase, a): phrases of ``sizes`` words that the texts hold ``least_count`` times, overlapping ones included.
+
+    One more row for each language and size, or several, has a null phrase and counts all its phrases. A phrase is
+    no more frequent than its parts. With ``shorter``, only those of the one size are looked at whose first and last
+    words, all but one, are both in it.
     """
     frequent = HashFilter(shorter.select(F.xxhash64("lang", "phrase"))) if shorter else None
+    buckets = max(64, dictionary.count() // CHUNKS_PER_BUCKET)
+
+    def promising(batch: pd.DataFrame, size: int, likely) -> Iterator[tuple[str, bytes, int]]:
+        """(lang, phrase, times) of the batch whose two parts may be frequent."""
+        parts, hashes, rows = [], [], []
+        for lang, carried, chunk, times in zip(batch["lang"], batch["carried"], batch["chunk"], batch["times"], strict=True):
+            found = phrases_of(chunk.split(b" "), size - 1, max(0, carried - size + 1))
+            if len(found) > 1:
+                seed = xxhash.xxh64_intdigest(lang.encode(), 42)
+                hashes += [xxhash.xxh64_intdigest(part, seed) for part in found]
+                parts += found
+                rows.append((lang, times, len(parts)))
+        if parts:
+            known = likely(np.array(hashes, np.uint64))
+            ends = np.array([end for _, _, end in rows])
+            both = known[:-1] & known[1:]
+            both[ends[:-1] - 1] = False  # parts of different chunks
+            places = np.flatnonzero(both)
+            for place, row in zip(places.tolist(), np.searchsorted(ends, places, "right").tolist()):
+                yield rows[row][0], parts[place] + b" " + parts[place + 1].rsplit(b" ", 1)[-1], rows[row][1]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        likely = frequent.single_tester() if frequent else None
-        digest = xxhash.xxh64_intdigest
-        single: dict[tuple[str, int], list[bytes]] = defaultdict(list)  # phrases of chunks that occur once
-        counts: dict[tuple[str, int], Counter[bytes]] = defaultdict(Counter)
-        held = 0
-
-        def gathered() -> Iterator[pd.DataFrame]:
-            for group in single.keys() | counts.keys():
-                counts[group].update(single[group])
-                yield pd.DataFrame({"lang": group[0], "size": group[1], "phrase": list(counts[group]), "a": list(counts[group].values())})
-            single.clear()
-            counts.clear()
-
+        likely = frequent.tester() if frequent else None
+        counts = PhraseCounts(buckets)
         for batch in batches:
-            for lang, carried, chunk, times in zip(batch["lang"], batch["carried"], batch["chunk"], batch["times"], strict=True):
-                words = chunk.split(b" ")
-                for size in sizes:
-                    first = max(0, carried - size + 1)  # the first phrase that ends in a word of this chunk alone
-                    phrases = phrases_of(words, size, first)
-                    if likely and phrases:
-                        seed = digest(lang.encode(), 42)
-                        known = [likely(digest(part, seed)) for part in phrases_of(words, size - 1, first)]
-                        phrases = [phrase for phrase, a, b in zip(phrases, known, known[1:]) if a and b]
-                    held += len(phrases)
-                    if times == 1:
-                        single[lang, size] += phrases
-                    else:
-                        for phrase in phrases:
-                            counts[lang, size][phrase] += times
-            if held > HELD:
-                yield from gathered()
-                held = 0
-        yield from gathered()
-
-    return dictionary.mapInPandas(count, "lang string, size int, phrase binary, a long").groupBy(
-        "lang", "size", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("a").alias("a"))
+            if likely:
+                for lang, phrase, times in promising(batch, sizes[0], likely):
+                    counts.add((lang, sizes[0]), [phrase], times)
+            else:
+                for lang, carried, chunk, times in zip(batch["lang"], batch["carried"], batch["chunk"], batch["times"], strict=True):
+                    words = chunk.split(b" ")
+                    for size in sizes:  # phrases that end in a word of this chunk alone
+                        counts.add((lang, size), phrases_of(words, size, max(0, carried - size + 1)), times)
+            if counts.held > HELD:
+                yield from counts.parcels()
+        yield from counts.parcels()
+
+    def add_up(key: tuple, parcels: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[tuple[str, int], Counter[bytes]] = defaultdict(Counter)
+        for batch in parcels:
+            for lang, size, phrases, times in zip(batch["lang"], batch["size"], batch["phrases"], batch["times"], strict=True):
+                total = totals[lang, size]
+                for phrase, more in zip(phrases.split(b"\n"), np.frombuffer(times, np.int64).tolist()):
+                    total[phrase] += more
+        for (lang, size), total in totals.items():
+            often = {phrase.decode("utf-8", "surrogatepass"): a for phrase, a in total.items() if a >= least_count}
+            yield pd.DataFrame({"lang": lang, "size": size, "phrase": [None, *often], "a": [sum(total.values()), *often.values()]})
+
+    parcels = dictionary.mapInPandas(count, PARCEL)
+    return parcels.groupBy("bucket").applyInPandas(add_up, "lang string, size int, phrase string, a long")
 
 
 def score_cuts(phrases: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -163,12 +216,12 @@ def find_collocations(docs: DataFrame, longest: int = LONGEST, least_count: int
     ``und``. Other columns are ignored.
     """
     dictionary = stored(chunk_dictionary(docs, longest), "chunks")
-    counts = stored(count_phrases(dictionary, [1, 2]), "phrases")
-    totals = counts.where("size = 1").groupBy("lang").agg(F.sum("a").alias("n"))
-    frequent = counts.where(F.col("a") >= least_count)
+    counts = stored(count_phrases(dictionary, [1, 2], least_count), "phrases")
+    totals = counts.where("size = 1 AND phrase IS NULL").groupBy("lang").agg(F.sum("a").alias("n"))
+    frequent = counts.where("phrase IS NOT NULL")
     for size in range(3, longest + 1):
-        longer = count_phrases(dictionary, [size], frequent.where(F.col("size") == size - 1))
-        frequent = frequent.unionByName(stored(longer.where(F.col("a") >= least_count), "phrases"))
+        longer = count_phrases(dictionary, [size], least_count, frequent.where(F.col("size") == size - 1))
+        frequent = frequent.unionByName(stored(longer.where("phrase IS NOT NULL"), "phrases"))
     phrases = frequent.where("size > 1").select("lang", "phrase", "a")
     scored = score_cuts(without_fragments(phrases), frequent)
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
