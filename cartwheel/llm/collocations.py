@@ -23,7 +23,7 @@ from cartwheel.llm.frames import HashFilter, read_table, stored
 
 BREAKS = b".,;:!?\n\v\f\r"  # no phrase reaches across these
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(BREAKS))
-TRIGGER = 8  # one word in so many ends a chunk
+TRIGGER = 32  # one word in so many ends a chunk
 HELD = 500_000  # phrases that a task gathers before it passes their counts on
 CHUNKS_PER_BUCKET = 100_000  # distinct chunks for each bucket of phrases that one step adds up
 
@@ -38,11 +38,13 @@ def cut_chunks(text: str | None, longest: int) -> Iterator[tuple[int, bytes]]:
     """(carried, chunk) for every chunk of a text; the first ``carried`` words are the end of the chunk before."""
     for piece in (text or "").encode("utf-8", "surrogatepass").translate(PLAIN).split(b"\n"):
         words = piece.split()
+        if not words:
+            continue
         start = done = 0
-        for last, word in enumerate(words, start=1):
-            if last == len(words) or zlib.crc32(word) % TRIGGER == 0:
-                yield done - start, b" ".join(words[start:last])
-                start, done = max(0, last - longest + 1), last
+        for last in [place for place, word in enumerate(words[:-1], start=1) if not zlib.crc32(word) % TRIGGER]:
+            yield done - start, b" ".join(words[start:last])
+            start, done = max(0, last - longest + 1), last
+        yield done - start, b" ".join(words[start:])
 
 
 def _gathered(counts: Counter, names: list[str]) -> pd.DataFrame:
