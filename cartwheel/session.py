@@ -90,7 +90,7 @@ def at_once(*steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time, so that small jobs share the cores; their results in order.
 
     Steps are threads of the driver program that start Spark jobs. The first error is raised once all have ended."""
-    inherit = inheritable_thread_target(SparkSession.getActiveSession())
+    inherit = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(steps)) as pool:
         return [done.result() for done in [pool.submit(inherit(step)) for step in steps]]
 
