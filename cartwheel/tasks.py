@@ -371,6 +371,24 @@ def rank_normalise(spark, data_dir):
     return scaling.rank_normalise(renamed, ["user_id"])
 
 
+def approx_rank_normalise(spark, data_dir):
+    """Rank fractions of each user's activity spans, counts and rates, from quantile sketches."""
+    return scaling.approx_rank_normalise(cadence.type_intensity(_actions(spark, data_dir), "user", *history(E)), ["user_id"])
+
+
+def profile_drift(spark, data_dir):
+    """How far the profile features of the user candidates moved between the training and the scoring cutoff."""
+    sides = []
+    for cutoff in (config.TRAIN_CUTOFF, config.SCORING_CUTOFF):
+        profiles = profile.user_profile(*_profile_inputs(spark, data_dir), cutoff)
+        features = [c for c in profiles.columns if c.startswith("prof_")]
+        users = candidates.user_candidates(_actions(spark, data_dir), cutoff)
+        sides.append(users.join(profiles, "user_id", "left").select(
+            *[F.coalesce(c, F.lit(0)).alias(c.removeprefix("prof_")) for c in features]))
+    return scaling.distribution_shift(*sides, sides[0].columns).select(
+        "feature", F.col("mean_before").alias("mean_train"), F.col("mean_after").alias("mean_score"), "gap")
+
+
 def fill_missing(spark, data_dir):
     actions = _actions(spark, data_dir)
     start, end = history(E)
@@ -714,12 +732,18 @@ def user_model_jobs(spark, data_dir):
     return jobs.user_jobs(run, store)
 
 
+def _both_scores(spark, data_dir, store, *cutoffs):
+    """Each user's best item by the pair model, and the scores of the user models."""
+    from cartwheel.plans import jobs
+    pair_run, user_run = (_run(spark, data_dir, kind, *cutoffs)[0] for kind in ("pair", "user"))
+    return jobs.score_both(pair_run, user_run, store)
+
+
 def _submission(spark, data_dir, *cutoffs):
     """Score with the pair model and the user models, and merge the scores to one item per targeted user."""
     from cartwheel.plans import jobs
     store = fresh_storage_path(spark, "submission")
-    pair_run, user_run = (_run(spark, data_dir, kind, *cutoffs)[0] for kind in ("pair", "user"))
-    return jobs.submission(*jobs.score_both(pair_run, user_run, store), store)
+    return jobs.submission(*_both_scores(spark, data_dir, store, *cutoffs), store)
 
 
 def purchase_intent_submission(spark, data_dir):
@@ -739,6 +763,20 @@ def backtest_submission(spark, data_dir):
             .select("user_id", "sku_id", F.coalesce("label", F.lit(0)).alias("label"), F.coalesce("pred", F.lit(0)).alias("pred")))
 
 
+def submission_size_curve(spark, data_dir):
+    """Every length of both ranked user lists of five days earlier, marked with what users then bought."""
+    best, scores = _both_scores(spark, data_dir, fresh_storage_path(spark, "size_curve"), days_before(E, config.LABEL_DAYS), E)
+    actions = _actions(spark, data_dir)
+    users, pairs = candidates.user_labels(actions, E), candidates.pair_labels(actions, E)
+    blended = ranking.blend_scores(*[scores.where(F.col("model") == k).select("user_id", "score") for k in (0, 1, 2)])
+    hit = F.coalesce(F.col("label"), F.lit(0)).alias("hit")
+    ranked = (blended.join(users, "user_id", "left").select(F.lit("user").alias("list"), "user_id", F.col("blend").alias("score"), hit)
+              .unionByName(best.join(pairs, ["user_id", "sku_id"], "left").select(F.lit("pair").alias("list"), "user_id", "score", hit)))
+    truths = (users.agg(F.count("*").alias("truths")).withColumn("list", F.lit("user"))
+              .unionByName(pairs.agg(F.count("*").alias("truths")).withColumn("list", F.lit("pair"))))
+    return ranking.size_curve(ranked, truths)
+
+
 def user_model_scores_at_training_cutoff(spark, data_dir):
     """Scores of the user models trained five days earlier, beside what the users then did."""
     run, _ = _run(spark, data_dir, "user", days_before(E, config.LABEL_DAYS), E)
@@ -861,6 +899,12 @@ def related_items(spark, data_dir):
     return audience.related_items(_actions(spark, data_dir), tables.products(spark, data_dir), E)
 
 
+def item_recommendations(spark, data_dir):
+    """Ten catalogue items for every user candidate."""
+    actions = _actions(spark, data_dir)
+    return audience.recommend_items(actions, tables.products(spark, data_dir), candidates.user_candidates(actions, E), E)
+
+
 # Stored activity, funnels and reach ---------------------------------------------------------
 
 def user_activity_calendar(spark, data_dir):
