@@ -22,12 +22,17 @@ def count_where(condition: Column) -> Column:
     return F.count_if(condition)
 
 
-def type_counts_exprs(prefix: str = "n_", suffix: str = "", condition: Column | None = None) -> list[Column]:
+def events_where(condition: Column) -> Column:
+    """Number of events meeting the condition, where each row stands for ``events`` of them (0 when none)."""
+    return F.coalesce(F.sum(F.when(condition, F.col("events"))), F.lit(0)).cast("bigint")
+
+
+def type_counts_exprs(prefix: str = "n_", suffix: str = "", condition: Column | None = None, count=count_where) -> list[Column]:
     """One count per action type, named ``{prefix}{type}{suffix}``."""
     out = []
     for code, name in config.ACTION_TYPES.items():
         cond = is_type(code) if condition is None else (condition & is_type(code))
-        out.append(count_where(cond).alias(f"{prefix}{name}{suffix}"))
+        out.append(count(cond).alias(f"{prefix}{name}{suffix}"))
     return out
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import config
-from cartwheel.functions.aggregates import count_where, is_type, safe_ratio, type_counts_exprs
+from cartwheel.functions.aggregates import count_where, events_where, is_type, safe_ratio, type_counts_exprs
 from cartwheel.functions.timecols import (
     age_days, calendar_days, feature_window, floor_hours, history, last_days, ts_lit,
 )
@@ -59,8 +59,8 @@ def type_intensity(actions: DataFrame, grain: str, start, end) -> DataFrame:
         sel = is_type(code)
         exprs += [F.min(F.when(sel, F.col("time"))).alias(f"_first_{name}"),
                   F.max(F.when(sel, F.col("time"))).alias(f"_last_{name}"),
-                  count_where(sel).alias(f"count_{name}")]
-    agg = events_in(actions, start, end, *keys, "type", "time").groupBy(*keys).agg(*exprs)
+                  events_where(sel).alias(f"count_{name}")]
+    agg = events_in(actions, start, end, *keys, "type", "time", "events").groupBy(*keys).agg(*exprs)
     cols = []
     for name in TYPES.values():
         span = F.coalesce(floor_hours(F.col(f"_first_{name}"), F.col(f"_last_{name}")) + 1, F.lit(0)).cast("bigint")
@@ -145,9 +145,9 @@ def purchase_histogram(actions: DataFrame, grain: str, cutoff, width: int = 5) -
     start, end = feature_window(cutoff)
     n_buckets = (config.FEATURE_DAYS - 1) // width + 1
     bucket = F.floor(age_days(cutoff) / F.lit(width))
-    return (events_in(actions, start, end, *keys, "type", "time").where(is_type(config.BUY))
-            .select(*keys, bucket.alias("b"))
-            .groupBy(*keys).agg(*[count_where(F.col("b") == k).alias(f"buys_b{k}") for k in range(n_buckets)]))
+    return (events_in(actions, start, end, *keys, "type", "time", "events").where(is_type(config.BUY))
+            .select(*keys, bucket.alias("b"), "events")
+            .groupBy(*keys).agg(*[events_where(F.col("b") == k).alias(f"buys_b{k}") for k in range(n_buckets)]))
 
 
 def _newest_buckets(actions: DataFrame, keys: list[str], cutoff, width: int, n_buckets: int) -> DataFrame:
@@ -188,13 +188,13 @@ def event_decay_score(actions: DataFrame, grain: str, cutoff, constants=None) ->
     constants = constants or config.EVENT_DECAY
     keys = grain_keys(grain)
     start, end = feature_window(cutoff)
-    events = (events_in(actions, start, end, *keys, "type", "time", "cate", "brand")
-              .select(*keys, "type", "cate", "brand", age_days(cutoff).alias("age")))
+    events = (events_in(actions, start, end, *keys, "type", "time", "cate", "brand", "events")
+              .select(*keys, "type", "cate", "brand", "events", age_days(cutoff).alias("age")))
     exprs = []
     for code, name in TYPES.items():
         a, b = constants[code]
         score = F.lit(a) * F.pow(F.col("age") + 1, F.lit(-b))
-        exprs.append(F.sum(F.when(is_type(code), score).otherwise(F.lit(0.0))).alias(f"score_{name}"))
+        exprs.append(F.sum(F.when(is_type(code), score * F.col("events")).otherwise(F.lit(0.0))).alias(f"score_{name}"))
     return events.groupBy(*keys).agg(*exprs, F.max("cate").alias("cate"), F.max("brand").alias("brand"))
 
 

@@ -39,7 +39,14 @@ def target_category_actions(actions: DataFrame, start, end,
     return action_window(actions, start, end).where(F.col("cate") == F.lit(target))
 
 
+def counted(actions: DataFrame) -> DataFrame:
+    """The log with the column ``events``: 1 unless it is a daily log, whose rows stand for several events each."""
+    return actions if "events" in actions.columns else actions.withColumn("events", F.lit(1))
+
+
 def events_in(actions: DataFrame, start, end, *columns: str) -> DataFrame:
-    """Range filter plus column pruning, the common first step of every feature."""
-    selected = actions.where(in_range(start, end))
+    """Range filter plus column pruning, the common first step of every feature.
+
+    ``events`` may be asked for like a column: how many events a row stands for."""
+    selected = (counted(actions) if "events" in columns else actions).where(in_range(start, end))
     return selected.select(*columns) if columns else selected

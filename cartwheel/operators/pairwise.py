@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import config
-from cartwheel.functions.aggregates import count_where, flag, is_type, safe_ratio
+from cartwheel.functions.aggregates import count_where, events_where, flag, is_type, safe_ratio
 from cartwheel.functions.timecols import age_days, date_lit, days_before, feature_window, floor_hours, history
 from cartwheel.operators.events import events_in, grain_keys
 
@@ -26,8 +26,8 @@ def last_day_counts(actions: DataFrame, grain: str, cutoff) -> DataFrame:
     Counts per (key, type, age) first, then ``min_by`` picks the newest age's count."""
     keys = grain_keys(grain)
     start, end = history(cutoff)
-    per_age = (events_in(actions, start, end, *keys, "type", "time")
-               .groupBy(*keys, "type", age_days(cutoff).alias("age")).agg(F.count("*").alias("cnt")))
+    per_age = (events_in(actions, start, end, *keys, "type", "time", "events")
+               .groupBy(*keys, "type", age_days(cutoff).alias("age")).agg(F.sum("events").alias("cnt")))
     exprs = [F.coalesce(F.min_by("cnt", F.when(is_type(code), F.col("age"))), F.lit(0)).alias(f"last_{name}")
              for code, name in TYPES.items()]
     return per_age.groupBy(*keys).agg(*exprs)
@@ -40,7 +40,7 @@ def _keyed_events(actions: DataFrame, start, end, *columns: str) -> DataFrame:
     """Events with both keys present. Stating the non-null keys up front gives the pair,
     user and item branches of a share the same scan and aggregation, so Spark reuses one
     shuffle of pair counts for all three instead of aggregating the log three times."""
-    return (events_in(actions, start, end, "user_id", "sku_id", *columns)
+    return (events_in(actions, start, end, "user_id", "sku_id", "events", *columns)
             .where(F.col("user_id").isNotNull() & F.col("sku_id").isNotNull()))
 
 
@@ -50,7 +50,7 @@ def pair_share_by_type(actions: DataFrame, cutoff, types=SHARE_TYPES) -> DataFra
     start, end = history(cutoff)
     names = [TYPES[t] for t in types]
     pairs = (_keyed_events(actions, start, end, "type").where(F.col("type").isin(*types))
-             .groupBy("user_id", "sku_id").agg(*[count_where(is_type(t)).alias(f"p_{TYPES[t]}") for t in types]))
+             .groupBy("user_id", "sku_id").agg(*[events_where(is_type(t)).alias(f"p_{TYPES[t]}") for t in types]))
     users = pairs.groupBy("user_id").agg(*[F.sum(f"p_{n}").alias(f"u_{n}") for n in names])
     items = pairs.groupBy("sku_id").agg(*[F.sum(f"p_{n}").alias(f"i_{n}") for n in names])
     joined = pairs.join(users, "user_id").join(items, "sku_id")
@@ -66,7 +66,7 @@ def pair_share(actions: DataFrame, cutoff) -> DataFrame:
     """The pair's events over F divided by its user's and by its item's events."""
     start, end = feature_window(cutoff)
     pairs = (_keyed_events(actions, start, end)
-             .groupBy("user_id", "sku_id").agg(F.count("*").alias("p")))
+             .groupBy("user_id", "sku_id").agg(F.sum("events").alias("p")))
     users = pairs.groupBy("user_id").agg(F.sum("p").alias("u"))
     items = pairs.groupBy("sku_id").agg(F.sum("p").alias("i"))
     return (pairs.join(users, "user_id").join(items, "sku_id")

@@ -19,6 +19,7 @@ from cartwheel import config
 from cartwheel.functions.aggregates import is_type, smoothed_ratio
 from cartwheel.functions.timecols import date_lit, days_before, fractional_hours, ts_lit
 from cartwheel.operators.dimensions import clean_shoppers
+from cartwheel.operators.events import counted
 from cartwheel.session import checkpoint_root
 
 TYPES = config.ACTION_TYPES
@@ -35,9 +36,9 @@ def _type_condition(name: str):
 
 def daily_rollup(actions: DataFrame, cutoff) -> DataFrame:
     """Events before the cutoff per (user, item, type, date): count, first and last time."""
-    return (actions.where(F.col("time") < ts_lit(cutoff))
+    return (counted(actions).where(F.col("time") < ts_lit(cutoff))
             .groupBy("user_id", "sku_id", "type", F.to_date("time").alias("date"))
-            .agg(F.count("*").alias("n"), F.min("time").alias("first"), F.max("time").alias("last")))
+            .agg(F.sum("events").alias("n"), F.min("time").alias("first"), F.max("time").alias("last")))
 
 
 def flag_catalogue_events(actions: DataFrame, products: DataFrame, shoppers: DataFrame, cutoff) -> DataFrame:

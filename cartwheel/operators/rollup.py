@@ -23,3 +23,16 @@ def add_to_rollup(rollup: DataFrame, added: DataFrame) -> DataFrame:
     return rollup.unionByName(added).groupBy(*ROLLUP_KEYS).agg(
         F.sum("events").alias("events"), F.sum("midnight_events").alias("midnight_events"),
         F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+
+
+def daily_log(rollup: DataFrame) -> DataFrame:
+    """The roll-up in the shape of the event log, with at most two rows for each of its own.
+
+    Each row stands for ``events`` events. One has the first time, with all events at midnight if there are any,
+    the other the last time. So every feature that counts events, ages or dates, or looks for first and last
+    times, gets from it what it gets from the log, as long as its time range begins and ends at midnight."""
+    at_first = F.greatest("midnight_events", F.lit(1))
+    kept = [c for c in ROLLUP_KEYS if c != "date"]
+    first = rollup.select(*kept, F.col("first_time").alias("time"), at_first.alias("events"))
+    last = rollup.select(*kept, F.col("last_time").alias("time"), (F.col("events") - at_first).alias("events"))
+    return first.unionByName(last.where(F.col("events") > 0))

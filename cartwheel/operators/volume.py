@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel import config
 from cartwheel.functions.aggregates import (
-    count_where, flag, is_type, ratio_or_zero, safe_ratio, type_counts_exprs,
+    count_where, events_where, flag, is_type, ratio_or_zero, safe_ratio, type_counts_exprs,
 )
 from cartwheel.functions.timecols import days_before, feature_window, history, last_days, ts_lit
 from cartwheel.operators.events import events_in, grain_keys
@@ -60,7 +60,7 @@ def conversion_ratios(actions: DataFrame, grain: str, cutoff) -> DataFrame:
     """Raw ratios between type counts over the history; NULL for a zero denominator."""
     keys = grain_keys(grain)
     start, end = history(cutoff)
-    counts = events_in(actions, start, end, *keys, "type").groupBy(*keys).agg(*type_counts_exprs("c_"))
+    counts = events_in(actions, start, end, *keys, "type", "events").groupBy(*keys).agg(*type_counts_exprs("c_", count=events_where))
     c = {name: F.col(f"c_{name}") for name in TYPES.values()}
     return counts.select(
         *keys,
@@ -83,8 +83,8 @@ def days_per_conversion(actions: DataFrame, grain: str, cutoff) -> DataFrame:
     0.0 for a zero denominator. Rows: keys with a browse, cart or follow event."""
     keys = grain_keys(grain)
     start, end = history(cutoff)
-    daily = (events_in(actions, start, end, *keys, "type", "time")
-             .groupBy(*keys, "type", F.to_date("time").alias("date")).agg(F.count("*").alias("cnt")))
+    daily = (events_in(actions, start, end, *keys, "type", "time", "events")
+             .groupBy(*keys, "type", F.to_date("time").alias("date")).agg(F.sum("events").alias("cnt")))
     exprs = []
     for a, b in CONVERSION_PAIRS:
         days_a = count_where(is_type(_CODE[a]))
@@ -100,8 +100,8 @@ def events_per_conversion(actions: DataFrame, grain: str, cutoff) -> DataFrame:
     Rows: keys with a browse, cart or follow event."""
     keys = grain_keys(grain)
     start, end = history(cutoff)
-    counts = (events_in(actions, start, end, *keys, "type")
-              .groupBy(*keys).agg(*type_counts_exprs("c_")))
+    counts = (events_in(actions, start, end, *keys, "type", "events")
+              .groupBy(*keys).agg(*type_counts_exprs("c_", count=events_where)))
     exprs = [ratio_or_zero(F.col(f"c_{a}"), F.col(f"c_{b}")).alias(f"{a}_per_{b}") for a, b in CONVERSION_PAIRS]
     return (counts.where((F.col("c_browse") + F.col("c_cart") + F.col("c_follow")) > 0)
             .select(*keys, *exprs))
@@ -111,9 +111,9 @@ def type_mix(actions: DataFrame, grain: str, cutoff) -> DataFrame:
     """Each type's share of the key's events over the history; NULL for an absent type."""
     keys = grain_keys(grain)
     start, end = history(cutoff)
-    exprs = [safe_ratio(F.nullif(count_where(is_type(code)), F.lit(0)), F.count("*")).alias(f"share_{name}")
+    exprs = [safe_ratio(F.nullif(events_where(is_type(code)), F.lit(0)), F.sum("events")).alias(f"share_{name}")
              for code, name in TYPES.items()]
-    return events_in(actions, start, end, *keys, "type").groupBy(*keys).agg(*exprs)
+    return events_in(actions, start, end, *keys, "type", "events").groupBy(*keys).agg(*exprs)
 
 
 # Types counted by the distinct-counterpart features.
@@ -151,8 +151,8 @@ def approx_distinct_counterparts(actions: DataFrame, grain: str, cutoff, days: i
 
 def _purchased_pairs(actions: DataFrame, cutoff) -> DataFrame:
     start, end = history(cutoff)
-    return (events_in(actions, start, end, "user_id", "sku_id", "type").where(is_type(config.BUY))
-            .groupBy("user_id", "sku_id").agg(F.count("*").alias("buys")))
+    return (events_in(actions, start, end, "user_id", "sku_id", "type", "events").where(is_type(config.BUY))
+            .groupBy("user_id", "sku_id").agg(F.sum("events").alias("buys")))
 
 
 def repeat_purchase_rate(actions: DataFrame, grain: str, cutoff) -> DataFrame:
@@ -234,17 +234,17 @@ def category_counts(actions: DataFrame, grain: str, cutoff, categories=config.CA
     outside the list are ignored."""
     keys = grain_keys(grain)
     start, end = window(cutoff)
-    return (events_in(actions, start, end, *keys, "cate").groupBy(*keys)
-            .agg(*[count_where(F.col("cate") == F.lit(c)).alias(f"cate_{c}") for c in categories]))
+    return (events_in(actions, start, end, *keys, "cate", "events").groupBy(*keys)
+            .agg(*[events_where(F.col("cate") == F.lit(c)).alias(f"cate_{c}") for c in categories]))
 
 
 def target_purchase_share(actions: DataFrame, grain: str, cutoff, target: int = TARGET) -> DataFrame:
     """A buyer's purchases in and outside the target category, and both shares."""
     keys = grain_keys(grain)
     start, end = history(cutoff)
-    counts = (events_in(actions, start, end, *keys, "type", "cate").where(is_type(config.BUY))
-              .groupBy(*keys).agg(count_where(F.col("cate") == F.lit(target)).alias("buys_target"),
-                                  F.count("*").alias("_buys")))
+    counts = (events_in(actions, start, end, *keys, "type", "cate", "events").where(is_type(config.BUY))
+              .groupBy(*keys).agg(events_where(F.col("cate") == F.lit(target)).alias("buys_target"),
+                                  F.sum("events").alias("_buys")))
     return counts.select(
         *keys, "buys_target", (F.col("_buys") - F.col("buys_target")).alias("buys_other"),
         safe_ratio(F.col("buys_target"), F.col("_buys")).alias("share_target"),
@@ -276,9 +276,9 @@ def category_breadth(actions: DataFrame, cutoff, days: int = 7, target: int = TA
 def brand_depth(actions: DataFrame, cutoff, target: int = TARGET) -> DataFrame:
     """In the target category over F: distinct brands, events, events per brand."""
     start, end = feature_window(cutoff)
-    per_brand = (events_in(actions, start, end, "user_id", "brand", "cate")
+    per_brand = (events_in(actions, start, end, "user_id", "brand", "cate", "events")
                  .where(F.col("cate") == F.lit(target))
-                 .groupBy("user_id", "brand").agg(F.count("*").alias("cnt")))
+                 .groupBy("user_id", "brand").agg(F.sum("events").alias("cnt")))
     counts = per_brand.groupBy("user_id").agg(F.count("*").alias("n_brands"), F.sum("cnt").alias("n_events"))
     return counts.select("user_id", "n_brands", "n_events",
                          safe_ratio(F.col("n_events"), F.col("n_brands")).alias("events_per_brand"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import config
+from cartwheel.functions.timecols import as_datetime
 from cartwheel.plans import learning, matrices, ranking
 from cartwheel.plans import candidates as cand
 from cartwheel.session import at_once, path_exists
@@ -93,6 +94,32 @@ class PairModelRun:
         return learning.feature_importance(self.model, self.spark)
 
 
+def linear_baseline(spark: SparkSession, inputs: dict[str, DataFrame], store: str, train_cutoff, scoring_cutoff) -> DataFrame:
+    """Pair candidates at the scoring cutoff with their label and the score of a linear model trained at the other cutoff.
+
+    Both scaled matrices and the weights of the features are written to ``store``."""
+    i = inputs
+
+    def stored_matrix(cutoff) -> DataFrame:
+        matrix = matrices.scaled_pair_matrix(i["actions"], i["shoppers"], i["products"], i["product_comments"], cutoff)
+        path = f"{store}/scaled_matrix/{as_datetime(cutoff):%Y-%m-%d}"
+        matrix.write.parquet(path)
+        return spark.read.schema(matrix.schema).parquet(path)
+
+    train, later = at_once(lambda: stored_matrix(train_cutoff), lambda: stored_matrix(scoring_cutoff))
+    return linear_scores(train, later, f"{store}/linear_weights")
+
+
+def linear_scores(train: DataFrame, later: DataFrame, weights_path: str) -> DataFrame:
+    """Score one scaled matrix by a linear model trained on another. When nobody bought in the training rows
+    there is nothing to learn: all scores are 0 and no weights are written."""
+    if train.where(F.col("label") == 1).isEmpty():
+        return later.select(*PAIR_KEYS, "label", F.lit(0.0).alias("score"))
+    model = learning.fit_linear(train, learning.feature_columns(train))
+    learning.linear_weights(model, later.sparkSession).write.parquet(weights_path)
+    return learning.score(model, later, PAIR_KEYS, ["label"])
+
+
 class UserModelRun:
     """One persisted user matrix shared by the three nested user models."""
 
@@ -207,5 +234,5 @@ def stored(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-__all__ = ["PairModelRun", "UserModelRun", "pair_job", "user_jobs", "score_both", "submission", "area_under_roc",
+__all__ = ["PairModelRun", "UserModelRun", "pair_job", "user_jobs", "linear_baseline", "score_both", "submission", "area_under_roc",
            "write_scores_csv", "stored", "cand"]

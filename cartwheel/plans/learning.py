@@ -11,7 +11,7 @@ import json
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ from cartwheel.functions.aggregates import count_where, safe_ratio
 HASH_BUCKETS = 1_000_000
 # Training rows per partition for the tree fits (about 160 MB of dense vectors at 1,000 features).
 ROWS_PER_PARTITION = 20_000
+LINEAR_PENALTY = 0.001
 
 
 def unit_hash(keys: list[str], seed: int, salt: str = "") -> Column:
@@ -75,6 +76,20 @@ def fit_gbt(train: DataFrame, features: list[str], params: dict, seed: int = con
     return Pipeline(stages=[assembler, gbt]).fit(data.repartition(partitions))
 
 
+def fit_linear(train: DataFrame, features: list[str], label: str = "label") -> PipelineModel:
+    """A linear model with logistic loss over features that are scaled to [0, 1] already."""
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    linear = LogisticRegression(featuresCol="features", labelCol=label, regParam=LINEAR_PENALTY, standardization=False)
+    return Pipeline(stages=[assembler, linear]).fit(train.select(*features, F.col(label).cast("double").alias(label)))
+
+
+def linear_weights(model: PipelineModel, spark: SparkSession) -> DataFrame:
+    """The weight of every feature of a linear model, and its constant term as ``(intercept)``."""
+    assembler, linear = model.stages
+    rows = [(name, float(w)) for name, w in zip(assembler.getInputCols(), linear.coefficients)]
+    return spark.createDataFrame([*rows, ("(intercept)", float(linear.intercept))], "feature string, weight double")
+
+
 def score(model: PipelineModel, matrix: DataFrame, keys: list[str], extra: list[str] = ()) -> DataFrame:
     """Purchase probability per row of a matrix."""
     scored = model.transform(matrix)

@@ -6,6 +6,9 @@ so the six "last n days" versions of a feature cost one scan and one shuffle, no
 Each grain's blocks are joined to that grain's candidate keys and checkpointed before
 the grains are assembled, which keeps plans small and cuts lineage for the model fits.
 Missing values become 0 after assembly.
+
+The log may be the event log itself or the smaller daily log made from its roll-up
+(``rollup.daily_log``); the features are the same.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel import config
-from cartwheel.functions.aggregates import count_where, is_type, ratio_or_zero, safe_ratio, type_counts_exprs
+from cartwheel.functions.aggregates import count_where, events_where, is_type, ratio_or_zero, safe_ratio, type_counts_exprs
 from cartwheel.functions.timecols import age_days, date_lit, days_before, feature_window, floor_hours, history, last_days, ts_lit
 from cartwheel.operators import cadence, dimensions, pairwise, profile, volume
 from cartwheel.operators.events import events_in, grain_keys
+from cartwheel.operators.scaling import min_max_scale
 from cartwheel.plans import candidates as cand
 from cartwheel.session import at_once, checkpoint_root
 
@@ -39,9 +43,9 @@ def multi_type_counts(actions: DataFrame, grain: str, cutoff, lookbacks=N) -> Da
     exprs = []
     for n in lookbacks:
         active = count_where(_recent(cutoff, n)) > 0
-        exprs += [F.when(active, count_where(_recent(cutoff, n) & is_type(c))).alias(f"n_{name}_{n}d")
+        exprs += [F.when(active, events_where(_recent(cutoff, n) & is_type(c))).alias(f"n_{name}_{n}d")
                   for c, name in TYPES.items()]
-    return events_in(actions, start, end, *keys, "type", "time").groupBy(*keys).agg(*exprs)
+    return events_in(actions, start, end, *keys, "type", "time", "events").groupBy(*keys).agg(*exprs)
 
 
 def multi_cart_follow(actions: DataFrame, grain: str, cutoff, lookbacks=N,
@@ -52,11 +56,11 @@ def multi_cart_follow(actions: DataFrame, grain: str, cutoff, lookbacks=N,
     exprs = []
     for n in lookbacks:
         r = _recent(cutoff, n)
-        exprs += [count_where(r & is_type(config.CART)).alias(f"carts_{n}d"),
-                  count_where(r & is_type(config.CART) & in_target).alias(f"carts_target_{n}d"),
-                  count_where(r & is_type(config.FOLLOW)).alias(f"follows_{n}d"),
-                  count_where(r & is_type(config.FOLLOW) & in_target).alias(f"follows_target_{n}d")]
-    return (events_in(actions, start, end, *keys, "type", "cate", "time")
+        exprs += [events_where(r & is_type(config.CART)).alias(f"carts_{n}d"),
+                  events_where(r & is_type(config.CART) & in_target).alias(f"carts_target_{n}d"),
+                  events_where(r & is_type(config.FOLLOW)).alias(f"follows_{n}d"),
+                  events_where(r & is_type(config.FOLLOW) & in_target).alias(f"follows_target_{n}d")]
+    return (events_in(actions, start, end, *keys, "type", "cate", "time", "events")
             .where(F.col("type").isin(config.CART, config.FOLLOW)).groupBy(*keys).agg(*exprs))
 
 
@@ -67,9 +71,9 @@ def multi_click_modules(actions: DataFrame, grain: str, cutoff, lookbacks=CLICK_
     counts = []
     for n in lookbacks:
         r = _recent(cutoff, n)
-        counts += [count_where(r & (F.col("model_id") == m)).alias(f"clicks_m{m}_{n}d") for m in modules]
-        counts.append(count_where(r & F.col("model_id").isNotNull()).alias(f"clicks_with_module_{n}d"))
-    agg = (events_in(actions, start, end, *keys, "type", "model_id", "time").where(is_type(config.CLICK))
+        counts += [events_where(r & (F.col("model_id") == m)).alias(f"clicks_m{m}_{n}d") for m in modules]
+        counts.append(events_where(r & F.col("model_id").isNotNull()).alias(f"clicks_with_module_{n}d"))
+    agg = (events_in(actions, start, end, *keys, "type", "model_id", "time", "events").where(is_type(config.CLICK))
            .groupBy(*keys).agg(*counts))
     shares = [ratio_or_zero(F.col(f"clicks_m{m}_{n}d"), F.col(f"clicks_with_module_{n}d")).alias(f"share_m{m}_{n}d")
               for n in lookbacks for m in modules]
@@ -79,8 +83,8 @@ def multi_click_modules(actions: DataFrame, grain: str, cutoff, lookbacks=CLICK_
 def multi_latest_buckets(actions: DataFrame, grain: str, cutoff, lookbacks=N) -> DataFrame:
     keys = grain_keys(grain)
     start, end = feature_window(cutoff)
-    events = events_in(actions, start, end, *keys, "type", "time").select(*keys, "type", age_days(cutoff).alias("age"))
-    exprs = [count_where((F.col("age") < n) & is_type(c)).alias(f"latest_{name}_{n}d")
+    events = events_in(actions, start, end, *keys, "type", "time", "events").select(*keys, "type", "events", age_days(cutoff).alias("age"))
+    exprs = [events_where((F.col("age") < n) & is_type(c)).alias(f"latest_{name}_{n}d")
              for n in lookbacks for c, name in TYPES.items()]
     return events.groupBy(*keys).agg(*exprs)
 
@@ -89,12 +93,12 @@ def multi_bucket_decay(actions: DataFrame, grain: str, cutoff, widths=N,
                        n_buckets: int = config.NEWEST_BUCKETS) -> DataFrame:
     keys = grain_keys(grain)
     start, end = feature_window(cutoff)
-    events = events_in(actions, start, end, *keys, "type", "time").select(*keys, "type", age_days(cutoff).alias("age"))
+    events = events_in(actions, start, end, *keys, "type", "time", "events").select(*keys, "type", "events", age_days(cutoff).alias("age"))
     exprs = []
     for w in widths:
         b = F.floor(F.col("age") / F.lit(w))
         weight = F.when(b < n_buckets, F.pow(b + 1, F.lit(config.BUCKET_DECAY_EXPONENT))).otherwise(F.lit(0.0))
-        exprs += [F.sum(F.when(is_type(c), weight).otherwise(F.lit(0.0))).alias(f"decay_{name}_w{w}")
+        exprs += [F.sum(F.when(is_type(c), weight * F.col("events")).otherwise(F.lit(0.0))).alias(f"decay_{name}_w{w}")
                   for c, name in TYPES.items()]
     return events.groupBy(*keys).agg(*exprs)
 
@@ -136,12 +140,12 @@ def multi_catalogue_share(actions: DataFrame, catalogue: DataFrame, cutoff, look
     date) before the catalogue join; the look-backs start at midnights, so the date decides
     membership exactly."""
     start, end = last_days(cutoff, max(lookbacks))
-    flagged = (events_in(actions, start, end, "user_id", "sku_id", "type", "time")
-               .groupBy("user_id", "sku_id", "type", F.to_date("time").alias("date")).agg(F.count("*").alias("n"))
+    flagged = (events_in(actions, start, end, "user_id", "sku_id", "type", "time", "events")
+               .groupBy("user_id", "sku_id", "type", F.to_date("time").alias("date")).agg(F.sum("events").alias("n"))
                .join(catalogue.select("sku_id").distinct().withColumn("_cat", F.lit(True)), "sku_id", "left"))
     is_cat = F.col("_cat").isNotNull()
 
-    def events_where(cond):
+    def total_where(cond):
         return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0))).cast("bigint")
 
     aggs, ratios = [], []
@@ -149,8 +153,8 @@ def multi_catalogue_share(actions: DataFrame, catalogue: DataFrame, cutoff, look
         r = F.col("date") >= date_lit(days_before(cutoff, n))
         has_cat = count_where(r & is_cat) > 0
         for c, name in TYPES.items():
-            aggs.append(events_where(r & is_type(c)).alias(f"all_{name}_{n}d"))
-            aggs.append(F.when(has_cat, events_where(r & is_cat & is_type(c))).alias(f"cat_{name}_{n}d"))
+            aggs.append(total_where(r & is_type(c)).alias(f"all_{name}_{n}d"))
+            aggs.append(F.when(has_cat, total_where(r & is_cat & is_type(c))).alias(f"cat_{name}_{n}d"))
             if n > 7:
                 ratios.append(safe_ratio(F.col(f"cat_{name}_{n}d"), F.col(f"all_{name}_{n}d")).alias(f"ratio_{name}_{n}d"))
     return flagged.groupBy("user_id").agg(*aggs).select("*", *ratios)
@@ -159,12 +163,12 @@ def multi_catalogue_share(actions: DataFrame, catalogue: DataFrame, cutoff, look
 def multi_lagged_buckets(actions: DataFrame, cutoff, widths=N, n_buckets: int = config.NEWEST_BUCKETS) -> DataFrame:
     """lagged_bucket_counts for several widths in one aggregation."""
     start, end = feature_window(cutoff)
-    events = events_in(actions, start, end, "user_id", "type", "time").select("user_id", "type", age_days(cutoff).alias("age"))
+    events = events_in(actions, start, end, "user_id", "type", "time", "events").select("user_id", "type", "events", age_days(cutoff).alias("age"))
     exprs = []
     for w in widths:
         for k in range(n_buckets):
             inside = F.floor(F.col("age") / F.lit(w)) == k
-            exprs += [F.when(count_where(inside) > 0, count_where(inside & is_type(c))).alias(f"b{k}_{name}_w{w}")
+            exprs += [F.when(count_where(inside) > 0, events_where(inside & is_type(c))).alias(f"b{k}_{name}_w{w}")
                       for c, name in TYPES.items()]
     return events.groupBy("user_id").agg(*exprs)
 
@@ -176,8 +180,8 @@ def multi_pre_purchase(actions: DataFrame, cutoff, lookbacks=N) -> DataFrame:
     figures only when something matched within that length (as in the stand-alone block)."""
     longest = max(lookbacks)
     f_start, end = feature_window(cutoff)
-    daily = (events_in(actions, days_before(f_start, longest), end, "user_id", "sku_id", "type", "time")
-             .groupBy("user_id", "sku_id", F.to_date("time").alias("date"), "type").agg(F.count("*").alias("cnt")))
+    daily = (events_in(actions, days_before(f_start, longest), end, "user_id", "sku_id", "type", "time", "events")
+             .groupBy("user_id", "sku_id", F.to_date("time").alias("date"), "type").agg(F.sum("events").alias("cnt")))
     buys = (daily.where(is_type(config.BUY) & (F.col("date") >= date_lit(f_start)))
             .select("user_id", "sku_id", F.col("date").alias("buy_date"), F.col("cnt").alias("n_buys")))
     targets = (buys.select("user_id", "sku_id", "buy_date", "n_buys",
@@ -226,11 +230,11 @@ def multi_type_intensity(actions: DataFrame, cutoff, lookbacks=N) -> DataFrame:
         for c, name in TYPES.items():
             chosen, at = _recent(cutoff, n) & is_type(c), f"{name}_{n}d"
             aggs += [F.min(F.when(chosen, F.col("time"))).alias(f"_first_{at}"), F.max(F.when(chosen, F.col("time"))).alias(f"_last_{at}"),
-                     count_where(chosen).alias(f"_count_{at}")]
+                     events_where(chosen).alias(f"_count_{at}")]
             span = F.coalesce(floor_hours(F.col(f"_first_{at}"), F.col(f"_last_{at}")) + 1, F.lit(0)).cast("bigint")
             cols += [F.when(active, span).alias(f"span_{at}"), F.when(active, F.col(f"_count_{at}")).alias(f"count_{at}"),
                      F.when(active, ratio_or_zero(F.col(f"_count_{at}"), span)).alias(f"rate_{at}")]
-    return events_in(actions, start, end, "user_id", "type", "time").groupBy("user_id").agg(*aggs).select("user_id", *cols)
+    return events_in(actions, start, end, "user_id", "type", "time", "events").groupBy("user_id").agg(*aggs).select("user_id", *cols)
 
 
 # Blocks per grain ---------------------------------------------------------------------------
@@ -413,6 +417,27 @@ def pair_matrix(actions, shoppers, products, comments, cutoff, with_labels: bool
     return fill_numeric(matrix)
 
 
+def scaled_pair_matrix(actions, shoppers, products, comments, cutoff) -> DataFrame:
+    """The labelled pair matrix with every feature between 0 and 1, for models that need features of one size.
+
+    A feature's smallest and largest value are those over every user, item or pair known before the cutoff,
+    candidates or not. A constant feature and a missing value give 0."""
+    seen = events_in(actions, *history(cutoff), "user_id", "sku_id")
+    users = seen.select("user_id").unionByName(shoppers.select("user_id"))
+    items = seen.select("sku_id").unionByName(products.select("sku_id")).unionByName(comments.select("sku_id"))
+
+    def scaled(known, keys, blocks, prefix):
+        return min_max_scale(join_blocks(known, keys, blocks, prefix), keys)
+
+    of_user, of_item, of_pair = at_once(
+        lambda: scaled(users, ["user_id"], user_blocks_for_pairs(actions, shoppers, products, cutoff), "u_"),
+        lambda: scaled(items, ["sku_id"], item_blocks(actions, products, comments, cutoff), "i_"),
+        lambda: scaled(seen, ["user_id", "sku_id"], pair_blocks(actions, cutoff), "p_"))
+    matrix = (cand.pair_candidates(actions, cutoff).join(of_pair, ["user_id", "sku_id"], "left")
+              .join(of_user, "user_id", "left").join(of_item, "sku_id", "left"))
+    return fill_numeric(cand.labelled(matrix, cand.pair_labels(actions, cutoff), ["user_id", "sku_id"]))
+
+
 def user_matrix(actions, shoppers, products, cutoff, with_labels: bool = True, common: DataFrame | None = None) -> DataFrame:
     """One row per user candidate with the widest user feature set (set 2); the narrower
     sets are column subsets (see ``user_feature_sets``). ``common`` is what ``common_user_blocks`` gave."""

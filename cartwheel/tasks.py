@@ -549,18 +549,21 @@ def consolidate_action_log(spark, data_dir):
     return _written(ordered, "consolidated_log", "date")
 
 
+def _stored_rollup(spark, data_dir):
+    """The daily roll-up of the log, partitioned by date; it is written once for each state of the log."""
+    made = rollup.daily_rollup(_actions(spark, data_dir))
+    path = lasting_path(spark, data_dir, f"daily_rollup/{table_version(spark, f'{data_dir}/actions.parquet')}")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        made.repartition("date", "user_id").write.mode("overwrite").partitionBy("date").parquet(path)
+    return spark.read.schema(made.schema).parquet(path).select(*made.columns)
+
+
 def daily_activity_rollup(spark, data_dir):
     """The daily roll-up of the log with the delivered files added.
 
-    The roll-up of the log is written once, partitioned by date. A delivery only rebuilds the dates it has
-    events of; the others are read as they are."""
-    log_version = table_version(spark, f"{data_dir}/actions.parquet")
-    base_path = lasting_path(spark, data_dir, f"daily_rollup/{log_version}")
-    if not path_exists(spark, f"{base_path}/_SUCCESS"):
-        first = rollup.daily_rollup(_actions(spark, data_dir))
-        first.repartition("date", "user_id").write.mode("overwrite").partitionBy("date").parquet(base_path)
+    A delivery only rebuilds the dates it has events of; the others are read as they are."""
+    base = _stored_rollup(spark, data_dir)
     delivered = _written(rollup.daily_rollup(ingest_action_files(spark, data_dir).drop("date")), "delivered_rollup")
-    base = spark.read.schema(delivered.schema).parquet(base_path).select(*delivered.columns)
     dates = delivered.select("date").distinct()
     rebuilt = _written(rollup.add_to_rollup(base.join(dates, "date", "left_semi"), delivered), "daily_rollup", "date")
     return base.join(dates, "date", "left_anti").select(*rebuilt.columns).unionByName(rebuilt)
@@ -635,7 +638,10 @@ _MODEL_TABLES = ("actions", "shoppers", "products", "product_comments")
 
 
 def _model_inputs(spark, data_dir):
-    return {name: tables.read_table(spark, data_dir, name) for name in _MODEL_TABLES}
+    """The tables that the matrices read. The log comes from its stored daily roll-up, in the order of time, so that
+    each feature reads only the files of its time range."""
+    log = rollup.daily_log(_stored_rollup(spark, data_dir)).repartitionByRange("time")
+    return {**{name: tables.read_table(spark, data_dir, name) for name in _MODEL_TABLES}, "actions": _written(log, "daily_log")}
 
 
 # Model runs of this application, by input folder and the state of its tables: the jobs that read the same trained
@@ -719,6 +725,13 @@ def pair_model_job(spark, data_dir):
     return jobs.pair_job(run, store)
 
 
+def linear_pair_baseline(spark, data_dir):
+    """Pair candidates scored by a linear model trained five days earlier: the baseline that the boosted trees have to beat."""
+    from cartwheel.plans import jobs
+    return jobs.linear_baseline(spark, _prepared_inputs(spark, data_dir), fresh_storage_path(spark, "linear_baseline"),
+                                days_before(E, config.LABEL_DAYS), E)
+
+
 def train_user_models(spark, data_dir):
     """Train the three user models on one shared matrix; holdout scores of each."""
     run, _ = _user_run(spark, data_dir)

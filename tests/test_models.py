@@ -113,6 +113,24 @@ def test_models_and_submission_find_buyers(shop, spark):
     assert alone.stages[-1].toDebugString.split("\n")[1:] == users.model(1).stages[-1].toDebugString.split("\n")[1:]
 
 
+def test_linear_baseline_finds_buyers(shop, spark):
+    """Made-up shop: features are written scaled, the linear model ranks buyers above chance, and from rows without buyers all scores are 0."""
+    store = tempfile.mkdtemp(prefix="linear-")
+    scored = jobs.linear_baseline(spark, shop, store, "2016-04-06", "2016-04-11")
+    assert scored.columns == ["user_id", "sku_id", "label", "score"]
+    assert jobs.area_under_roc(scored) > 0.8
+    assert scored.select("user_id", "sku_id").exceptAll(candidates.pair_candidates(shop["actions"], "2016-04-11")).isEmpty()
+    matrix = spark.read.parquet(f"{store}/scaled_matrix/2016-04-06")
+    features = learning.feature_columns(matrix)
+    low, high = matrix.select(F.least(*features).alias("low"), F.greatest(*features).alias("high")).agg(F.min("low"), F.max("high")).first()
+    assert (low, high) == (0, 1)
+    weights = {r.feature: r.weight for r in spark.read.parquet(f"{store}/linear_weights").collect()}
+    assert set(weights) == {*features, "(intercept)"}
+
+    scores = jobs.linear_scores(matrix.where("label = 0"), matrix, f"{store}/none")
+    assert {r.score for r in scores.collect()} == {0.0}
+
+
 def test_pair_matrix_joins_each_grain(shop):
     """Made-up shop: every pair candidate has one row, with the counts of its own user, item and pair, shared blocks or not."""
     inputs = [shop[name] for name in ("actions", "shoppers", "products", "product_comments")]

@@ -6,8 +6,8 @@ from __future__ import annotations
 import pytest
 
 from cartwheel.functions.timecols import last_days
-from cartwheel.operators import cadence, pairwise, volume
-from cartwheel.plans import matrices
+from cartwheel.operators import cadence, pairwise, rollup, volume
+from cartwheel.plans import candidates, matrices
 from cartwheel.sources import tables
 
 from frames import assert_same_rows
@@ -157,3 +157,28 @@ def test_no_block_copies_rows_for_distinct_counts(odd):
     actions, _ = odd
     for block in (matrices.multi_active_ages(actions, "pair", E), matrices.multi_distinct_counterparts(actions, "user", E)):
         assert "Expand" not in block._jdf.queryExecution().executedPlan().toString()
+
+
+def test_daily_log_keeps_what_features_read(spark):
+    """Made-up events of one pair: each day's count, first and last time and events at midnight stay apart."""
+    times = ["2016-04-01 00:00:00", "2016-04-01 00:00:00", "2016-04-01 09:00:00", "2016-04-01 18:00:00",
+             "2016-04-02 07:00:00", "2016-04-02 08:00:00", "2016-04-02 09:00:00", "2016-04-03 05:00:00", "2016-04-04 00:00:00"]
+    log = spark.createDataFrame([(1, 2, t, None, 1, 8, 3) for t in times],
+                                "user_id long, sku_id long, time string, model_id int, type int, cate int, brand int")
+    log = log.withColumn("time", log.time.cast("timestamp_ntz"))
+    daily = rollup.daily_log(rollup.daily_rollup(log)).orderBy("time").collect()
+    assert [(str(r.time), r.events) for r in daily] == [
+        ("2016-04-01 00:00:00", 2), ("2016-04-01 18:00:00", 2), ("2016-04-02 07:00:00", 1), ("2016-04-02 09:00:00", 2),
+        ("2016-04-03 05:00:00", 1), ("2016-04-04 00:00:00", 1)]
+
+
+def test_blocks_are_the_same_from_the_daily_log(spark, odd, data_root):
+    """The features of users and pairs, with nulls, repeated rows and events at midnight."""
+    actions, products = odd
+    shoppers = tables.read_table(spark, f"{data_root}/odd", "shoppers")
+    daily = rollup.daily_log(rollup.daily_rollup(actions)).checkpoint()
+    assert daily.count() < actions.count()
+    pairs = candidates.pair_candidates(actions, E)
+    for build in (lambda log: matrices.join_blocks(pairs, ["user_id", "sku_id"], matrices.pair_blocks(log, E), "p_"),
+                  lambda log: matrices.user_matrix(log, shoppers, products, E)):
+        assert_same_rows(build(daily), build(actions).toPandas())
