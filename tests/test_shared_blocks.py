@@ -3,10 +3,12 @@ every look-back length (on the small data with nulls, repeated rows and repeated
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from cartwheel.functions.timecols import last_days
-from cartwheel.operators import cadence, pairwise, rollup, volume
+from cartwheel.operators import cadence, pairwise, profile, rollup, volume
 from cartwheel.plans import candidates, matrices
 from cartwheel.sources import tables
 
@@ -182,3 +184,12 @@ def test_blocks_are_the_same_from_the_daily_log(spark, odd, data_root):
     for build in (lambda log: matrices.join_blocks(pairs, ["user_id", "sku_id"], matrices.pair_blocks(log, E), "p_"),
                   lambda log: matrices.user_matrix(log, shoppers, products, E)):
         assert_same_rows(build(daily), build(actions).toPandas())
+
+
+def test_profile_spreads_users_by_the_size_of_the_log(spark, odd, monkeypatch):
+    """A longer log means more partitions of users, not larger ones."""
+    actions, _ = odd
+    monkeypatch.setattr(profile, "ROWS_PER_PARTITION", 50)
+    spread = profile.daily_rollup(actions, E)
+    assert spread.rdd.getNumPartitions() == math.ceil(actions.count() / 50) > 8
+    assert spread.groupBy().sum("n").first()[0] == actions.where(f"time < '{E}'").count()
