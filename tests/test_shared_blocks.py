@@ -193,3 +193,15 @@ def test_profile_spreads_users_by_the_size_of_the_log(spark, odd, monkeypatch):
     spread = profile.daily_rollup(actions, E)
     assert spread.rdd.getNumPartitions() == math.ceil(actions.count() / 50) > 8
     assert spread.groupBy().sum("n").first()[0] == actions.where(f"time < '{E}'").count()
+
+
+def test_blocks_read_only_events_of_their_keys(spark, odd):
+    """Features come from the events of the wanted users alone, and from fewer rows where items do not matter."""
+    actions, _ = odd
+    users = matrices.spread_keys(actions.where("user_id % 3 = 0"), "user_id")
+    mine = matrices.events_of(actions, users, E)
+    assert mine.where("user_id % 3 != 0").isEmpty()
+    days = rollup.condensed_log(mine, "user_id", "type")
+    assert days.count() < mine.count()
+    for block in (pairwise.last_day_counts, cadence.mean_visit_gap_by_type):
+        assert_same_rows(block(days, "user", E), block(actions, "user", E).where("user_id % 3 = 0").toPandas())
