@@ -40,6 +40,21 @@ def test_learns_planted_signal(rows, model):
     assert jobs.area_under_roc(scored) > 0.95
 
 
+def test_fit_computes_each_row_once(spark, rows):
+    """However often the trees read the training rows, what those are made from is computed once."""
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def noted(value):
+        computed.add(1)
+        return value
+
+    train = rows.select(noted("signal").alias("signal"), "label")
+    fitted = learning.fit_gbt(train, ["signal"], {**PARAMS, "maxIter": 2}, seed=1)
+    assert computed.value == rows.count()
+    assert learning.feature_order(fitted) == ["signal"]
+
+
 def test_loss_curve_is_mean_log_loss(rows, model):
     curve = learning.logloss_curve(model, {"train": rows.where(~F.col("holdout")), "holdout": rows.where("holdout")})
     train = [r.logloss for r in curve.where("set = 'train'").orderBy("round").collect()]
