@@ -25,6 +25,7 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 LEAST_SCORE = 0.5  # share of the score that a full copy of the item has
 COMMON_ITEMS = 20  # a seed of more different items counts only for items without a rarer one
 LEAST_RARITY = 0.25  # share of the item's rarity that its words at the aligned place have
+OTHER_WORD = np.uint64(0)  # stands for all words that can't align, since a repeated value takes little space
 PRIOR_TEXTS = 100  # texts without any item's words that count as seen, so that few documents make no word common
 
 
@@ -47,8 +48,8 @@ def item_seeds(items: DataFrame) -> DataFrame:
 def scan_documents(docs: DataFrame, seeds: DataFrame, words: DataFrame, reach: int) -> DataFrame:
     """What a single pass over the documents finds, in two kinds of rows.
 
-    Stretches with ``reach`` words around neighbouring seeds have (doc_id, start, words, seeds, window_id); counts
-    have (word, docs), in how many documents a word of the items occurs."""
+    Stretches with ``reach`` words around neighbouring seeds have (doc_id, start, words, seeds, window_id), where words
+    that no item has are all ``OTHER_WORD``; counts have (word, docs), in how many documents a word of the items occurs."""
     known_seeds, known_words = HashFilter(seeds.select("seed")), HashFilter(words.select("word"))
     columns = ["doc_id", "start", "words", "seeds", "word", "docs"]
 
@@ -58,8 +59,10 @@ def scan_documents(docs: DataFrame, seeds: DataFrame, words: DataFrame, reach: i
             rows, found = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = plain_word_hashes(text)
-                found.append(np.unique(words[likely_words(words)]))
+                of_items = likely_words(words)
+                found.append(np.unique(words[of_items]))
                 grams = shingle_hashes(words, SEED_WORDS)
+                words = np.where(of_items, words, OTHER_WORD)
                 places = np.flatnonzero(likely_seeds(grams))
                 for near in np.split(places, np.flatnonzero(np.diff(places) > reach) + 1):
                     if near.size:

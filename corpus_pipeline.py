@@ -31,11 +31,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item; others with the same or no doc_id stay."""
+    """Drop documents that hold a benchmark item; others with the same or no doc_id stay.
+
+    The leaked texts are stored first: as their number is known then, a short list is sent to the documents, which
+    need not be moved to meet it."""
     rows = _as_rows(docs).withColumn("text_id", F.xxhash64("row.text"))
     texts = rows.select(F.col("text_id").alias("doc_id"), "row.text")
     leaks = decontamination.find_leaks(texts, read_table(spark, data_dir, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias("text_id")).distinct()
+    leaked = stored(leaks.select(F.col("doc_id").alias("text_id")).distinct(), "leaked_texts")
     return rows.join(leaked, "text_id", "left_anti").select("row.*")
 
 

@@ -212,6 +212,22 @@ def test_only_leaking_rows_are_dropped(spark, sf001):
     assert {tuple(r) for r in kept} == {(1, "a clean text"), (None, "another clean text"), (2, None)}
 
 
+def test_documents_stay_in_place_while_leaks_are_dropped(spark, sf001, capsys):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    corpus_pipeline.drop_leaks(spark, docs, sf001).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_windows_keep_only_words_of_items(spark):
+    docs = spark.createDataFrame([(1, "some words before red green blue and after")], "doc_id long, text string")
+    hashes = decontamination.plain_word_hashes("red green blue")
+    seed = decontamination.shingle_hashes(hashes, decontamination.SEED_WORDS)
+    seeds, words = (spark.createDataFrame([(int(h),) for h in found.astype(np.int64)], f"{name} long")
+                    for name, found in (("seed", seed), ("word", hashes)))
+    window = decontamination.scan_documents(docs, seeds, words, reach=2).where("word is null").first()
+    assert np.frombuffer(window.words, np.uint64).tolist() == [0, 0, *hashes.tolist(), 0, 0]
+
+
 def test_pipeline_result(spark, sf001):
     result = corpus_pipeline.run(spark, sf001)
     ids = [r.doc_id for r in result.select("doc_id").distinct().collect()]
