@@ -205,3 +205,28 @@ def test_blocks_read_only_events_of_their_keys(spark, odd):
     assert days.count() < mine.count()
     for block in (pairwise.last_day_counts, cadence.mean_visit_gap_by_type):
         assert_same_rows(block(days, "user", E), block(actions, "user", E).where("user_id % 3 = 0").toPandas())
+
+
+def test_blocks_keep_the_partitions_of_their_keys(spark, odd, monkeypatch):
+    """Features of keys that are spread over the cluster are computed and joined where the events are, a column per block."""
+    monkeypatch.setattr(matrices, "KEYS_PER_PARTITION", 10)
+    actions, _ = odd
+    users = matrices.spread_keys(actions, "user_id")
+    partitions = users.rdd.getNumPartitions()
+    assert partitions > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    mine = matrices.events_of(actions, users, E)
+    blocks = [("counts", matrices.multi_type_counts(mine, "user", E)), ("lagged", matrices.multi_lagged_buckets(mine, E))]
+    joined = matrices.packed_join(users, ["user_id"], blocks)
+    assert joined.columns == ["user_id", "counts", "lagged"]
+    assert joined.rdd.getNumPartitions() == partitions
+
+
+def test_wide_pyramid_holds_the_long_one(odd):
+    actions, _ = odd
+    names = matrices.TYPES
+    cells = {(r.user_id, f"pyr_{names[r.type]}_w{r.width}_b{r.bucket}"): r.active_days
+             for r in cadence.active_day_pyramid(actions, "user", E).collect()}
+    wide = {(r.user_id, name): days for r in cadence.active_day_pyramid_wide(actions, "user", E).collect()
+            for name, days in r.asDict().items() if name != "user_id"}
+    assert cells and cells.items() <= wide.items()
+    assert sum(wide.values()) == sum(cells.values())
